@@ -5,6 +5,7 @@ import importlib
 import pytest
 
 from compare import assert_same
+from conftest import data_dir
 from layerkit.plans import oracle
 
 PLAN_MODULES = ("layerkit.plans.reports", "layerkit.plans.api_reports", "layerkit.plans.history_reports")
@@ -21,6 +22,8 @@ def find(name):
     raise LookupError(name)
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", oracle.available())
-def test_matches_reference_sql(spark, sf001, name):
-    assert_same(find(name)(spark, sf001), sf001, oracle.sql_for(name))
+def test_matches_reference_sql(spark, scale, name):
+    tables = data_dir(scale)
+    assert_same(find(name)(spark, tables), tables, oracle.sql_for(name))
