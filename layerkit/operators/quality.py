@@ -97,3 +97,82 @@ def report(
 
 def empty_report(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], REPORT_SCHEMA)
+
+
+def report_by(
+    df: DataFrame,
+    group: str,
+    keys: Sequence[str] = (),
+    not_null: Sequence[str] = (),
+) -> DataFrame:
+    """:func:`report` computed for every value of ``group`` in the same pass.
+
+    NULL counts for all groups come from one aggregate; repeated keys from one
+    aggregate by (group, key) that is pre-aggregated before its shuffle.
+    """
+    parts = []
+    if keys:
+        per_key = df.groupBy(group, *keys).agg(F.count(F.lit(1)).alias("_n"))
+        parts.append(
+            per_key.groupBy(group).agg(
+                F.lit(DUPLICATES).alias("metric"),
+                F.lit(",".join(keys)).alias("column_or_keys"),
+                F.count_if(F.col("_n") > 1).alias("invalid_count"),
+                F.sum("_n").alias("total_count"),
+            )
+        )
+    if not_null:
+        aggs = [F.count(F.lit(1)).alias("_total")] + [
+            F.count_if(F.col(c).isNull()).alias(f"_null_{i}") for i, c in enumerate(not_null)
+        ]
+        entries = F.array(
+            *[
+                F.struct(
+                    F.lit(NULLS).alias("metric"),
+                    F.lit(c).alias("column_or_keys"),
+                    F.col(f"_null_{i}").alias("invalid_count"),
+                    F.col("_total").alias("total_count"),
+                )
+                for i, c in enumerate(not_null)
+            ]
+        )
+        parts.append(df.groupBy(group).agg(*aggs).select(group, F.inline(entries)))
+    if not parts:
+        raise ValueError("no checks requested")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select(
+        group,
+        F.col("metric"),
+        F.col("column_or_keys"),
+        F.col("invalid_count").cast("long"),
+        F.col("total_count").cast("long"),
+        pct(F.col("invalid_count"), F.col("total_count")).alias("pct_invalid"),
+    )
+
+
+def fill_missing_groups(
+    report_rows: DataFrame,
+    groups: DataFrame,
+    group: str,
+    keys: Sequence[str] = (),
+    not_null: Sequence[str] = (),
+) -> DataFrame:
+    """Give every group in ``groups`` its full set of report rows, zero when absent."""
+    checks = ([(DUPLICATES, ",".join(keys))] if keys else []) + [(NULLS, c) for c in not_null]
+    listed = F.array(
+        *[F.struct(F.lit(m).alias("metric"), F.lit(c).alias("column_or_keys")) for m, c in checks]
+    )
+    wanted = groups.select(group, F.inline(listed))
+    return (
+        wanted.join(report_rows, [group, "metric", "column_or_keys"], "left")
+        .select(
+            group,
+            "metric",
+            "column_or_keys",
+            F.coalesce("invalid_count", F.lit(0)).cast("long").alias("invalid_count"),
+            F.coalesce("total_count", F.lit(0)).cast("long").alias("total_count"),
+            F.coalesce("pct_invalid", F.lit(0.0)).alias("pct_invalid"),
+        )
+    )

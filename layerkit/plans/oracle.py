@@ -14,7 +14,16 @@ from pathlib import Path
 from layerkit.plans import presets
 
 SQL_DIR = Path(__file__).with_name("sql")
-_FRAGMENTS = ("clean_rows", "aggregate_rows", "usable_attempts", "walked_pages", "usable_elements", "run_progress")
+_FRAGMENTS = (
+    "clean_all_rows",
+    "clean_rows",
+    "aggregate_rows",
+    "usable_attempts",
+    "walked_pages",
+    "usable_elements",
+    "run_progress",
+    "raw_records",
+)
 
 
 def available() -> list[str]:
@@ -24,7 +33,7 @@ def available() -> list[str]:
 def sql_for(name: str, run_date: _dt.date = presets.PRESET_RUN_DATE) -> str:
     """The SQL text of ``name`` with fragments and the run date filled in."""
     text = (SQL_DIR / f"{name}.sql").read_text()
-    for _ in range(4):
+    for _ in range(5):
         for frag in _FRAGMENTS:
             marker = f"@{frag}@"
             if marker in text:

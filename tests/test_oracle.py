@@ -8,7 +8,12 @@ from compare import assert_same
 from conftest import data_dir
 from layerkit.plans import oracle
 
-PLAN_MODULES = ("layerkit.plans.reports", "layerkit.plans.api_reports", "layerkit.plans.history_reports")
+PLAN_MODULES = (
+    "layerkit.plans.reports",
+    "layerkit.plans.api_reports",
+    "layerkit.plans.layers",
+    "layerkit.plans.history_reports",
+)
 
 
 def find(name):
