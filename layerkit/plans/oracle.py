@@ -23,6 +23,7 @@ _FRAGMENTS = (
     "usable_elements",
     "run_progress",
     "raw_records",
+    "load_values",
 )
 
 
