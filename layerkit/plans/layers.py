@@ -425,3 +425,81 @@ def _run_batch(spark: SparkSession, tables_dir: str, run_id: int) -> DataFrame:
     runs = presets.runs(spark, tables_dir).where(F.col("run_id") == F.lit(run_id))
     resp = presets.responses(spark, tables_dir).where(F.col("run_id") == F.lit(run_id))
     return paging.raw_records(resp, runs)
+
+
+def catalog_report(
+    spark: SparkSession,
+    catalog: DataFrame,
+    layer_rows: dict[str, DataFrame],
+    run_date,
+) -> DataFrame:
+    """Run every enabled check of a quality catalog against the layer it names.
+
+    The catalog is configuration (a handful of rows), read once on the driver
+    to build the plan. All NULL checks on one layer share a single aggregate;
+    each uniqueness check is one pre-aggregated shuffle. A check naming an
+    unknown layer or column is skipped and logged: the report never fails the
+    run.
+    """
+    entries = catalog.where(F.col("enabled") & (F.size("columns") > 0)).select(
+        "check_id", "layer", "metric", "columns"
+    ).collect()
+    parts = []
+    for layer_name, rows in layer_rows.items():
+        checks = [e for e in entries if e["layer"] == layer_name]
+        known = set(rows.columns)
+        null_checks = [
+            (e["check_id"], c)
+            for e in checks
+            if e["metric"] == quality.NULLS
+            for c in e["columns"]
+            if c in known
+        ]
+        for e in checks:
+            missing = [c for c in e["columns"] if c not in known]
+            if missing:
+                log.warning("check %s skipped: %s has no columns %s", e["check_id"], layer_name, missing)
+        if null_checks:
+            cols = sorted({c for _, c in null_checks})
+            owners = spark.createDataFrame(null_checks, "check_id long, column_or_keys string")
+            counts = quality.nulls(rows, cols)
+            parts.append(
+                counts.join(F.broadcast(owners), "column_or_keys").withColumn("datalake_layer", F.lit(layer_name))
+            )
+        for e in checks:
+            if e["metric"] == quality.DUPLICATES and all(c in known for c in e["columns"]):
+                parts.append(
+                    quality.uniqueness(rows, list(e["columns"])).withColumns(
+                        {"check_id": F.lit(e["check_id"]).cast("long"), "datalake_layer": F.lit(layer_name)}
+                    )
+                )
+    cols = ["check_id", "metric", "column_or_keys", "invalid_count", "total_count", "pct_invalid", "datalake_layer"]
+    if not parts:
+        empty = spark.createDataFrame([], QUALITY_SCHEMA).withColumn("check_id", F.lit(None).cast("long"))
+        return empty.select(*cols, "created_at")
+    out = parts[0].select(*cols)
+    for p in parts[1:]:
+        out = out.unionByName(p.select(*cols))
+    return out.withColumn("created_at", date_lit(run_date))
+
+
+CATALOG_REPORT_SCHEMA = StructType(
+    [StructField("check_id", QUALITY_SCHEMA["invalid_count"].dataType, True)] + QUALITY_SCHEMA.fields
+)
+
+
+def quality_report_from_catalog(spark: SparkSession, tables_dir: str, run_date=presets.PRESET_RUN_DATE) -> DataFrame:
+    """Run the enabled checks of the quality catalog on the raw, clean and
+    aggregate rows of one run and store them as one metrics table."""
+    raw = read_layer(spark, landing_layer(tables_dir))
+    cleaned = clean.clean_records(raw, run_date)
+    groups = summarize.count_by(cleaned).withColumn("ingestion_date", date_lit(run_date))
+    report = catalog_report(
+        spark,
+        presets.checks(spark, tables_dir),
+        {"bronze": raw, "silver": cleaned, "gold": groups},
+        run_date,
+    )
+    layer = Layer(workspace(spark, "quality_report_from_catalog"), CATALOG_REPORT_SCHEMA, ("datalake_layer", "created_at"))
+    write_layer(report, layer, PARTITIONS_IN_BATCH)
+    return read_layer(spark, layer)

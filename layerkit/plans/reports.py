@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from layerkit.functions.columns import (
@@ -23,7 +23,7 @@ from layerkit.functions.columns import (
     trim_spaces,
     utc_date,
 )
-from layerkit.operators import clean, quality, summarize
+from layerkit.operators import approx, clean, quality, summarize
 from layerkit.plans import presets
 from layerkit.schemas import GROUP_KEYS, RAW_COLUMNS, SOURCE_FIELDS
 
@@ -327,3 +327,80 @@ def new_breweries_per_day(spark, tables_dir) -> DataFrame:
             F.coalesce("new_ids", F.lit(0)).alias("new_ids"),
         )
     )
+
+
+# --- approximate and robust statistics -----------------------------------------------
+
+
+def approx_breweries_by_state(spark, tables_dir, run_date=presets.PRESET_RUN_DATE, rsd: float = 0.02) -> DataFrame:
+    """Rows and estimated distinct ids per country and state (HyperLogLog++)."""
+    df = clean_rows(spark, tables_dir, run_date)
+    return (
+        df.groupBy("country", "state")
+        .agg(F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("id", rsd).alias("_est"))
+        .select("country", "state", "rows", F.least("_est", "rows").alias("estimated_ids"))
+    )
+
+
+def approx_coordinate_bounds(spark, tables_dir, run_date=presets.PRESET_RUN_DATE, accuracy: int = 10000) -> DataFrame:
+    """A robust bounding box per country: 1st and 99th percentiles of in-range coordinates."""
+    df = clean_rows(spark, tables_dir, run_date).where(summarize.in_range())
+    return df.groupBy("country").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx("valid_longitude", [0.01, 0.99], accuracy).alias("_lon"),
+        F.percentile_approx("valid_latitude", [0.01, 0.99], accuracy).alias("_lat"),
+    ).select(
+        "country",
+        "n",
+        F.col("_lon")[0].alias("lon_p01"),
+        F.col("_lon")[1].alias("lon_p99"),
+        F.col("_lat")[0].alias("lat_p01"),
+        F.col("_lat")[1].alias("lat_p99"),
+    )
+
+
+def approx_null_rates_sampled(spark, tables_dir, fraction: float = 0.01, seed: int | None = None) -> DataFrame:
+    """NULL rate of every landed column estimated from a Bernoulli sample, in one pass."""
+    df = presets.landing(spark, tables_dir)
+    sample = df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    nulls = quality.nulls(sample, df.columns)
+    return nulls.select(
+        F.col("column_or_keys").alias("column_name"),
+        F.col("total_count").alias("sampled_rows"),
+        F.col("invalid_count").alias("null_count"),
+        (F.try_divide(F.col("invalid_count").cast("double"), F.col("total_count")) * 100).alias("est_pct_null"),
+    )
+
+
+def approx_top_cities(spark, tables_dir, run_date=presets.PRESET_RUN_DATE, k: int = 10, counters: int = 2000) -> DataFrame:
+    """The ``k`` busiest (country, state, city) items from a Misra-Gries summary."""
+    df = clean_rows(spark, tables_dir, run_date)
+    hitters = approx.heavy_hitters(df, ["country", "state", "city"], counters)
+    order = [F.col("est_rows").desc()] + [F.col(c).asc_nulls_first() for c in ("country", "state", "city")]
+    top = hitters.orderBy(*order).limit(k)
+    return top.select(
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+        "country",
+        "state",
+        "city",
+        F.col("est_rows").cast("long").alias("est_rows"),
+    )
+
+
+def coordinate_outliers(spark, tables_dir, run_date=presets.PRESET_RUN_DATE, max_degrees: float = 20.0) -> DataFrame:
+    """Clean rows lying more than ``max_degrees`` from their country's median position.
+
+    The medians are exact lower medians found by bucketed selection, so the
+    hot country is never sorted in one task.
+    """
+    df = clean_rows(spark, tables_dir, run_date).where(summarize.in_range())
+    lon = approx.lower_median_by_group(df, ["country"], "valid_longitude", "_mlon").drop("n")
+    lat = approx.lower_median_by_group(df, ["country"], "valid_latitude", "_mlat").drop("n")
+    medians = approx.null_safe_join(lon, lat, ["country"])
+    joined = approx.null_safe_join(df.select("id", "country", "valid_longitude", "valid_latitude"), medians, ["country"])
+    distance = F.greatest(
+        F.abs(F.col("valid_longitude") - F.col("_mlon")), F.abs(F.col("valid_latitude") - F.col("_mlat"))
+    )
+    return joined.withColumn("distance", distance).where(F.col("distance") > max_degrees).select(
+        "id", "country", "valid_longitude", "valid_latitude", "distance"
+    )
