@@ -16,14 +16,16 @@ from pyspark.sql import functions as F
 from layerkit.functions.columns import (
     POSTAL_CODE_PATTERN,
     contains_pattern,
+    host_key,
     parse_plain_decimal,
+    phone_key,
     present,
     row_fingerprint,
     standardise,
     trim_spaces,
     utc_date,
 )
-from layerkit.operators import approx, clean, quality, summarize
+from layerkit.operators import approx, clean, graph, quality, summarize
 from layerkit.plans import presets
 from layerkit.schemas import GROUP_KEYS, RAW_COLUMNS, SOURCE_FIELDS
 
@@ -404,3 +406,22 @@ def coordinate_outliers(spark, tables_dir, run_date=presets.PRESET_RUN_DATE, max
     return joined.withColumn("distance", distance).where(F.col("distance") > max_degrees).select(
         "id", "country", "valid_longitude", "valid_latitude", "distance"
     )
+
+
+# --- entity resolution ------------------------------------------------------------------
+
+
+def listing_clusters(spark, tables_dir) -> DataFrame:
+    """Clusters of brewery ids that share a phone number or website host, transitively.
+
+    Phone key: the phone's digits when at least seven remain. Host key: the
+    host of an http(s) website. ``cluster_id`` is the least id of the cluster.
+    """
+    df = presets.landing(spark, tables_dir).where(present("id"))
+    keys = F.array(
+        F.when(phone_key("phone").isNotNull(), F.concat(F.lit("phone:"), phone_key("phone"))),
+        F.when(host_key("website_url").isNotNull(), F.concat(F.lit("host:"), host_key("website_url"))),
+    )
+    memberships = df.select("id", F.explode(keys).alias("key")).where(F.col("key").isNotNull())
+    labels = graph.components(df.select("id"), memberships)
+    return graph.with_sizes(labels)
