@@ -25,7 +25,7 @@ from layerkit.functions.columns import (
     trim_spaces,
     utc_date,
 )
-from layerkit.operators import approx, clean, graph, quality, summarize
+from layerkit.operators import approx, classify, clean, graph, quality, summarize
 from layerkit.plans import presets
 from layerkit.schemas import GROUP_KEYS, RAW_COLUMNS, SOURCE_FIELDS
 
@@ -425,3 +425,61 @@ def listing_clusters(spark, tables_dir) -> DataFrame:
     memberships = df.select("id", F.explode(keys).alias("key")).where(F.col("key").isNotNull())
     labels = graph.components(df.select("id"), memberships)
     return graph.with_sizes(labels)
+
+
+# --- type inference ------------------------------------------------------------------------
+
+HELD_OUT_ID_ENDINGS = ("0", "1", "2")
+
+
+def type_model(spark, tables_dir, run_date=presets.PRESET_RUN_DATE):
+    """Train the name-to-type model on clean rows.
+
+    Returns ``(model, labels, targets, evaluation)``: the model tables, the
+    label set, the clean rows without a type, and a one-row evaluation on the
+    held-out rows (ids ending in 0, 1 or 2, never trained on) with the
+    accuracy and the share of the most common held-out label.
+    """
+    df = clean_rows(spark, tables_dir, run_date)
+    labelled = df.where(present("brewery_type"))
+    held = F.substring("id", -1, 1).isin(*HELD_OUT_ID_ENDINGS)
+    model = classify.train(labelled.where(~held), "name", "brewery_type")
+    labels = sorted(r[0] for r in model[1].select("label").collect())
+    test_rows = labelled.where(held)
+    preds = classify.predict(test_rows.select("name").distinct(), "name", "name", model, labels)
+    scored = test_rows.join(preds, "name")
+    per_label = test_rows.groupBy("brewery_type").agg(F.count(F.lit(1)).alias("c"))
+    evaluation = scored.agg(
+        F.count(F.lit(1)).alias("held_out_rows"),
+        F.avg((F.col("predicted") == F.col("brewery_type")).cast("double")).alias("accuracy"),
+    ).join(
+        per_label.agg((F.max("c") / F.sum("c")).alias("majority_share")), how="left", on=F.lit(True)
+    )
+    targets = df.where(~present("brewery_type"))
+    return model, labels, targets, evaluation
+
+
+def predict_missing_type(spark, tables_dir, run_date=presets.PRESET_RUN_DATE) -> tuple[DataFrame, DataFrame]:
+    """``(predictions, evaluation)``: a type for every clean row without one,
+    and the held-out accuracy beside it."""
+    model, labels, targets, evaluation = type_model(spark, tables_dir, run_date)
+    preds = classify.predict(targets.select("name").distinct(), "name", "name", model, labels)
+    out = targets.select("id", "name").join(preds, "name", "left").select(
+        "id", "name", F.col("predicted").alias("predicted_type")
+    )
+    return out, evaluation
+
+
+def infer_missing_type(spark, tables_dir, run_date=presets.PRESET_RUN_DATE) -> DataFrame:
+    """Predict a brewery type from the listing name for clean rows that lack one.
+
+    The predictions and the held-out evaluation are stored side by side in
+    one run folder; the predictions are returned.
+    """
+    from layerkit.sources.tables import workspace
+
+    preds, evaluation = predict_missing_type(spark, tables_dir, run_date)
+    root = workspace(spark, "infer_missing_type")
+    preds.write.mode("overwrite").parquet(f"{root}/predictions")
+    evaluation.write.mode("overwrite").parquet(f"{root}/evaluation")
+    return spark.read.parquet(f"{root}/predictions")
