@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from layerkit.functions.columns import date_lit, present, utc_date
+from layerkit.functions.columns import date_lit, present, timestamp_lit, utc_date
 from layerkit.operators import clean, paging, quality, summarize
 from layerkit.plans import presets
 from layerkit.schemas import (
@@ -29,6 +29,7 @@ from layerkit.schemas import (
     RAW_COLUMNS,
     RAW_SCHEMA,
 )
+from layerkit.sources.paged_api import read_pages
 from layerkit.sources.tables import (
     PARTITIONS_IN_BATCH,
     WHOLE_TABLE,
@@ -503,3 +504,23 @@ def quality_report_from_catalog(spark: SparkSession, tables_dir: str, run_date=p
     layer = Layer(workspace(spark, "quality_report_from_catalog"), CATALOG_REPORT_SCHEMA, ("datalake_layer", "created_at"))
     write_layer(report, layer, PARTITIONS_IN_BATCH)
     return read_layer(spark, layer)
+
+
+def live_ingest(
+    spark: SparkSession,
+    url: str,
+    raw: Layer,
+    run_ts=None,
+    max_records: int = 1000,
+    scope: str = WHOLE_TABLE,
+    **source_options,
+) -> int:
+    """Fetch a paged API live, in parallel on executors, and land it as raw rows.
+
+    Every record is stamped with one run instant (now, unless given) and its
+    UTC date. Returns the rows landed.
+    """
+    ts = timestamp_lit(run_ts or _dt.datetime.now(_dt.timezone.utc))
+    records = read_pages(spark, url, max_records=max_records, **source_options)
+    batch = records.select(*RAW_COLUMNS[:-2], ts.alias("ingestion_timestamp"), utc_date(ts).alias("ingestion_date"))
+    return land(batch, raw, scope)
