@@ -25,7 +25,7 @@ from layerkit.functions.columns import (
     trim_spaces,
     utc_date,
 )
-from layerkit.operators import approx, classify, clean, graph, quality, summarize
+from layerkit.operators import approx, classify, clean, graph, matching, quality, summarize
 from layerkit.plans import presets
 from layerkit.schemas import GROUP_KEYS, RAW_COLUMNS, SOURCE_FIELDS
 
@@ -483,3 +483,26 @@ def infer_missing_type(spark, tables_dir, run_date=presets.PRESET_RUN_DATE) -> D
     preds.write.mode("overwrite").parquet(f"{root}/predictions")
     evaluation.write.mode("overwrite").parquet(f"{root}/evaluation")
     return spark.read.parquet(f"{root}/predictions")
+
+
+def fuzzy_listing_matches(spark, tables_dir, threshold: float = 0.7) -> DataFrame:
+    """Pairs of brewery ids whose name and address are near duplicates within
+    the same standardised country, state and city.
+
+    Each distinct (id, name, address) listing is compared by the Jaccard
+    similarity of its character trigrams; candidates come from MinHash LSH,
+    so no block is compared pair by pair.
+    """
+    df = presets.landing(spark, tables_dir).where(present("id") & F.col("name").isNotNull())
+    address = F.coalesce("address_1", trim_spaces("street"), "address_2", "address_3", F.lit(""))
+    listings = df.select(
+        "id",
+        standardise("country").alias("country"),
+        standardise("state").alias("state"),
+        standardise("city").alias("city"),
+        F.concat_ws(" | ", trim_spaces("name"), address).alias("listing"),
+    ).distinct()
+    pairs = matching.near_duplicates(listings, "id", ["country", "state", "city"], "listing", threshold=threshold)
+    return pairs.select(
+        "country", "state", "city", F.col("key_a").alias("id_a"), F.col("key_b").alias("id_b"), "similarity"
+    )
