@@ -49,10 +49,11 @@ def train(labelled: DataFrame, text: str, label: str, alpha: float = 1.0, trigra
     """
     docs = labelled.select(F.col(label).alias("label"), features(text, trigrams).alias("f"))
     pairs = docs.select("label", F.explode("f").alias("feature"))
-    counts = pairs.groupBy("feature", "label").agg(F.count(F.lit(1)).alias("c"))
+    # Features are extracted once; vocabulary, totals and weights reuse the counts.
+    counts = pairs.groupBy("feature", "label").agg(F.count(F.lit(1)).alias("c")).checkpoint()
     vocab = counts.select("feature").distinct().count()
     totals = counts.groupBy("label").agg(F.sum("c").alias("total"))
-    priors = docs.groupBy("label").agg(F.count(F.lit(1)).alias("docs"))
+    priors = labelled.groupBy(F.col(label).alias("label")).agg(F.count(F.lit(1)).alias("docs"))
     n_docs = labelled.count()
     terms = priors.join(totals, "label").select(
         "label",
@@ -60,7 +61,8 @@ def train(labelled: DataFrame, text: str, label: str, alpha: float = 1.0, trigra
         F.log(F.col("total") + F.lit(alpha * vocab)).alias("log_norm"),
     )
     weights = counts.select("feature", "label", F.log(F.col("c") + F.lit(alpha)).alias("w"))
-    return weights, terms
+    # The model is scored against several inputs; store it once.
+    return weights.checkpoint(), terms.checkpoint()
 
 
 def predict(
@@ -78,7 +80,7 @@ def predict(
     ``log(alpha)``, zero for ``alpha = 1``).
     """
     weights, terms = model
-    feats = docs.select(doc_key, features(text, trigrams).alias("f"))
+    feats = docs.select(doc_key, features(text, trigrams).alias("f")).checkpoint()
     sizes = feats.select(doc_key, F.size("f").alias("n_f"))
     seen = (
         feats.select(doc_key, F.explode("f").alias("feature"))

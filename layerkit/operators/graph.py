@@ -24,7 +24,7 @@ def components(nodes: DataFrame, memberships: DataFrame, max_rounds: int = 100)
     ``nodes`` has one column ``id``; ``memberships`` has ``id`` and ``key``.
     Ids without keys are their own component.
     """
-    memb = memberships.select("id", "key").distinct()
+    memb = memberships.select("id", "key").distinct().checkpoint()
     labels = nodes.select("id").distinct().withColumn("label", F.col("id"))
     labels = labels.checkpoint()
     for _ in range(max_rounds):

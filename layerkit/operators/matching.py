@@ -15,12 +15,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def trigrams(text: str | Column) -> Column:
-    """Distinct character trigrams of lower-cased text with collapsed spaces."""
+def normalise(text: str | Column) -> Column:
+    """Lower-cased text with runs of whitespace collapsed, padded with spaces."""
     c = F.col(text) if isinstance(text, str) else text
-    norm = F.concat(F.lit(" "), F.regexp_replace(F.lower(F.trim(c)), r"\s+", " "), F.lit(" "))
+    return F.concat(F.lit(" "), F.regexp_replace(F.lower(F.trim(c)), r"\s+", " "), F.lit(" "))
+
+
+def trigrams(norm: str) -> Column:
+    """Distinct character trigrams of a normalised text column, as 64-bit hashes.
+
+    Hashing keeps set operations on long texts linear: Spark deduplicates and
+    intersects arrays of longs with hash sets, but arrays of strings by
+    pairwise comparison. The argument must be a plain column, or it would be
+    re-evaluated for every position inside the lambda.
+    """
+    c = F.col(norm)
     return F.array_distinct(
-        F.transform(F.sequence(F.lit(1), F.greatest(F.length(norm) - 2, F.lit(1))), lambda i: F.substring(norm, i, 3))
+        F.transform(
+            F.sequence(F.lit(1), F.greatest(F.length(c) - 2, F.lit(1))),
+            lambda i: F.xxhash64(F.substring(c, i, 3)),
+        )
     )
 
 
@@ -42,8 +56,14 @@ def near_duplicates(
     if num_hashes % bands:
         raise ValueError("num_hashes must be a multiple of bands")
     rows = num_hashes // bands
-    docs = items.select(key, *block, trigrams(text).alias("grams")).where(F.size("grams") > 0)
-    docs = docs.withColumn("_doc", F.xxhash64(key, "grams"))
+    # distinct() both removes repeated listings and stops the normalisation
+    # from being inlined into the trigram lambda below.
+    texts = items.select(key, *block, normalise(text).alias("_norm")).distinct()
+    # No filter on the trigrams here: pushed below distinct() it would inline
+    # the normalisation into the lambda. A padded text always has a trigram.
+    docs = texts.select(key, *block, trigrams("_norm").alias("grams"))
+    # Reused by four branches below: materialise once in the checkpoint folder.
+    docs = docs.withColumn("_doc", F.xxhash64(key, "grams")).checkpoint()
     shingles = docs.select("_doc", F.explode("grams").alias("g"))
     hashes = [F.xxhash64(F.lit(i), F.col("g")) for i in range(num_hashes)]
     sig = shingles.groupBy("_doc").agg(*[F.min(h).alias(f"h{i}") for i, h in enumerate(hashes)])

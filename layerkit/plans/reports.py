@@ -396,9 +396,16 @@ def coordinate_outliers(spark, tables_dir, run_date=presets.PRESET_RUN_DATE, max
     hot country is never sorted in one task.
     """
     df = clean_rows(spark, tables_dir, run_date).where(summarize.in_range())
-    lon = approx.lower_median_by_group(df, ["country"], "valid_longitude", "_mlon").drop("n")
-    lat = approx.lower_median_by_group(df, ["country"], "valid_latitude", "_mlat").drop("n")
-    medians = approx.null_safe_join(lon, lat, ["country"])
+    axes = F.array(
+        F.struct(F.lit("lon").alias("axis"), F.col("valid_longitude").alias("v")),
+        F.struct(F.lit("lat").alias("axis"), F.col("valid_latitude").alias("v")),
+    )
+    long_form = df.select("country", F.inline(axes))
+    med = approx.lower_median_by_group(long_form, ["country", "axis"], "v", "m")
+    medians = med.groupBy("country").agg(
+        F.max(F.when(F.col("axis") == "lon", F.col("m"))).alias("_mlon"),
+        F.max(F.when(F.col("axis") == "lat", F.col("m"))).alias("_mlat"),
+    )
     joined = approx.null_safe_join(df.select("id", "country", "valid_longitude", "valid_latitude"), medians, ["country"])
     distance = F.greatest(
         F.abs(F.col("valid_longitude") - F.col("_mlon")), F.abs(F.col("valid_latitude") - F.col("_mlat"))
