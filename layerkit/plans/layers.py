@@ -524,3 +524,14 @@ def live_ingest(
     records = read_pages(spark, url, max_records=max_records, **source_options)
     batch = records.select(*RAW_COLUMNS[:-2], ts.alias("ingestion_timestamp"), utc_date(ts).alias("ingestion_date"))
     return land(batch, raw, scope)
+
+
+def full_pipeline(spark: SparkSession, tables_dir: str, run_date=presets.PRESET_RUN_DATE) -> DataFrame:
+    """Land every fetch run's records, then clean, aggregate and check them in
+    one application with one run date; report the rows each stage wrote."""
+    layers = Layers.under(workspace(spark, "full_pipeline"))
+    batch = paging.raw_records(presets.responses(spark, tables_dir), presets.runs(spark, tables_dir))
+    counts = run_pipeline(spark, batch, layers, run_date)
+    quality_rows = read_layer(spark, layers.quality).count()
+    rows = [(k, v) for k, v in counts.items()] + [("quality", quality_rows)]
+    return spark.createDataFrame(rows, "stage string, row_count bigint")

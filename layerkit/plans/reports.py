@@ -206,6 +206,37 @@ def duplicate_ids(spark, tables_dir, run_date=presets.PRESET_RUN_DATE) -> DataFr
     )
 
 
+def count_by_type_location(spark, tables_dir, run_date=presets.PRESET_RUN_DATE) -> DataFrame:
+    """Clean rows per brewery type, country, state and city (NULL keys are groups)."""
+    return summarize.count_by(clean_rows(spark, tables_dir, run_date))
+
+
+def count_total(spark, tables_dir, run_date=presets.PRESET_RUN_DATE) -> DataFrame:
+    """Number of clean rows; repeated ids count each time."""
+    return gold_statistics(spark, tables_dir, run_date).select("total_breweries")
+
+
+def count_distinct_types(spark, tables_dir, run_date=presets.PRESET_RUN_DATE) -> DataFrame:
+    """Distinct brewery types among clean rows, NULL counted as a value."""
+    return gold_statistics(spark, tables_dir, run_date).select("brewery_types")
+
+
+def count_with_website(spark, tables_dir, run_date=presets.PRESET_RUN_DATE) -> DataFrame:
+    """Clean rows whose website is neither NULL nor empty."""
+    return gold_statistics(spark, tables_dir, run_date).select("with_website")
+
+
+def derive_ingestion_date(spark, tables_dir) -> DataFrame:
+    """Each load instant with the UTC date it is stored under."""
+    df = presets.landing(spark, tables_dir)
+    return df.select("ingestion_timestamp", utc_date("ingestion_timestamp").alias("ingestion_date")).distinct()
+
+
+def invalid_percent(spark, tables_dir, run_date=presets.PRESET_RUN_DATE) -> DataFrame:
+    """Repeated ids of the clean rows as a count and a percentage of all rows."""
+    return quality.uniqueness(clean_rows(spark, tables_dir, run_date), ["id"])
+
+
 # --- quality ----------------------------------------------------------------------
 
 
