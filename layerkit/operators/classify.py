@@ -90,6 +90,7 @@ def predict(
     )
     label_rows = F.array(*[F.lit(v) for v in labels])
     per_label = sizes.select(doc_key, "n_f", F.explode(label_rows).alias("label"))
+    # ``terms`` has one row per class label, a fixed handful.
     scored = (
         per_label.join(F.broadcast(terms), "label")
         .join(seen, [doc_key, "label"], "left")

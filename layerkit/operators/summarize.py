@@ -49,6 +49,7 @@ def rank_rows(df: DataFrame, order: Sequence[Column], out: str = "position") ->
             F.lit(0),
         ),
     ).select("_part", "_offset")
+    # ``offsets`` has one row per partition of the sort.
     return (
         local.join(F.broadcast(offsets), "_part")
         .withColumn(out, (F.col("_offset") + F.col("_local")).cast("long"))

@@ -406,16 +406,25 @@ def replay_runs_with_overwrite_modes(spark: SparkSession, tables_dir: str) -> Da
     behind, so they are skipped without changing the result.
     """
     runs = presets.runs(spark, tables_dir)
+    whole = F.coalesce(F.col("partition_overwrite") != PARTITIONS_IN_BATCH, F.lit(True))
+    last = runs.where(whole).agg(F.max(F.struct("started_at", "run_id")).alias("k")).first()["k"]
+    # Only runs from the last whole-table overwrite on can leave rows, so only
+    # their ids and modes reach the driver to order the writes.
+    contributing = runs
+    if last is not None:
+        after = (F.col("started_at") > F.lit(last["started_at"])) | (
+            (F.col("started_at") == F.lit(last["started_at"])) & (F.col("run_id") >= F.lit(last["run_id"]))
+        )
+        contributing = runs.where(after)
     order = [
         (r["run_id"], r["partition_overwrite"])
-        for r in runs.select("run_id", "partition_overwrite", "started_at")
+        for r in contributing.select("run_id", "partition_overwrite", "started_at")
         .orderBy("started_at", "run_id")
         .collect()
     ]
-    last_whole = max((i for i, (_, mode) in enumerate(order) if mode != PARTITIONS_IN_BATCH), default=0)
     layer = bronze(workspace(spark, "replay_runs"))
     write_layer(spark.createDataFrame([], RAW_SCHEMA), layer, WHOLE_TABLE)
-    for run_id, mode in order[last_whole:]:
+    for run_id, mode in order:
         scope = PARTITIONS_IN_BATCH if mode == PARTITIONS_IN_BATCH else WHOLE_TABLE
         write_layer(_run_batch(spark, tables_dir, run_id), layer, scope)
     return read_layer(spark, layer)
@@ -464,6 +473,7 @@ def catalog_report(
             cols = sorted({c for _, c in null_checks})
             owners = spark.createDataFrame(null_checks, "check_id long, column_or_keys string")
             counts = quality.nulls(rows, cols)
+            # One row per catalog check: bounded by the catalog, not the data.
             parts.append(
                 counts.join(F.broadcast(owners), "column_or_keys").withColumn("datalake_layer", F.lit(layer_name))
             )
