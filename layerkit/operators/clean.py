@@ -63,10 +63,15 @@ def since(
 
 
 def require(df: DataFrame, cols: Iterable[str] = REQUIRED_FIELDS) -> DataFrame:
-    """Drop rows where any of ``cols`` is NULL or ``''`` (tested on raw values)."""
+    """Drop rows where any of ``cols`` is NULL or ``''`` (tested on raw values).
+
+    A bare ``col != ''`` is NULL for NULL and so rejects it inside a filter;
+    written this way the test reaches the Parquet scan as pushed filters.
+    """
     cond = None
     for c in cols:
-        cond = present(c) if cond is None else cond & present(c)
+        test = F.col(c) != F.lit("")
+        cond = test if cond is None else cond & test
     return df if cond is None else df.where(cond)
 
 
