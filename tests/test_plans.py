@@ -44,3 +44,10 @@ def test_rank_rows_numbers_rows_within_their_own_partition(spark):
     assert "row_number() windowspecdefinition(_part" in text
     positions = sorted(r.position for r in df.collect())
     assert positions == list(range(1, len(positions) + 1))
+
+
+def test_location_write_is_rebalanced(spark, tmp_path):
+    rows = reports.clean_rows(spark, data_dir("sf0.001"))
+    text = clean.rebalance(rows)._jdf.queryExecution().executedPlan().toString()
+    assert "REBALANCE_PARTITIONS_BY_COL" in text
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
