@@ -182,3 +182,46 @@ def snapshot_diff(raw: DataFrame, date_a, date_b, fields: Sequence[str] = SOURCE
         .otherwise(F.lit("changed"))
     )
     return per_id.select(KEY, change.alias("change"))
+
+
+def consecutive_churn(raw: DataFrame, fields: Sequence[str] = SOURCE_FIELDS) -> DataFrame:
+    """For every load date after the first: ids added, removed, changed and
+    unchanged against the previous load date, all dates in one pass.
+
+    Each distinct (id, date, values) row is emitted twice, once for its own
+    date and once for the next load date; per (date, id) the two sides are
+    compared with aggregates only, as in :func:`snapshot_diff`. The calendar
+    of load dates (one row per date) is the only table windowed whole.
+    """
+    vals = F.struct(*[F.col(c) for c in fields])
+    day = "ingestion_date"
+    tuples = raw.where(F.col(KEY).isNotNull()).groupBy(KEY, day, vals.alias("vals")).agg(F.lit(1).alias("_x"))
+    calendar = raw.select(day).distinct()
+    calendar = calendar.withColumn("_next", F.lead(day).over(Window.orderBy(day)))
+    calendar = calendar.withColumn("previous_date", F.lag(day).over(Window.orderBy(day)))
+    cur = tuples.select(KEY, "vals", F.col(day).alias("_d"), F.lit(True).alias("_cur"), F.lit(False).alias("_prev"))
+    prev = (
+        tuples.join(F.broadcast(calendar.select(day, "_next")), day)
+        .where(F.col("_next").isNotNull())
+        .select(KEY, "vals", F.col("_next").alias("_d"), F.lit(False).alias("_cur"), F.lit(True).alias("_prev"))
+    )
+    sides = cur.unionByName(prev).groupBy("_d", KEY, "vals").agg(F.max("_cur").alias("c"), F.max("_prev").alias("p"))
+    per_id = sides.groupBy("_d", KEY).agg(
+        F.max("c").alias("any_c"), F.max("p").alias("any_p"), F.count_if(F.col("c") != F.col("p")).alias("_diff")
+    )
+    per_date = per_id.groupBy(F.col("_d").alias(day)).agg(
+        F.count_if(F.col("any_c") & ~F.col("any_p")).alias("added"),
+        F.count_if(~F.col("any_c") & F.col("any_p")).alias("removed"),
+        F.count_if(F.col("any_c") & F.col("any_p") & (F.col("_diff") > 0)).alias("changed"),
+        F.count_if(F.col("any_c") & F.col("any_p") & (F.col("_diff") == 0)).alias("same"),
+    )
+    return (
+        calendar.where(F.col("previous_date").isNotNull())
+        .select(day, "previous_date")
+        .join(per_date, day, "left")
+        .select(
+            day,
+            "previous_date",
+            *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("added", "removed", "changed", "same")],
+        )
+    )

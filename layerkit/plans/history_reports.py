@@ -35,3 +35,19 @@ def snapshot_diff(
     a = _dt.date.fromisoformat(date_a) if isinstance(date_a, str) else date_a
     b = _dt.date.fromisoformat(date_b) if isinstance(date_b, str) else date_b
     return history.snapshot_diff(presets.landing(spark, tables_dir), a, b)
+
+
+def daily_listing_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per load date, ids added, removed, changed and unchanged since the previous load date."""
+    return history.consecutive_churn(presets.landing(spark, tables_dir))
+
+
+def type_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often a brewery's type changed from one value to another between
+    consecutive unambiguous loads, and how many ids made each change."""
+    from pyspark.sql import functions as F
+
+    changes = history.changes(presets.landing(spark, tables_dir)).where(F.col("field") == "brewery_type")
+    return changes.groupBy(F.col("old_value").alias("old_type"), F.col("new_value").alias("new_type")).agg(
+        F.count(F.lit(1)).alias("changes"), F.count_distinct("id").alias("ids")
+    )
