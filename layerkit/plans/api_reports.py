@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layerkit.functions.columns import timestamp_lit, utc_date
-from layerkit.functions.pages import ARRAY, MISSING
 from layerkit.operators import paging
 from layerkit.plans import presets
 from layerkit.schemas import SOURCE_FIELDS
@@ -173,21 +172,3 @@ def api_fetch_health(spark: SparkSession, tables_dir: str) -> DataFrame:
 def raw_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw-layer rows of every fetch run, not yet written."""
     return paging.raw_records(presets.responses(spark, tables_dir), presets.runs(spark, tables_dir))
-
-
-__all__ = [
-    "ARRAY",
-    "MISSING",
-    "api_fetch_health",
-    "cap_records",
-    "conform_schema",
-    "failed_pages",
-    "malformed_bodies",
-    "page_boundary_repeats",
-    "paged_source",
-    "raw_records",
-    "resume_stopped_runs",
-    "run_outcome_audit",
-    "stamp_ingestion_time",
-    "unknown_json_keys",
-]

@@ -38,7 +38,7 @@ from layerkit.sources.tables import (
     workspace,
     write_layer,
 )
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 log = logging.getLogger(__name__)
 
@@ -494,9 +494,7 @@ def catalog_report(
     return out.withColumn("created_at", date_lit(run_date))
 
 
-CATALOG_REPORT_SCHEMA = StructType(
-    [StructField("check_id", QUALITY_SCHEMA["invalid_count"].dataType, True)] + QUALITY_SCHEMA.fields
-)
+CATALOG_REPORT_SCHEMA = StructType([StructField("check_id", LongType(), True)] + QUALITY_SCHEMA.fields)
 
 
 def quality_report_from_catalog(spark: SparkSession, tables_dir: str, run_date=presets.PRESET_RUN_DATE) -> DataFrame:

@@ -4,7 +4,7 @@ import math
 
 import duckdb
 import pytest
-from conftest import data_dir
+from fixture_tables import data_dir
 
 from layerkit.plans import oracle, reports
 

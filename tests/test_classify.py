@@ -1,7 +1,7 @@
 """Type inference beats the majority label on held-out rows."""
 
 import pytest
-from conftest import data_dir
+from fixture_tables import data_dir
 
 from layerkit.plans import reports
 

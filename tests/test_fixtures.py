@@ -6,14 +6,13 @@ numbers and rows that must be dropped.
 """
 
 import datetime as dt
-import json
-
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from layerkit.operators import paging, quality, summarize
 from layerkit.plans import layers
-from layerkit.schemas import RAW_COLUMNS, SOURCE_FIELDS
+from layerkit.schemas import SOURCE_FIELDS
 from layerkit.sources.tables import PARTITIONS_IN_BATCH, WHOLE_TABLE, Layer, read_layer, write_layer
 
 RECORDS = [
@@ -95,12 +94,7 @@ def test_rerun_gives_same_tables(spark, raw, tmp_path):
     assert sorted(map(tuple, read_layer(spark, lk.gold).collect()), key=str) == snapshot
 
 
-SINK = Layer("", __import__("pyspark.sql.types", fromlist=["StructType"]).StructType.fromJson(
-    {"type": "struct", "fields": [
-        {"name": "i", "type": "integer", "nullable": True, "metadata": {}},
-        {"name": "k", "type": "string", "nullable": True, "metadata": {}},
-    ]}
-), ("k",))
+SINK = Layer("", StructType([StructField("i", IntegerType()), StructField("k", StringType())]), ("k",))
 
 
 def _write_read(spark, path, batches):
@@ -125,7 +119,7 @@ def test_sink_special_keys(spark, tmp_path):
 
 
 def test_quality_report_edge_cases(spark, sf001):
-    from conftest import data_dir
+    from fixture_tables import data_dir
 
     tables = data_dir("sf0.01")
     line = spark.read.parquet(f"{tables}/lineitem.parquet")

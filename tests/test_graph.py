@@ -4,7 +4,7 @@ import re
 
 import duckdb
 import pytest
-from conftest import data_dir
+from fixture_tables import data_dir
 
 from layerkit.operators import graph
 from layerkit.plans import reports

@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from conftest import data_dir
+from fixture_tables import data_dir
 from pyspark.sql import functions as F
 
 from layerkit.operators import history

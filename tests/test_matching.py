@@ -3,7 +3,7 @@ duplicates are found. Listings are made up for the test."""
 
 import itertools
 
-from conftest import data_dir
+from fixture_tables import data_dir
 
 from layerkit.operators import matching
 from layerkit.plans import reports

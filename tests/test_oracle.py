@@ -5,7 +5,7 @@ import importlib
 import pytest
 
 from compare import assert_same
-from conftest import data_dir
+from fixture_tables import data_dir
 from layerkit.plans import oracle
 
 PLAN_MODULES = (

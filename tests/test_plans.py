@@ -1,7 +1,6 @@
 """Physical plans: pruning, pushdown, no Python in cleaning, bounded scans."""
 
-from conftest import data_dir
-from pyspark.sql import functions as F
+from fixture_tables import data_dir
 
 from layerkit.operators import clean, quality
 from layerkit.plans import layers, presets, reports

@@ -1,6 +1,6 @@
 """Streaming jobs: final results equal batch results, and restarts lose nothing."""
 
-from conftest import data_dir
+from fixture_tables import data_dir
 from pyspark.sql import functions as F
 
 from layerkit.plans import presets
