@@ -85,12 +85,14 @@ class Layers:
         )
 
 
-def _count(obs: Observation, fallback: DataFrame) -> int:
-    """The observed row count; counts ``fallback`` if the observation is unavailable."""
+def _count(obs: Observation, fallback) -> int:
+    """The observed row count; if the observation is unavailable, counts the
+    DataFrame that ``fallback()`` returns (built only then, since reading a
+    partitioned layer lists its directories)."""
     try:
         return int(obs.get["rows"])
     except Exception:
-        return fallback.count()
+        return fallback().count()
 
 
 def _as_date(value) -> _dt.date:
@@ -104,7 +106,7 @@ def land(batch: DataFrame, layer: Layer, scope: str = WHOLE_TABLE) -> int:
     """Write a batch of raw records to the raw layer; returns the rows written."""
     obs = Observation("landed")
     write_layer(batch.observe(obs, F.count(F.lit(1)).alias("rows")), layer, scope)
-    return _count(obs, batch)
+    return _count(obs, lambda: batch)
 
 
 def clean_job(
@@ -132,8 +134,10 @@ def clean_job(
     df = clean.default_nulls(df)
     df = df.observe(obs_clean, F.count(F.lit(1)).alias("rows"))
     write_layer(clean.rebalance(df), out, WHOLE_TABLE)
-    stored = read_layer(spark, out)
-    return {"fresh": _count(obs_fresh, fresh), "clean": _count(obs_clean, stored)}
+    return {
+        "fresh": _count(obs_fresh, lambda: fresh),
+        "clean": _count(obs_clean, lambda: read_layer(spark, out)),
+    }
 
 
 def aggregate_job(spark: SparkSession, cleaned: Layer, out: Layer, run_date) -> int:
@@ -147,7 +151,7 @@ def aggregate_job(spark: SparkSession, cleaned: Layer, out: Layer, run_date) ->
     obs = Observation("groups")
     groups = groups.observe(obs, F.count(F.lit(1)).alias("rows"))
     write_layer(groups, out, WHOLE_TABLE)
-    return _count(obs, read_layer(spark, out))
+    return _count(obs, lambda: read_layer(spark, out))
 
 
 def quality_job(
