@@ -26,12 +26,14 @@ def load_values(raw: DataFrame, fields: Sequence[str] = SOURCE_FIELDS) -> DataFr
     Repeated equal rows count once; NULL equals NULL.
     """
     vals = F.struct(*[F.col(c) for c in fields])
+    # All rows of a load agree exactly when the least and greatest value
+    # tuples are equal; min and max aggregate partially, unlike a distinct count.
     return (
         raw.where(F.col(KEY).isNotNull())
         .groupBy(KEY, TS)
-        .agg(F.count_distinct(vals).alias("_variants"), F.min(vals).alias("vals"))
-        .withColumn("unambiguous", F.col("_variants") == 1)
-        .drop("_variants")
+        .agg(F.min(vals).alias("vals"), F.max(vals).alias("_hi"))
+        .withColumn("unambiguous", F.col("vals").eqNullSafe(F.col("_hi")))
+        .drop("_hi")
     )
 
 
