@@ -43,7 +43,7 @@ def chosen_attempts(annotated: DataFrame) -> DataFrame:
     highest response_id) and that attempt's element count ``n``."""
     order = F.struct("attempt", "response_id")
     return (
-        annotated.where(F.col("usable") & (F.col("page") >= 1))
+        annotated.where("usable")
         .groupBy("run_id", "page")
         .agg(F.max_by(F.struct("response_id", F.col("doc.n").alias("n")), order).alias("_c"))
         .select("run_id", "page", "_c.response_id", "_c.n")
@@ -60,7 +60,8 @@ def walk(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     by_page = Window.partitionBy("run_id").orderBy("page")
     before = by_page.rowsBetween(Window.unboundedPreceding, -1)
     return (
-        pages.withColumn("_seq", F.row_number().over(by_page))
+        pages.where(F.col("page") >= 1)
+        .withColumn("_seq", F.row_number().over(by_page))
         .withColumn("_short_before", F.coalesce(F.sum(F.when(F.col("n") < page_size, 1).otherwise(0)).over(before), F.lit(0)))
         .withColumn("records_before", F.coalesce(F.sum("n").over(before), F.lit(0)).cast("long"))
         .where((F.col("_seq") == F.col("page")) & (F.col("_short_before") == 0))

@@ -9,7 +9,7 @@ FROM fetch_runs f
 LEFT JOIN api_responses a USING (run_id)
 LEFT JOIN (
   SELECT run_id, count(*) AS usable_pages, count(*) FILTER (WHERE n = 0) AS empty_pages FROM (
-    SELECT run_id, page, arg_max(n, (attempt, response_id)) AS n FROM (@usable_attempts@) u WHERE page >= 1 GROUP BY run_id, page
+    SELECT run_id, page, arg_max(n, (attempt, response_id)) AS n FROM (@usable_attempts@) u GROUP BY run_id, page
   ) c GROUP BY run_id
 ) u ON u.run_id = f.run_id
 GROUP BY f.run_id
