@@ -30,3 +30,35 @@ def test_restart_with_same_checkpoint_adds_nothing(spark, tmp_path):
         q.awaitTermination()
     landed = read_sink(spark, out, jobs.LANDED_SCHEMA)
     assert landed.count() == landed.select("run_id", "page").distinct().count()
+
+
+def test_running_totals_across_batches_equal_batch_counts(spark, tmp_path):
+    """Split the landed rows over four files, stream one file per batch and
+    check the latest versions equal a batch aggregation (late rows included)."""
+    from pyspark.sql import functions as F
+
+    from layerkit.schemas import RAW_SCHEMA
+    from layerkit.streaming.state import land_stream, latest_versions, running_totals
+
+    raw = presets.landing(spark, data_dir("sf0.01"))
+    folder = tmp_path / "tables"
+    parts = raw.randomSplit([1.0, 1.0, 1.0, 1.0], seed=11)
+    for i, part in enumerate(parts):
+        part.coalesce(1).write.parquet(str(folder / f"brewery_landing_{i}.parquet"))
+    stream = spark.readStream.schema(RAW_SCHEMA).option("maxFilesPerTrigger", 1).parquet(
+        str(folder / "brewery_landing_*.parquet")
+    )
+    totals = running_totals(
+        stream, ["ingestion_date"], {"rows": F.lit(1), "null_ids": F.col("id").isNull()}
+    )
+    out, cp = str(tmp_path / "out"), str(tmp_path / "cp")
+    land_stream(totals, out, cp).awaitTermination()
+    schema = "ingestion_date date, rows long, null_ids long, version long"
+    got = {r.ingestion_date: (r.rows, r.null_ids) for r in latest_versions(spark, out, spark.createDataFrame([], schema).schema, ["ingestion_date"]).collect()}
+    want = {
+        r.ingestion_date: (r.rows, r.null_ids)
+        for r in raw.groupBy("ingestion_date").agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("id").isNull()).alias("null_ids")).collect()
+    }
+    assert got == want
+    versions = spark.read.parquet(out).agg(F.max("version")).first()[0]
+    assert versions > 1
