@@ -31,21 +31,23 @@ def count_order(count_col: str, keys: Sequence[str]) -> list[Column]:
 def rank_rows(df: DataFrame, order: Sequence[Column], out: str = "position") -> DataFrame:
     """Number rows 1..n in ``order`` without moving them into one partition.
 
-    The rows are range-partitioned and sorted; each partition's size gives
-    the offset of its first row, and rows are numbered within their own
-    partition. Only one row per partition reaches the join that adds offsets.
+    The rows are range-partitioned and sorted, numbered within their own
+    partition, and checkpointed, so partition ids are fixed once and both the
+    numbering and the partition sizes come from the same stored rows. Each
+    partition's size gives the offset of its first row; only one row per
+    partition reaches the join that adds the offsets.
     """
-    sorted_df = df.sort(*order).withColumn("_part", F.spark_partition_id())
-    local = sorted_df.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order))
+    local = (
+        df.sort(*order)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
+        .checkpoint()
     )
-    sizes = sorted_df.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.withColumn(
         "_offset",
         F.coalesce(
-            F.sum("_n").over(
-                Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-            ),
+            F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0),
         ),
     ).select("_part", "_offset")

@@ -1,6 +1,7 @@
 """Physical plans: pruning, pushdown, no Python in cleaning, bounded scans."""
 
 from fixture_tables import data_dir
+from pyspark.sql import functions as F
 
 from layerkit.operators import clean, quality
 from layerkit.plans import layers, presets, reports
@@ -37,12 +38,16 @@ def test_statistics_read_only_needed_columns(spark):
     assert "website_url" in read_schema and "phone" not in read_schema and "latitude" not in read_schema
 
 
-def test_rank_rows_numbers_rows_within_their_own_partition(spark):
-    df = reports.sort_by_count(spark, data_dir("sf0.001"))
-    text = df._jdf.queryExecution().optimizedPlan().toString()
-    assert "row_number() windowspecdefinition(_part" in text
-    positions = sorted(r.position for r in df.collect())
-    assert positions == list(range(1, len(positions) + 1))
+def test_rank_rows_matches_python_sort(spark):
+    from layerkit.operators import summarize
+
+    rows = [(i % 7, f"k{i % 13}", None if i % 5 == 0 else f"c{i % 3}") for i in range(400)]
+    df = spark.createDataFrame(rows, "n long, a string, b string").repartition(9)
+    order = [F.col("n").desc(), F.col("a").asc_nulls_first(), F.col("b").asc_nulls_first()]
+    got = [(r.position, r.n, r.a, r.b) for r in summarize.rank_rows(df, order).orderBy("position").collect()]
+    assert [g[0] for g in got] == list(range(1, 401))
+    want = sorted(rows, key=lambda r: (-r[0], r[1], (r[2] is not None, r[2] or "")))
+    assert [g[1:] for g in got] == want
 
 
 def test_location_write_is_rebalanced(spark, tmp_path):
