@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from layerkit.operators import history
 from layerkit.plans import presets
+from layerkit.schemas import RAW_COLUMNS
 
 
 def current_breweries_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,9 +47,48 @@ def daily_listing_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
 def type_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often a brewery's type changed from one value to another between
     consecutive unambiguous loads, and how many ids made each change."""
-    from pyspark.sql import functions as F
-
     changes = history.changes(presets.landing(spark, tables_dir)).where(F.col("field") == "brewery_type")
     return changes.groupBy(F.col("old_value").alias("old_type"), F.col("new_value").alias("new_type")).agg(
         F.count(F.lit(1)).alias("changes"), F.count_distinct("id").alias("ids")
     )
+
+
+def duplicate_rate_by_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per load: rows, exact repeated rows, and ids whose rows in the load conflict.
+
+    ``repeated_rows`` is rows minus distinct rows over all 18 columns;
+    ``conflicting_ids`` counts non-NULL ids with two or more different value
+    tuples in the load. Both come from aggregates pre-aggregated per key.
+    """
+    raw = presets.landing(spark, tables_dir)
+    load = ["ingestion_timestamp", "ingestion_date"]
+    copies = raw.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_c"))
+    per_load = copies.groupBy(*load).agg(
+        F.sum("_c").alias("rows"), (F.sum("_c") - F.count(F.lit(1))).alias("repeated_rows")
+    )
+    ids = history.load_values(raw).where(~F.col("unambiguous")).groupBy(
+        F.col("ingestion_timestamp")
+    ).agg(F.count(F.lit(1)).alias("conflicting_ids"))
+    return per_load.join(ids, "ingestion_timestamp", "left").select(
+        *load,
+        F.col("rows").cast("long").alias("rows"),
+        F.col("repeated_rows").cast("long").alias("repeated_rows"),
+        F.coalesce("conflicting_ids", F.lit(0)).cast("long").alias("conflicting_ids"),
+    )
+
+
+def stale_listings(spark: SparkSession, tables_dir: str, min_missed_dates: int = 7) -> DataFrame:
+    """Ids whose latest load is followed by at least ``min_missed_dates`` later
+    load dates without them: listings the API stopped returning."""
+    raw = presets.landing(spark, tables_dir).where(F.col("id").isNotNull())
+    # The calendar has one row per load date, so it is ranked whole.
+    calendar = (
+        raw.select("ingestion_date")
+        .distinct()
+        .withColumn("_rank", F.row_number().over(Window.orderBy("ingestion_date")))
+        .withColumn("_top", F.count(F.lit(1)).over(Window.partitionBy()))
+    )
+    last = raw.groupBy("id").agg(F.max("ingestion_date").alias("last_load_date"))
+    ranked = last.join(F.broadcast(calendar), last["last_load_date"] == calendar["ingestion_date"])
+    missed = (F.col("_top") - F.col("_rank")).cast("long")
+    return ranked.where(missed >= min_missed_dates).select("id", "last_load_date", missed.alias("missed_load_dates"))
