@@ -184,19 +184,30 @@ DISTINCT_ID_SCHEMA = StructType(
 )
 
 
-def stream_location_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_location_counts(spark: SparkSession, tables_dir: str, late_threshold: str | None = None) -> DataFrame:
     """Running rows and distinct ids per UTC load day and standardised country.
 
     Rows are running totals; distinct ids come from a second query that
     appends each (day, country, id) the first time it is seen, so no key
-    holds a set of ids in memory.
+    holds a set of ids in memory. By default the seen triples stay in state
+    and the counts are exact; with ``late_threshold`` a watermark on the load
+    instant lets old triples leave the state, and an id seen again for a day
+    after that is counted twice.
     """
     out, checkpoint = _paths(spark, "stream_location_counts")
-    source = table_stream(spark, tables_dir, presets.LANDING, RAW_SCHEMA).select(
-        utc_date("ingestion_timestamp").alias("day"), standardise("country").alias("country"), "id"
+    stream = table_stream(spark, tables_dir, presets.LANDING, RAW_SCHEMA)
+    source = stream.select(
+        utc_date("ingestion_timestamp").alias("day"), standardise("country").alias("country"), "id", "ingestion_timestamp"
     )
-    totals = running_totals(source, ["day", "country"], {"rows": F.lit(1)})
-    firsts = source.where(F.col("id").isNotNull()).dropDuplicates(["day", "country", "id"])
+    totals = running_totals(source.drop("ingestion_timestamp"), ["day", "country"], {"rows": F.lit(1)})
+    with_ids = source.where(F.col("id").isNotNull())
+    if late_threshold:
+        firsts = with_ids.withWatermark("ingestion_timestamp", late_threshold).dropDuplicatesWithinWatermark(
+            ["day", "country", "id"]
+        )
+    else:
+        firsts = with_ids.dropDuplicates(["day", "country", "id"])
+    firsts = firsts.select("day", "country", "id")
     q1 = land_stream(totals, f"{out}/rows", f"{checkpoint}/rows")
     q2 = land_stream(firsts, f"{out}/ids", f"{checkpoint}/ids")
     _run(q1)
@@ -236,19 +247,20 @@ def stream_quality_metrics(spark: SparkSession, tables_dir: str, cols=QUALITY_CO
     return latest.withColumn("pct_null", F.col("null_count") / F.col("rows") * 100)
 
 
-def stream_dedup_records(spark: SparkSession, tables_dir: str, late_threshold: str = "7 days") -> DataFrame:
+def stream_dedup_records(spark: SparkSession, tables_dir: str, late_threshold: str | None = None) -> DataFrame:
     """Drop repeats of the same id within the same load while records stream in.
 
-    The watermark on the load instant lets state for a load be dropped once
-    no row of it can still arrive (``late_threshold`` after the newest load
-    seen). Rows with a NULL id are dropped.
+    By default every (id, load) pair stays in the checkpointed state, so the
+    result is exact however the stream is split or restarted. With
+    ``late_threshold`` (e.g. ``"7 days"``) a watermark on the load instant lets
+    state for a load be dropped once it is that far behind the newest load
+    seen; rows arriving later than that are then discarded. Rows with a NULL
+    id are dropped.
     """
     out, checkpoint = _paths(spark, "stream_dedup_records")
-    source = table_stream(spark, tables_dir, presets.LANDING, RAW_SCHEMA)
-    deduped = (
-        source.where(F.col("id").isNotNull())
-        .withWatermark("ingestion_timestamp", late_threshold)
-        .dropDuplicates(["id", "ingestion_timestamp"])
-    )
+    source = table_stream(spark, tables_dir, presets.LANDING, RAW_SCHEMA).where(F.col("id").isNotNull())
+    if late_threshold:
+        source = source.withWatermark("ingestion_timestamp", late_threshold)
+    deduped = source.dropDuplicates(["id", "ingestion_timestamp"])
     _run(land_stream(deduped, out, checkpoint))
     return read_sink(spark, out, RAW_SCHEMA)

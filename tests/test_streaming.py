@@ -62,3 +62,11 @@ def test_running_totals_across_batches_equal_batch_counts(spark, tmp_path):
     assert got == want
     versions = spark.read.parquet(out).agg(F.max("version")).first()[0]
     assert versions > 1
+
+
+def test_bounded_state_option_matches_when_nothing_is_late(spark):
+    tables = data_dir("odd")
+    exact = sorted(map(tuple, jobs.stream_location_counts(spark, tables).collect()), key=str)
+    bounded = sorted(map(tuple, jobs.stream_location_counts(spark, tables, late_threshold="400 days").collect()), key=str)
+    assert exact == bounded
+    assert jobs.stream_dedup_records(spark, tables, late_threshold="400 days").count() == jobs.stream_dedup_records(spark, tables).count()
