@@ -138,3 +138,18 @@ def test_quality_report_edge_cases(spark, sf001):
         assert (row.invalid_count, row.total_count, row.pct_invalid) == (0, 0, 0.0)
     none = quality.report(empty)
     assert none.count() == 0 and none.columns == ["metric", "column_or_keys", "invalid_count", "total_count", "pct_invalid"]
+
+
+def test_keep_history_replaces_only_batch_dates(spark, raw, tmp_path):
+    lk = layers.Layers.under(str(tmp_path))
+    older = raw.where(F.col("ingestion_date") == F.lit(dt.date(2024, 1, 14)))
+    newer = raw.where(F.col("ingestion_date") == F.lit(RUN_DATE))
+    layers.run_pipeline(spark, older, lk, dt.date(2024, 1, 14), keep_history=True)
+    counts = layers.run_pipeline(spark, newer, lk, RUN_DATE, keep_history=True)
+    stored = read_layer(spark, lk.bronze)
+    assert stored.count() == raw.count()
+    assert counts["fresh"] == 10 and counts["clean"] == 6
+    # rerunning the older date later replaces only that date and cleans only it
+    again = layers.run_pipeline(spark, older, lk, dt.date(2024, 1, 14), keep_history=True)
+    assert read_layer(spark, lk.bronze).count() == raw.count()
+    assert again["fresh"] == 1 and again["clean"] == 1
