@@ -101,15 +101,15 @@ def walked_elements(annotated: DataFrame, walked: DataFrame, cap: Column | None
 
 
 def page_walk(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(annotated, walked)`` for a table of captured responses.
+    """``(usable, walked)`` for a table of captured responses.
 
-    Page metadata and records both come from the decoded bodies, so the
-    decoded table is checkpointed to the shared checkpoint folder once: each
-    body is parsed by Python a single time and later stages start from
-    stored data rather than from the UDF's lineage.
+    ``usable`` holds the decoded usable attempts (raw bodies dropped). Page
+    metadata and records both come from it, so it is checkpointed to the
+    shared checkpoint folder once: each body is parsed by Python a single
+    time and later stages start from stored data, not from the UDF's lineage.
     """
-    annotated = annotate(responses).checkpoint()
-    return annotated, walk(chosen_attempts(annotated))
+    usable = annotate(responses).where("usable").drop("body").checkpoint()
+    return usable, walk(chosen_attempts(usable))
 
 
 def raw_records(responses: DataFrame, runs: DataFrame, default_cap: int = DEFAULT_MAX_RECORDS) -> DataFrame:
