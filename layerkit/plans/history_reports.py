@@ -92,3 +92,26 @@ def stale_listings(spark: SparkSession, tables_dir: str, min_missed_dates: int =
     ranked = last.join(F.broadcast(calendar), last["last_load_date"] == calendar["ingestion_date"])
     missed = (F.col("_top") - F.col("_rank")).cast("long")
     return ranked.where(missed >= min_missed_dates).select("id", "last_load_date", missed.alias("missed_load_dates"))
+
+
+def new_breweries_rolling_7d(spark: SparkSession, tables_dir: str, days: int = 7) -> DataFrame:
+    """Per load date, distinct ids first seen within the trailing ``days``
+    calendar days ending on that date (ids non-NULL and not empty).
+
+    Each id contributes one first-seen date; the rolling sum is a range
+    window over the calendar of load dates, one row per date.
+    """
+    raw = presets.landing(spark, tables_dir)
+    firsts = (
+        raw.where(F.col("id") != "")
+        .groupBy("id")
+        .agg(F.min("ingestion_date").alias("ingestion_date"))
+        .groupBy("ingestion_date")
+        .agg(F.count(F.lit(1)).alias("_new"))
+    )
+    calendar = raw.select("ingestion_date").distinct()
+    daily = calendar.join(firsts, "ingestion_date", "left").withColumn("_day", F.unix_date("ingestion_date"))
+    trailing = Window.orderBy("_day").rangeBetween(-(days - 1), 0)
+    return daily.select(
+        "ingestion_date", F.coalesce(F.sum("_new").over(trailing), F.lit(0)).cast("long").alias("new_ids_7d")
+    )
