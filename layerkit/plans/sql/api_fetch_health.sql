@@ -4,7 +4,7 @@ SELECT f.run_id,
   count(a.response_id) FILTER (WHERE a.status_code IS NULL) AS timeouts,
   coalesce(any_value(u.usable_pages), 0) AS usable_pages,
   coalesce(any_value(u.empty_pages), 0) AS empty_pages,
-  avg(epoch_us(a.received_at) - epoch_us(a.requested_at)) / 1000.0 AS mean_latency_ms
+  avg((epoch_us(a.received_at) - epoch_us(a.requested_at)) / 1000.0) AS mean_latency_ms
 FROM fetch_runs f
 LEFT JOIN api_responses a USING (run_id)
 LEFT JOIN (
