@@ -16,6 +16,7 @@ from layerkit.functions.columns import timestamp_lit, utc_date
 from layerkit.operators import paging
 from layerkit.plans import presets
 from layerkit.schemas import SOURCE_FIELDS
+from layerkit.sources.tables import workspace
 
 # The load instant the ingest-stamp query applies when the caller gives none.
 PRESET_RUN_TS = _dt.datetime(2025, 12, 15, 23, 30, tzinfo=_dt.timezone.utc)
@@ -106,9 +107,9 @@ def unknown_json_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def malformed_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
+def quarantined_bodies(responses: DataFrame) -> DataFrame:
     """Status-200 responses whose body is not a JSON array, with the reason."""
-    annotated = paging.annotate(presets.responses(spark, tables_dir))
+    annotated = paging.annotate(responses)
     return annotated.where((F.col("status_code") == 200) & ~F.col("usable")).select(
         "response_id",
         "run_id",
@@ -118,6 +119,17 @@ def malformed_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def malformed_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantine status-200 responses whose body is not a JSON array.
+
+    They are written to a quarantine table of their own, apart from landed
+    records, and read back.
+    """
+    path = f"{workspace(spark, 'malformed_bodies')}/quarantine"
+    quarantined_bodies(presets.responses(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def failed_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pages with attempts but no usable answer: attempts, last status, truncation."""
     annotated = paging.annotate(presets.responses(spark, tables_dir))

@@ -9,6 +9,7 @@ as the stored layer returns them, so they need no write.
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,6 +31,8 @@ from layerkit.plans import presets
 from layerkit.schemas import GROUP_KEYS, RAW_COLUMNS, SOURCE_FIELDS
 from layerkit.sources.tables import workspace
 
+log = logging.getLogger(__name__)
+
 
 def clean_rows(spark: SparkSession, tables_dir: str, run_date=presets.PRESET_RUN_DATE, end_date=None) -> DataFrame:
     """Rows of the clean layer for ``run_date``, as a reader of the layer sees them."""
@@ -519,6 +522,13 @@ def infer_missing_type(spark, tables_dir, run_date=presets.PRESET_RUN_DATE) -> D
     root = workspace(spark, "infer_missing_type")
     preds.write.mode("overwrite").parquet(f"{root}/predictions")
     evaluation.write.mode("overwrite").parquet(f"{root}/evaluation")
+    ev = spark.read.parquet(f"{root}/evaluation").first()
+    log.info(
+        "type inference: held-out accuracy %.3f over %d rows (majority share %.3f)",
+        ev["accuracy"] or 0.0,
+        ev["held_out_rows"],
+        ev["majority_share"] or 0.0,
+    )
     return spark.read.parquet(f"{root}/predictions")
 
 
