@@ -20,7 +20,7 @@ def clean_sql():
     return oracle.sql_for("clean_layer")
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd", "sf0.1"])
 def test_distinct_ids_within_error(spark, scale):
     tables = data_dir(scale)
     truth = {
@@ -39,7 +39,7 @@ def test_distinct_ids_within_error(spark, scale):
         assert abs(r.estimated_ids - ids) <= allowed
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd", "sf0.1"])
 def test_coordinate_bounds_rank_error(spark, scale):
     tables = data_dir(scale)
     base = f"SELECT * FROM ({clean_sql()}) c WHERE valid_longitude BETWEEN -180 AND 180 AND valid_latitude BETWEEN -90 AND 90"
