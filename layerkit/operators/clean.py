@@ -130,32 +130,34 @@ def blank_to_null(df: DataFrame, cols: Iterable[str] = ("country", "state")) ->
     return df.withColumns({c: F.nullif(F.col(c), F.lit("")) for c in cols})
 
 
+def standardise_records(df: DataFrame) -> DataFrame:
+    """The clean-layer rules after the required-field filter, in their order:
+    ten fields trimmed, postal flag, coordinates parsed from untrimmed text,
+    type, country and state upper-cased, first address line, missing
+    country and state set to ``UNKNOWN``."""
+    for step in (trim, flag_pattern, parse_decimal, upper, first_present, default_nulls):
+        df = step(df)
+    return df
+
+
 def clean_records(
     raw: DataFrame,
-    run_date: str | _dt.date,
+    run_date: str | _dt.date | None = None,
     end_date: str | _dt.date | None = None,
     *,
     as_stored: bool = True,
 ) -> DataFrame:
-    """The clean-layer rules applied to raw records, in their fixed order.
+    """The clean-layer rules applied to raw records.
 
     Fresh rows only (load date on or after ``run_date``, and on or before
-    ``end_date`` when given); required id and name tested before trimming;
-    ten fields trimmed; postal flag; coordinates parsed from untrimmed text;
-    type, country and state upper-cased; first address line; missing country
-    and state set to ``UNKNOWN``. With ``as_stored`` a blank country or state
-    becomes NULL, as a write partitioned by them would store it, so callers
-    that skip the write see the same rows as readers of the layer.
-    Duplicates are kept.
+    ``end_date`` when given; every row when ``run_date`` is None), required id
+    and name tested before trimming, then :func:`standardise_records`. With
+    ``as_stored`` a blank country or state becomes NULL, as a write
+    partitioned by them would store it, so callers that skip the write see the
+    same rows as readers of the layer. Duplicates are kept.
     """
-    df = since(raw, "ingestion_date", run_date, end_date)
-    df = require(df)
-    df = trim(df)
-    df = flag_pattern(df)
-    df = parse_decimal(df)
-    df = upper(df)
-    df = first_present(df)
-    df = default_nulls(df)
+    df = raw if run_date is None else since(raw, "ingestion_date", run_date, end_date)
+    df = standardise_records(require(df))
     if as_stored:
         df = blank_to_null(df)
     return df

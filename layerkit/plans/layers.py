@@ -125,13 +125,7 @@ def clean_job(
     fresh = clean.since(read_layer(spark, raw), "ingestion_date", run_date, end_date)
     obs_fresh, obs_clean = Observation("fresh"), Observation("clean")
     fresh = fresh.observe(obs_fresh, F.count(F.lit(1)).alias("rows"))
-    df = clean.require(fresh)
-    df = clean.trim(df)
-    df = clean.flag_pattern(df)
-    df = clean.parse_decimal(df)
-    df = clean.upper(df)
-    df = clean.first_present(df)
-    df = clean.default_nulls(df)
+    df = clean.standardise_records(clean.require(fresh))
     df = df.observe(obs_clean, F.count(F.lit(1)).alias("rows"))
     write_layer(clean.rebalance(df), out, WHOLE_TABLE)
     return {
@@ -364,10 +358,7 @@ def aggregate_history_by_date(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def _clean_all_dates(raw: DataFrame) -> DataFrame:
     """Clean-layer rules for every load date at once (each row against its own date)."""
-    df = clean.require(raw)
-    for step in (clean.trim, clean.flag_pattern, clean.parse_decimal, clean.upper, clean.first_present, clean.default_nulls, clean.blank_to_null):
-        df = step(df)
-    return df
+    return clean.clean_records(raw)
 
 
 def quality_history_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
