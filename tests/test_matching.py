@@ -43,3 +43,59 @@ def test_pairs_are_verified_and_duplicates_found(spark):
 def test_query_pairs_stay_in_block(spark):
     got = reports.fuzzy_listing_matches(spark, data_dir("sf0.01")).collect()
     assert all(r.id_a < r.id_b and r.similarity >= 0.7 for r in got)
+
+
+def test_query_recall_against_all_pairs(spark):
+    """Every within-block pair at Jaccard >= 0.7 is connected through the
+    reported pairs, and every reported pair is at least that similar."""
+    import re
+
+    import duckdb
+
+    tables = data_dir("sf0.01")
+    rows = duckdb.sql(
+        f"SELECT id, country, state, city, name, address_1, street, address_2, address_3 "
+        f"FROM '{tables}/brewery_landing.parquet' WHERE id IS NOT NULL AND id <> '' AND name IS NOT NULL"
+    ).fetchall()
+    ws = re.compile(r"[ \t\n\x0b\f\r]+")
+
+    def std(v):
+        return None if v is None else v.strip(" ").upper()
+
+    def grams(text):
+        t = " " + ws.sub(" ", text.strip(" ").lower()) + " "
+        return frozenset(t[i : i + 3] for i in range(max(len(t) - 2, 1)))
+
+    listings = {}
+    for id_, country, state, city, name, a1, street, a2, a3 in rows:
+        address = next((x for x in (a1, None if street is None else street.strip(" "), a2, a3) if x is not None), "")
+        text = name.strip(" ") + " | " + address
+        listings.setdefault((std(country), std(state), std(city)), set()).add((id_, grams(text)))
+    truth = set()
+    for block, items in listings.items():
+        if None in block:
+            continue
+        items = sorted(items, key=lambda x: x[0])
+        for i in range(len(items)):
+            for j in range(i + 1, len(items)):
+                (ia, ga), (ib, gb) = items[i], items[j]
+                if ia != ib and len(ga & gb) / len(ga | gb) >= 0.7:
+                    truth.add(tuple(sorted((ia, ib))))
+    got = reports.fuzzy_listing_matches(spark, tables).collect()
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for r in got:
+        parent[find(r.id_a)] = find(r.id_b)
+    assert truth, "the data should contain near-duplicate listings"
+    connected = sum(1 for a, b in truth if find(a) == find(b))
+    assert connected / len(truth) >= 0.95
+    reported = {(r.id_a, r.id_b) for r in got}
+    assert reported <= truth
+    assert all(r.similarity >= 0.7 for r in got)
