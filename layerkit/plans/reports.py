@@ -490,12 +490,14 @@ def type_model(spark, tables_dir, run_date=presets.PRESET_RUN_DATE):
     test_rows = labelled.where(held)
     preds = classify.predict(test_rows.select("name").distinct(), "name", "name", model, labels)
     scored = test_rows.join(preds, "name")
-    per_label = test_rows.groupBy("brewery_type").agg(F.count(F.lit(1)).alias("c"))
-    evaluation = scored.agg(
-        F.count(F.lit(1)).alias("held_out_rows"),
-        F.avg((F.col("predicted") == F.col("brewery_type")).cast("double")).alias("accuracy"),
-    ).join(
-        per_label.agg((F.max("c") / F.sum("c")).alias("majority_share")), how="left", on=F.lit(True)
+    per_label = scored.groupBy("brewery_type").agg(
+        F.count(F.lit(1)).alias("c"),
+        F.count_if(F.col("predicted") == F.col("brewery_type")).alias("ok"),
+    )
+    evaluation = per_label.agg(
+        F.sum("c").alias("held_out_rows"),
+        (F.sum("ok") / F.sum("c")).alias("accuracy"),
+        (F.max("c") / F.sum("c")).alias("majority_share"),
     )
     targets = df.where(~present("brewery_type"))
     return model, labels, targets, evaluation
