@@ -116,14 +116,16 @@ def changes(raw: DataFrame, fields: Sequence[str] = SOURCE_FIELDS) -> DataFrame:
 def current_rows(raw: DataFrame, columns: Sequence[str] = RAW_COLUMNS) -> DataFrame:
     """One row per non-NULL id from its latest load, with the number of loads.
 
-    All columns come from one row of the latest load; ``max_by`` is
+    All columns come from one row of the latest load. Both aggregates are
     partially aggregated, so a hot id never gathers in one task.
     """
     row = F.struct(*[F.col(c) for c in columns])
+    # Two plain aggregates instead of a distinct count: one row per (id, load),
+    # the greatest row of the load when it holds several, then per id.
+    per_load = raw.where(F.col(KEY).isNotNull()).groupBy(KEY, TS).agg(F.max(row).alias("_row"))
     return (
-        raw.where(F.col(KEY).isNotNull())
-        .groupBy(KEY)
-        .agg(F.max_by(row, F.col(TS)).alias("_row"), F.count_distinct(TS).alias("loads"))
+        per_load.groupBy(KEY)
+        .agg(F.max_by("_row", F.col(TS)).alias("_row"), F.count(F.lit(1)).alias("loads"))
         .select(*[F.col(f"_row.{c}").alias(c) for c in columns], "loads")
     )
 
