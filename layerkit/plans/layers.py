@@ -127,7 +127,7 @@ def clean_job(
     fresh = fresh.observe(obs_fresh, F.count(F.lit(1)).alias("rows"))
     df = clean.standardise_records(clean.require(fresh))
     df = df.observe(obs_clean, F.count(F.lit(1)).alias("rows"))
-    write_layer(clean.rebalance(df), out, WHOLE_TABLE)
+    write_layer(df, out, WHOLE_TABLE)
     return {
         "fresh": _count(obs_fresh, lambda: fresh),
         "clean": _count(obs_clean, lambda: read_layer(spark, out)),

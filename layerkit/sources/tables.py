@@ -59,18 +59,25 @@ def read_layer(spark: SparkSession, layer: Layer) -> DataFrame:
     return df.select(*[f.name for f in layer.schema.fields])
 
 
-def write_layer(df: DataFrame, layer: Layer, scope: str = WHOLE_TABLE) -> None:
+def write_layer(df: DataFrame, layer: Layer, scope: str = WHOLE_TABLE, rebalance: bool = True) -> None:
     """Write ``df`` to the layer, partitioned by its partition columns.
 
     ``scope`` is ``"static"`` to replace the whole table, or ``"dynamic"`` to
     replace only the partitions that ``df`` holds and keep all others.
     An empty batch writes no rows and raises no error.
+
+    With ``rebalance`` rows of a partitioned layer are first rebalanced on
+    the partition columns: each directory is written by few tasks (few
+    files), and adaptive execution splits the partitions of hot values and
+    merges small ones.
     """
     if scope not in (WHOLE_TABLE, PARTITIONS_IN_BATCH):
         raise ValueError(f"unknown overwrite scope {scope!r}")
     if scope == PARTITIONS_IN_BATCH and not layer.partition_by:
         raise ValueError("partition overwrite needs a partitioned layer")
     names = [f.name for f in layer.schema.fields]
+    if rebalance and layer.partition_by:
+        df = df.hint("rebalance", *layer.partition_by)
     writer = (
         df.select(*names)
         .write.mode("overwrite")
