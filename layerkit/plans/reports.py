@@ -195,16 +195,26 @@ def city_centroids(spark, tables_dir, run_date=presets.PRESET_RUN_DATE) -> DataF
 
 
 def duplicate_ids(spark, tables_dir, run_date=presets.PRESET_RUN_DATE) -> DataFrame:
-    """Ids found in two or more clean rows, with how often and how differently."""
+    """Ids found in two or more clean rows, with how often and how differently.
+
+    Rows are first reduced to one per (id, value tuple), pre-aggregated before
+    the shuffle; the per-id aggregate then counts tuples directly and needs a
+    single distinct count (names) over those few rows.
+    """
     df = clean_rows(spark, tables_dir, run_date)
+    per_tuple = df.groupBy("id", row_fingerprint(SOURCE_FIELDS).alias("_v")).agg(
+        F.count(F.lit(1)).alias("_c"),
+        F.min("ingestion_timestamp").alias("_first"),
+        F.max("ingestion_timestamp").alias("_last"),
+    )
     return (
-        df.groupBy("id")
+        per_tuple.groupBy("id")
         .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_distinct(row_fingerprint(SOURCE_FIELDS)).alias("distinct_rows"),
-            F.count_distinct("name").alias("distinct_names"),
-            F.min("ingestion_timestamp").alias("first_load"),
-            F.max("ingestion_timestamp").alias("last_load"),
+            F.sum("_c").alias("rows"),
+            F.count(F.lit(1)).alias("distinct_rows"),
+            F.count_distinct("_v.name").alias("distinct_names"),
+            F.min("_first").alias("first_load"),
+            F.max("_last").alias("last_load"),
         )
         .where(F.col("rows") >= 2)
     )
