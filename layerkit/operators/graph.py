@@ -1,15 +1,15 @@
-"""Connected components of ids linked through shared keys.
-
-Ids and keys form a bipartite graph: an id links to every key one of its
-rows carries. Each round, every key takes the least label among its ids and
-every id the least label among its keys; a pointer-jumping step then lets an
-id adopt its label's own label, so long chains converge in a few rounds.
-Labels end as the least id of each component.
-
-A key shared by a third of all ids is only ever aggregated (partial
-aggregation) or joined with one row per key, so no task receives a hot key's
-pairs. Each round's labels are checkpointed to the shared checkpoint folder,
-which cuts lineage and survives lost executors.
+"""Connected components of ids linked in pairs or through shared keys.
+
+Links are turned into stars around each component's least id by two
+alternating steps (Kiveris et al., "Connected Components in MapReduce and
+Beyond"): every vertex points its larger neighbours at its least one, then its
+smaller neighbours and itself. Chains halve in length each round. A vertex
+with many links costs one aggregated row per task and a join with one row per
+vertex, so no task gathers its neighbours.
+
+Each round is written to the shared scratch folder and read back: that cuts
+the lineage, survives lost executors, and keeps size estimates from
+multiplying from round to round.
 """
 
 from __future__ import annotations
@@ -17,34 +17,63 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from layerkit.sources.tables import workspace
+
+
+def _mark(links: DataFrame) -> tuple:
+    total = F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))
+    return tuple(links.agg(F.count(F.lit(1)), total).first())
+
+
+def link_components(links: DataFrame, max_rounds: int = 100) -> DataFrame:
+    """``id`` and ``label`` (least id of its component) for every linked id.
+
+    ``links`` has two columns of one orderable type; order within a pair,
+    repeated pairs and pairs of an id with itself don't matter. Pairs with a
+    NULL are ignored, and ids with no link to another id are left out.
+    """
+    spark = links.sparkSession
+    folder = workspace(spark, "components")
+    first, second = (F.col(c) for c in links.columns)
+    links = links.where(first.isNotNull() & second.isNotNull())
+    links = links.select(F.greatest(first, second).alias("a"), F.least(first, second).alias("b"))
+    links = links.where(F.col("a") != F.col("b")).distinct()
+    before = None
+    for i in range(max_rounds):
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.min("b").alias("m"))
+        large = (
+            both.join(least, "a")
+            .where(F.col("b") > F.col("a"))
+            .select(F.col("b").alias("a"), F.least("m", "a").alias("b"))
+            .distinct()
+        )
+        least = large.groupBy("a").agg(F.min("b").alias("m"))
+        small = large.join(least, "a").where(F.col("b") != F.col("m")).select(F.col("b").alias("a"), F.col("m").alias("b"))
+        links = small.unionByName(least.withColumnRenamed("m", "b")).distinct()
+        links.write.parquet(f"{folder}/round-{i}")
+        links = spark.read.parquet(f"{folder}/round-{i}")
+        mark = _mark(links)
+        if mark == before or not mark[0]:
+            return links.select(F.col("a").alias("id"), F.col("b").alias("label")).unionByName(
+                links.select(F.col("b").alias("id"), F.col("b").alias("label")).distinct()
+            )
+        before = mark
+    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+
 
 def components(nodes: DataFrame, memberships: DataFrame, max_rounds: int = 100) -> DataFrame:
     """``id`` and ``label`` (least id of its component) for every node.
 
     ``nodes`` has one column ``id``; ``memberships`` has ``id`` and ``key``.
-    Ids without keys are their own component.
+    Ids that share a key are linked through the key's least id. Ids without
+    keys are their own component.
     """
-    memb = memberships.select("id", "key").distinct().checkpoint()
-    labels = nodes.select("id").distinct().withColumn("label", F.col("id"))
-    labels = labels.checkpoint()
-    for _ in range(max_rounds):
-        key_label = memb.join(labels, "id").groupBy("key").agg(F.min("label").alias("key_label"))
-        via_keys = memb.join(key_label, "key").groupBy("id").agg(F.min("key_label").alias("via"))
-        stepped = labels.join(via_keys, "id", "left").select(
-            "id", F.least("label", F.coalesce("via", "label")).alias("label")
-        )
-        parent = stepped.select(F.col("id").alias("label"), F.col("label").alias("grand"))
-        jumped = stepped.join(parent, "label", "left").select(
-            "id", F.least("label", F.coalesce("grand", "label")).alias("label")
-        )
-        jumped = jumped.checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "id").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    members = memberships.where(F.col("key").isNotNull()).select("id", "key").distinct()
+    least = members.groupBy("key").agg(F.min("id").alias("least"))
+    links = members.join(least, "key").select("id", "least")
+    labels = link_components(links, max_rounds)
+    return nodes.distinct().join(labels, "id", "left").select("id", F.coalesce("label", "id").alias("label"))
 
 
 def with_sizes(labels: DataFrame) -> DataFrame:
