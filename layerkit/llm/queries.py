@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layerkit.llm import decontaminate, language, lines, packing, sharding, simhash, tokens
+from layerkit.llm import decontaminate, language, lines, packing, sharding, simhash, substrings, tokens
 from layerkit.llm.store import documents
 from layerkit.sources.tables import read_table
 
@@ -45,3 +45,8 @@ def byte_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def boilerplate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's text without lines that spread over many sources."""
     return lines.remove_boilerplate(documents(spark, tables_dir)).select("doc_id", "n_lines", "n_removed", "text")
+
+
+def repeated_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document repeats twenty words that occur earlier, and a digest of the rest."""
+    return substrings.remove_repeats(documents(spark, tables_dir), with_text=False).drop("text")
