@@ -1,141 +1,42 @@
 """Repeated word windows, found through difference-cover anchors.
 
 Of every ``PERIOD`` word positions only those of a difference cover start an
-anchor, a short run of words that is hashed. For any two positions some offset below the
-period leads both onto the cover, so two equal windows always hold an equal
-anchor at the same place. Anchors that occur once are thus ruled out with less
+anchor, a short run of words that is hashed. For any two positions some offset
+below the period leads both onto the cover, so two equal windows always hold an
+equal anchor at the same place. Anchors that occur once are thus ruled out with less
 than a third of all positions hashed. Around the others the whole windows
 are compared, and all but the first of equal ones go.
-
-Hashes travel in packed arrays, one for each block of texts and bucket. A hash
-that repeats inside a block is sent on once, so a passage in a third of all
-texts doesn't pile up in one task.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from layerkit.llm.store import stored
-from layerkit.llm.text import Texts, blocks, find_words, span_hashes
+from layerkit.llm.repeats import (
+    BLOCK,
+    Found,
+    bucket_count,
+    by_document,
+    compressed,
+    covered,
+    later,
+    numbers,
+    repeats,
+    shared,
+    unpacked,
+)
+from layerkit.llm.text import blocks, find_words, span_hashes
 
 WINDOW = 20
 PERIOD = 13
 COVER = (0, 1, 3, 9)
 ANCHOR = WINDOW - PERIOD + 1
-BUCKET_BYTES = 8_000_000
-BLOCK = 8_000_000
-
-PACKED = "bucket int, hashes binary, docs binary, places binary"
-Found = tuple[np.ndarray, np.ndarray, np.ndarray]
-
-
-def _array(values: np.ndarray, kind: str) -> bytes:
-    return values.astype(kind).tobytes()
-
-
-def _pack(hashes: np.ndarray, docs: np.ndarray, places: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """One row per bucket; occurrences that are decided already have bucket -1."""
-    bucket = ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
-    order = np.argsort(bucket, kind="stable")
-    cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-    rows = [(k, order[a:b]) for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
-    return _rows([(k, hashes[i], docs[i], places[i]) for k, i in rows])
-
-
-def _rows(rows: list[tuple[int, np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-    return pa.record_batch(
-        [
-            pa.array([r[0] for r in rows], pa.int32()),
-            pa.array([_array(r[1], "<u8") for r in rows], pa.binary()),
-            pa.array([_array(r[2], "<i8") for r in rows], pa.binary()),
-            pa.array([_array(r[3], "<i4") for r in rows], pa.binary()),
-        ],
-        names=["bucket", "hashes", "docs", "places"],
-    )
-
-
-def _unpack(table: pa.Table) -> Found:
-    return tuple(
-        np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
-        for name, kind in (("hashes", "<u8"), ("docs", "<i8"), ("places", "<i4"))
-    )
-
-
-def _order(found: Found) -> tuple[np.ndarray, np.ndarray]:
-    """Occurrences sorted by hash, document and place, and which of them start a new hash."""
-    order = np.lexsort((found[2], found[1], found[0]))
-    hashes = found[0][order]
-    return order, np.r_[True, hashes[1:] != hashes[:-1]][: len(order)]
-
-
-def shared_anchors(found: Found) -> tuple[np.ndarray, np.ndarray]:
-    """Occurrences to send on, and those that are known to repeat."""
-    order, new = _order(found)
-    again = ~new | np.r_[~new[1:], False][: len(new)]
-    return order[new], order[again]
-
-
-def later_windows(found: Found) -> tuple[np.ndarray, np.ndarray]:
-    """The first occurrence of each hash, and the later ones."""
-    order, new = _order(found)
-    return order[new], order[~new]
-
-
-def repeats(rows: DataFrame, find: Callable[[pa.RecordBatch], Iterator[Found]], decide: Callable[[Found], tuple[np.ndarray, np.ndarray]], buckets: int) -> DataFrame:
-    """``doc_id`` and ``places`` (32-bit integers) of all occurrences that ``decide`` picks."""
-
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for found in find(batch):
-                if len(found[0]):
-                    on, picked = decide(found)
-                    yield _pack(*(x[on] for x in found), buckets)
-                    if len(picked):
-                        yield _rows([(-1, found[0][:0], found[1][picked], found[2][picked])])
-
-    def gather(table: pa.Table) -> pa.Table:
-        found = _unpack(table)
-        return places(found[1], found[2], decide(found)[1])
-
-    def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for docs, at in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-                docs, at = np.frombuffer(docs, "<i8"), np.frombuffer(at, "<i4")
-                yield from places(docs, at, np.arange(len(docs))).to_batches()
-
-    def places(docs: np.ndarray, at: np.ndarray, picked: np.ndarray) -> pa.Table:
-        picked = picked[np.lexsort((at[picked], docs[picked]))]
-        docs, at = docs[picked], at[picked].astype("<i4")
-        cuts = np.flatnonzero(np.r_[True, docs[1:] != docs[:-1], True]) if len(docs) else np.zeros(1, np.int64)
-        held = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer((4 * cuts).astype(np.int32)), pa.py_buffer(at)])
-        return pa.table({"doc_id": pa.array(docs[cuts[:-1]] if len(docs) else docs, pa.int64()), "places": held})
-
-    packed = stored(rows.mapInArrow(spread, PACKED), "windows")
-    kind = "doc_id bigint, places binary"
-    there = packed.where("bucket >= 0").groupBy("bucket").applyInArrow(gather, kind)
-    return there.unionByName(packed.where("bucket < 0").mapInArrow(known, kind))
-
-
-def by_document(found: DataFrame) -> DataFrame:
-    return found.groupBy("doc_id").agg(F.collect_list("places").alias("places"))
-
-
-def _numbers(places: list[bytes] | None) -> np.ndarray:
-    return np.frombuffer(b"".join(places or []), "<i4").astype(np.int64)
-
-
-def covered(starts: np.ndarray, length: int, n: int) -> np.ndarray:
-    """Which of ``n`` positions lie in a run of ``length`` from one of ``starts``."""
-    change = np.bincount(starts, minlength=n + 1)[: n + 1] - np.bincount(np.minimum(starts + length, n), minlength=n + 1)[: n + 1]
-    return np.cumsum(change)[:n] > 0
 
 
 def _anchors(batch: pa.RecordBatch) -> Iterator[Found]:
@@ -151,46 +52,17 @@ def _anchors(batch: pa.RecordBatch) -> Iterator[Found]:
         yield hashes, ids[texts.rows][text[start]], at[start]
 
 
-def _unpacked(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, Texts, list]]:
-    """Ids, texts and places of a batch of compressed documents, some megabytes at a time."""
-    small = zstandard.ZstdDecompressor()
-    ids, bodies, places = (batch.column(k).to_pylist() for k in range(3))
-    a = size = 0
-    held: list[bytes] = []
-    for i, body in enumerate(bodies):
-        held.append(small.decompress(body))
-        size += len(held[-1])
-        if size >= BLOCK or i == len(bodies) - 1:
-            bounds = np.cumsum([0, *map(len, held)])
-            yield np.array(ids[a : i + 1], np.int64), Texts(slice(a, i + 1), np.frombuffer(b"".join(held), np.uint8), bounds), places[a : i + 1]
-            a, size, held = i + 1, 0, []
-
-
 def _windows(batch: pa.RecordBatch) -> Iterator[Found]:
-    for ids, texts, places in _unpacked(batch):
+    for ids, texts, (places,) in unpacked(batch):
         words = find_words(texts)
         n = np.diff(words.first)
-        own = [np.flatnonzero(covered(np.maximum(_numbers(p) - (PERIOD - 1), 0), PERIOD, k)[: k - WINDOW + 1]) for p, k in zip(places, n)]
+        own = [np.flatnonzero(covered(np.maximum(numbers(p) - (PERIOD - 1), 0), PERIOD, k)[: k - WINDOW + 1]) for p, k in zip(places, n)]
         text = np.repeat(np.arange(len(own)), [len(x) for x in own])
         at = np.concatenate(own) if own else np.zeros(0, np.int64)
         start = words.first[text] + at
         yield span_hashes(words.hashes(texts.data), start, start + WINDOW), ids[text], at
 
 
-def _shrunk(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the compressed text, for joins that move all texts."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        small = zstandard.ZstdCompressor(level=1)
-        for batch in batches:
-            for texts in blocks(batch.column(1)):
-                data = texts.data.tobytes()
-                body = [small.compress(data[a:b]) for a, b in zip(texts.bounds[:-1], texts.bounds[1:])]
-                yield pa.record_batch([batch.column(0)[texts.rows], pa.array(body, pa.binary())], names=["doc_id", "body"])
-
-    return docs.mapInArrow(run, "doc_id bigint, body binary")
-
-
 KEPT = "doc_id bigint, n_words bigint, n_removed bigint, kept_sha256 string, text string"
 
 
@@ -204,26 +76,25 @@ def remove_repeats(docs: DataFrame, with_text: bool = True) -> DataFrame:
     must not repeat or be null; an empty table gives no rows.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    buckets = max(16, size // BUCKET_BYTES)
-    small = _shrunk(docs)
-    anchors = by_document(repeats(docs, _anchors, shared_anchors, buckets))
-    later = by_document(repeats(small.join(anchors, "doc_id"), _windows, later_windows, buckets))
+    buckets = bucket_count(docs)
+    small = compressed(docs)
+    anchors = by_document(repeats(docs, _anchors, shared, buckets))
+    again = by_document(repeats(small.join(anchors, "doc_id"), _windows, later, buckets))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for ids, texts, places in _unpacked(batch):
+            for ids, texts, (places,) in unpacked(batch):
                 data = texts.data.tobytes()
                 rows = []
                 for doc, a, b, p in zip(ids.tolist(), texts.bounds[:-1], texts.bounds[1:], places):
                     words = data[a:b].split()
                     n = len(words)
                     if p:
-                        gone = covered(_numbers(p), WINDOW, n)
+                        gone = covered(numbers(p), WINDOW, n)
                         words = [words[i] for i in np.flatnonzero(~gone)]
                     kept = b" ".join(words)
                     rows.append((doc, n, n - len(words), hashlib.sha256(kept).hexdigest(), kept.decode() if with_text else None))
                 yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=["doc_id", "n_words", "n_removed", "kept_sha256", "text"])
 
     kinds = [pa.int64()] * 3 + [pa.string()] * 2
-    return small.join(later, "doc_id", "left").mapInArrow(keep, KEPT)
+    return small.join(again, "doc_id", "left").mapInArrow(keep, KEPT)
