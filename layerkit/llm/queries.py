@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layerkit.llm import decontaminate, language, lines, packing, sharding, simhash, substrings, suffixes, tokens
+from layerkit.llm import decontaminate, language, lines, packing, sharding, simhash, substrings, suffixes, tokens, vectors
 from layerkit.llm.store import documents
 from layerkit.sources.tables import read_table
 
@@ -55,3 +55,8 @@ def repeated_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each document repeats 200 bytes found anywhere else, and a digest of the rest."""
     return suffixes.remove_repeats(documents(spark, tables_dir), with_bytes=False).drop("kept")
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding's links and group of near copies under its label."""
+    return vectors.near_duplicates(read_table(spark, tables_dir, "embeddings"))
