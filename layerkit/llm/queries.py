@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layerkit.llm import decontaminate, language, lines, packing, sharding, simhash, substrings, suffixes, tokens, vectors
+from layerkit.llm import decontaminate, language, lines, packing, scoring, sharding, simhash, substrings, suffixes, tokens, vectors
 from layerkit.llm.store import documents
 from layerkit.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
+VOCABULARY = 49_408
 
 
 def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,3 +61,9 @@ def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each embedding's links and group of near copies under its label."""
     return vectors.near_duplicates(read_table(spark, tables_dir, "embeddings"))
+
+
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is under word counts and under the attention model."""
+    path = tokens.tokenizer_path(TOKENIZER)
+    return scoring.score(documents(spark, tables_dir), path, VOCABULARY, packing.END_ID)

@@ -43,7 +43,7 @@ def _rows(rows: list[tuple[int, Found]]) -> pa.RecordBatch:
     return pa.record_batch(columns, names=["bucket", "hashes", "docs", "places"])
 
 
-def _unpack(table: pa.Table) -> Found:
+def unpack(table: pa.Table) -> Found:
     return tuple(
         np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
         for name, kind in (("hashes", "<u8"), ("docs", "<i8"), ("places", "<i4"))
@@ -70,6 +70,10 @@ def later(found: Found) -> tuple[np.ndarray, np.ndarray]:
     return order[new], order[~new]
 
 
+def pack_rows(found: Found, buckets: int) -> pa.RecordBatch:
+    return _rows(_pack(found, buckets))
+
+
 def bucket_count(docs: DataFrame) -> int:
     size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     return max(16, size // BUCKET_BYTES)
@@ -105,7 +109,7 @@ def repeats(rows: DataFrame, find: Callable[[pa.RecordBatch], Iterator[Found]],
                 yield _rows(packed)
 
     def gather(table: pa.Table) -> pa.Table:
-        found = _unpack(table)
+        found = unpack(table)
         picked = (settle or decide)(found)[1] if table.column("bucket")[0].as_py() >= 0 else slice(None)
         return _places(found[1][picked], found[2][picked])
 
