@@ -55,7 +55,7 @@ def repeated_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each document repeats 200 bytes found anywhere else, and a digest of the rest."""
-    return suffixes.remove_repeats(documents(spark, tables_dir), with_bytes=False).drop("kept")
+    return suffixes.remove_repeats(documents(spark, tables_dir), with_bytes=False)
 
 
 def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

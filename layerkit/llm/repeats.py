@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from layerkit.llm.text import Texts, blocks
 
 BUCKET_BYTES = 8_000_000
-BLOCK = 8_000_000
+BLOCK = 4_000_000
 
 PACKED = "bucket int, hashes binary, docs binary, places binary"
 Found = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -26,7 +26,14 @@ Decide = Callable[[Found], tuple[np.ndarray, np.ndarray]]
 
 
 def _array(values: np.ndarray, kind: str) -> bytes:
-    return values.astype(kind).tobytes()
+    """Compressed by byte position, as neighbours differ mostly in their low bytes."""
+    planes = np.ascontiguousarray(values.astype(kind)).view(np.uint8).reshape(-1, np.dtype(kind).itemsize).T
+    return zstandard.compress(planes.tobytes(), 1)
+
+
+def _values(packed: bytes, kind: str) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).reshape(-1)
 
 
 def _pack(found: Found, buckets: int) -> list[tuple[int, Found]]:
@@ -45,7 +52,7 @@ def _rows(rows: list[tuple[int, Found]]) -> pa.RecordBatch:
 
 def unpack(table: pa.Table) -> Found:
     return tuple(
-        np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
+        np.concatenate([_values(x, kind) for x in table.column(name).to_pylist()])
         for name, kind in (("hashes", "<u8"), ("docs", "<i8"), ("places", "<i4"))
     )
 
@@ -121,7 +128,8 @@ def by_document(found: DataFrame) -> DataFrame:
 
 
 def numbers(places: list[bytes] | None) -> np.ndarray:
-    return np.frombuffer(b"".join(places or []), "<i4").astype(np.int64)
+    """Each place once: one that repeats both in its block and elsewhere is picked twice."""
+    return np.unique(np.frombuffer(b"".join(places or []), "<i4")).astype(np.int64)
 
 
 def covered(starts: np.ndarray, length: int, n: int) -> np.ndarray:
@@ -130,7 +138,7 @@ def covered(starts: np.ndarray, length: int, n: int) -> np.ndarray:
     return np.cumsum(change)[:n] > 0
 
 
-def unpacked(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, Texts, list[list]]]:
+def unpacked(batch: pa.RecordBatch, block: int = BLOCK) -> Iterator[tuple[np.ndarray, Texts, list[list]]]:
     """Ids, texts and further columns of a batch of compressed documents, some megabytes at a time."""
     small = zstandard.ZstdDecompressor()
     ids, bodies, *more = (c.to_pylist() for c in batch.columns)
@@ -139,7 +147,7 @@ def unpacked(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, Texts, list[li
     for i, body in enumerate(bodies, 1):
         held.append(small.decompress(body))
         size += len(held[-1])
-        if size >= BLOCK or i == len(bodies):
+        if size >= block or i == len(bodies):
             bounds = np.cumsum([0, *map(len, held)])
             texts = Texts(slice(a, i), np.frombuffer(b"".join(held), np.uint8), bounds)
             yield np.array(ids[a:i], np.int64), texts, [c[a:i] for c in more]

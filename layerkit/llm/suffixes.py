@@ -6,10 +6,10 @@ Only repeats of ``LENGTH`` bytes matter, so suffixes are sorted to that depth.
    difference cover: for any two positions some offset below the period leads both
    onto it. They are sorted by a triple of letters of ``LETTER`` bytes, which gives
    equal triples one name.
-2. Suffixes whose name is theirs alone are told apart. The others are named again
-   at full depth; equal neighbours repeat, which settles the inside of every
-   long repeat.
-3. Where a name has bytes near one of its places that aren't settled, the remaining
+2. Suffixes whose name is theirs alone are told apart. The others are named again,
+   twice as deep to either side and at full depth. Equal neighbours at full depth repeat,
+   which settles the inside of every long repeat.
+3. Where a deeper name has bytes near one of its places that aren't settled, the remaining
    suffixes around all its places are merged in: sorted by their first
    ``LENGTH`` bytes and compared with their neighbours.
 
@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from layerkit.llm.repeats import BLOCK, Found, bucket_count, by_document, compressed, covered, in_order, numbers, repeats, shared, unpacked
+from layerkit.llm.repeats import Found, bucket_count, by_document, compressed, covered, in_order, numbers, repeats, shared, unpacked
 from layerkit.llm.store import stored
 from layerkit.llm.text import Texts, blocks, byte_values, span_hashes
 
@@ -37,7 +37,11 @@ PERIOD = 133
 COVER = (0, 1, 3, 12, 20, 34, 38, 81, 88, 94, 104, 109)
 LETTER = 22
 TRIPLE = 3 * LETTER
+#: A string of ``LENGTH`` bytes holds this many bytes after the triple it shares, or before it.
+HALF = (LENGTH - TRIPLE) // 2
+WHOLE, RIGHT, LEFT = range(3)
 FREQUENT = 4
+BLOCK = 2_000_000
 
 
 def _sampled(batch: pa.RecordBatch) -> Iterator[Found]:
@@ -53,33 +57,49 @@ def _sampled(batch: pa.RecordBatch) -> Iterator[Found]:
         yield span_hashes(byte_values(texts.data), start, start + TRIPLE), ids[texts.rows][text], places
 
 
-def _prefixes(texts: Texts, ids: np.ndarray, own: list[np.ndarray]) -> Found:
-    """Hashes of the first ``LENGTH`` bytes from each place of each text."""
-    text = np.repeat(np.arange(len(own)), [len(x) for x in own])
-    at = np.concatenate(own)
-    start = texts.bounds[text] + at
-    return span_hashes(byte_values(texts.data), start, start + LENGTH), ids[text], at
+def _spans(texts: Texts, ids: np.ndarray, codes: list[np.ndarray]) -> Found:
+    """Hashes of the bytes that each code stands for: a place times 8, and twice what is read from there."""
+    text = np.repeat(np.arange(len(codes)), [len(x) for x in codes])
+    code = np.concatenate(codes)
+    kind = (code >> 1 & 3).astype(np.uint64)
+    place = texts.bounds[text] + (code >> 3)
+    start = place - np.where(kind == LEFT, HALF, 0)
+    size = np.where(kind == WHOLE, LENGTH, HALF + TRIPLE)
+    return span_hashes(byte_values(texts.data), start, start + size) ^ kind, ids[text], code
 
 
 def _deeper(batch: pa.RecordBatch) -> Iterator[Found]:
-    for ids, texts, (places,) in unpacked(batch):
-        own = [p[p + LENGTH <= n] for p, n in zip(map(numbers, places), np.diff(texts.bounds))]
-        yield _prefixes(texts, ids, own)
+    for ids, texts, (places,) in unpacked(batch, BLOCK):
+        own = []
+        for p, n in zip(map(numbers, places), np.diff(texts.bounds)):
+            whole, right, left = p[p + LENGTH <= n], p[p + HALF + TRIPLE <= n], p[p >= HALF]
+            own.append(np.concatenate([8 * whole + 2 * WHOLE, 8 * right + 2 * RIGHT, 8 * left + 2 * LEFT]))
+        yield _spans(texts, ids, own)
+
+
+def _settled(codes: np.ndarray) -> np.ndarray:
+    return codes[(codes >> 1 & 3) == WHOLE] >> 3
+
+
+def _reach(codes: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """First and last start of the long strings that hold what each code stands for."""
+    place, left = codes >> 3, (codes >> 1 & 3) == LEFT
+    low = place - np.where(left, PERIOD - 1, HALF)
+    high = place - np.where(left, HALF + 1, 0)
+    return np.maximum(low, 0), np.minimum(high, n - LENGTH)
 
 
 def _names(batch: pa.RecordBatch) -> Iterator[Found]:
-    """Names that occur more than once; an odd place says that bytes near it aren't settled."""
-    for ids, texts, (places, settled) in unpacked(batch):
-        n = np.diff(texts.bounds)
+    """Deeper names that occur more than once; an odd code says that bytes near it aren't settled."""
+    for ids, texts, (codes,) in unpacked(batch, BLOCK):
         own = []
-        for p, q, size in zip(map(numbers, places), map(numbers, settled), n):
-            unsettled = np.concatenate([[0], np.cumsum(~covered(q, LENGTH, size))])
-            low, high = np.maximum(p - PERIOD + 1, 0), np.minimum(p, size - LENGTH) + LENGTH
-            own.append(2 * p + (unsettled[np.maximum(low, high)] > unsettled[low]))
-        text = np.repeat(np.arange(len(own)), [len(x) for x in own])
-        at = np.concatenate(own)
-        start = texts.bounds[text] + at // 2
-        yield span_hashes(byte_values(texts.data), start, start + TRIPLE), ids[text], at
+        for c, n in zip(map(numbers, codes), np.diff(texts.bounds)):
+            unsettled = np.concatenate([[0], np.cumsum(~covered(_settled(c), LENGTH, n))])
+            c = c[(c >> 1 & 3) != WHOLE]
+            low, high = _reach(c, n)
+            c, low, high = (x[low <= high] for x in (c, low, high))
+            own.append(c + (unsettled[high + LENGTH] > unsettled[low]))
+        yield _spans(texts, ids, own)
 
 
 def _open_names(found: Found) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -107,12 +127,32 @@ def _open_in_block(found: Found) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _remaining(batch: pa.RecordBatch) -> Iterator[Found]:
-    for ids, texts, (places,) in unpacked(batch):
-        near = [covered(np.maximum(numbers(p) // 2 - PERIOD + 1, 0), PERIOD, n)[: n - LENGTH + 1] for p, n in zip(places, np.diff(texts.bounds))]
-        yield _prefixes(texts, ids, [np.flatnonzero(x) for x in near])
+    for ids, texts, (codes,) in unpacked(batch, BLOCK):
+        own = []
+        for c, n in zip(map(numbers, codes), np.diff(texts.bounds)):
+            low, high = _reach(c, n)
+            change = np.bincount(low, minlength=n + 1) - np.bincount(high + 1, minlength=n + 1)
+            own.append(np.flatnonzero(np.cumsum(change) > 0))
+        text = np.repeat(np.arange(len(own)), [len(x) for x in own])
+        at = np.concatenate(own)
+        start = texts.bounds[text] + at
+        yield span_hashes(byte_values(texts.data), start, start + LENGTH), ids[text], at
+
+
+KEPT = "doc_id bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept binary"
 
 
-KEPT = "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept binary"
+def _keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    kinds = [pa.int64()] * 3 + [pa.string(), pa.binary()]
+    for batch in batches:
+        for ids, texts, (codes, places) in unpacked(batch, BLOCK):
+            rows = []
+            for doc, a, b, c, p in zip(ids.tolist(), texts.bounds[:-1], texts.bounds[1:], codes, places):
+                gone = covered(np.concatenate([_settled(numbers(c)), numbers(p)]), LENGTH, b - a)
+                kept = texts.data[a:b][~gone].tobytes()
+                spans = int(np.count_nonzero(gone[1:] & ~gone[:-1]) + gone[:1].sum())
+                rows.append((doc, int(gone.sum()), spans, hashlib.sha256(kept).hexdigest(), kept))
+            yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=[x.split()[0] for x in KEPT.split(", ")])
 
 
 def remove_repeats(docs: DataFrame, with_bytes: bool = True) -> DataFrame:
@@ -122,28 +162,22 @@ def remove_repeats(docs: DataFrame, with_bytes: bool = True) -> DataFrame:
     the same document or another; overlaps count. Strings never cross documents and
     are judged on the input. Null texts are empty; texts shorter than
     ``LENGTH`` lose nothing. ``doc_id`` must not repeat or be null; an empty table
-    gives no rows.
+    gives no rows. A text may have up to 2**28 bytes.
     """
-    docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+    docs = docs.select(F.col("doc_id").cast("bigint"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     buckets = bucket_count(docs)
-    small = compressed(docs)
     named = by_document(repeats(docs, _sampled, shared, buckets))
-    tied = stored(small.join(named, "doc_id"), "tied")
-    settled = stored(by_document(repeats(tied, _deeper, shared, buckets)).withColumnRenamed("places", "settled"), "settled")
-    names = repeats(tied.join(settled, "doc_id", "left"), _names, _open_in_block, buckets, _open_in_bucket)
-    merged = repeats(tied.drop("places").join(by_document(names), "doc_id"), _remaining, shared, buckets)
-    again = by_document(merged.unionByName(settled.select("doc_id", F.explode("settled").alias("places"))))
-
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for ids, texts, (places,) in unpacked(batch):
-                rows = []
-                for doc, a, b, p in zip(ids.tolist(), texts.bounds[:-1], texts.bounds[1:], places):
-                    gone = covered(numbers(p), LENGTH, b - a)
-                    kept = texts.data[a:b][~gone].tobytes()
-                    spans = int(np.count_nonzero(gone[1:] & ~gone[:-1]) + gone[:1].sum())
-                    rows.append((doc, int(b - a), int(gone.sum()), spans, hashlib.sha256(kept).hexdigest(), kept if with_bytes else None))
-                yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=[x.split()[0] for x in KEPT.split(", ")])
-
-    kinds = [pa.int64()] * 4 + [pa.string(), pa.binary()]
-    return small.join(again, "doc_id", "left").mapInArrow(keep, KEPT)
+    tied = stored(compressed(docs).join(named, "doc_id"), "tied")
+    deeper = by_document(repeats(tied, _deeper, shared, buckets)).withColumnRenamed("places", "codes")
+    tied = stored(tied.drop("places").join(deeper, "doc_id"), "deeper")
+    names = by_document(repeats(tied, _names, _open_in_block, buckets, _open_in_bucket))
+    merged = by_document(repeats(tied.drop("codes").join(names, "doc_id"), _remaining, shared, buckets))
+    found = tied.join(merged, "doc_id", "left").mapInArrow(_keep, KEPT)
+    whole = docs.select("doc_id", F.octet_length("text").cast("bigint").alias("n_bytes"), F.sha2("text", 256).alias("_sha256"), *["text"] * with_bytes)
+    columns = [F.coalesce(c, F.lit(0)).alias(c) for c in ("n_removed", "n_spans")]
+    columns.append(F.coalesce("kept_sha256", "_sha256").alias("kept_sha256"))
+    if with_bytes:
+        columns.append(F.coalesce("kept", F.col("text").cast("binary")).alias("kept"))
+    else:
+        found = found.drop("kept")
+    return whole.join(found, "doc_id", "left").select("doc_id", "n_bytes", *columns)
