@@ -36,9 +36,11 @@ def _values(packed: bytes, kind: str) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view(kind).reshape(-1)
 
 
-def _pack(found: Found, buckets: int) -> list[tuple[int, Found]]:
+def _pack(found: Found, buckets: int, exact: bool = True) -> list[tuple[int, Found]]:
     """The occurrences of each bucket that has any."""
     bucket = ((found[0] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+    if not exact:
+        found = found[0] & np.uint64(0xFFFFFFFF), *found[1:]
     order = np.argsort(bucket, kind="stable")
     cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
     return [(k, tuple(x[order[a:b]] for x in found)) for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
@@ -95,13 +97,21 @@ def _places(docs: np.ndarray, at: np.ndarray) -> pa.Table:
     return pa.table({"doc_id": pa.array(docs[cuts[:-1]] if len(docs) else docs, pa.int64()), "places": held})
 
 
-def repeats(rows: DataFrame, find: Callable[[pa.RecordBatch], Iterator[Found]], decide: Decide, buckets: int, settle: Decide | None = None) -> DataFrame:
+def repeats(
+    rows: DataFrame,
+    find: Callable[[pa.RecordBatch], Iterator[Found]],
+    decide: Decide,
+    buckets: int,
+    settle: Decide | None = None,
+    exact: bool = True,
+) -> DataFrame:
     """``doc_id`` and ``places`` (32-bit integers) of all occurrences that ``decide`` picks.
 
     ``find`` gives the occurrences in a batch of ``rows``: hash, document and
     place. ``decide`` gives those that others must still be held against and
     those that are picked, first in each block and then among what all blocks of
-    a bucket sent on, where ``settle`` may take its place.
+    a bucket sent on, where ``settle`` may take its place. Unless ``exact``, only half of
+    each hash is sent, and a few that differ are taken for equal.
     """
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,7 +119,7 @@ def repeats(rows: DataFrame, find: Callable[[pa.RecordBatch], Iterator[Found]],
         for batch in batches:
             for found in find(batch):
                 on, picked = decide(found)
-                packed = _pack(tuple(x[on] for x in found), buckets)
+                packed = _pack(tuple(x[on] for x in found), buckets, exact)
                 if len(picked):  # decided: a negative bucket, only to be dealt out evenly
                     part += 1
                     packed.append((-1 - (part + int(found[1][0])) % buckets, (found[0][:0], found[1][picked], found[2][picked])))

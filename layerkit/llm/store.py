@@ -19,3 +19,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     folder = workspace(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def bucketed(df: DataFrame, name: str, key: str) -> DataFrame:
+    """As ``stored``, dealt out by ``key``: later joins on it don't move these rows again."""
+    spark = df.sparkSession
+    folder = workspace(spark, name)
+    table = "_".join(folder.rsplit("/", 1)[1].split("-"))
+    count = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.option("path", folder).option("compression", "zstd").bucketBy(count, key).saveAsTable(table)
+    return spark.table(table)
