@@ -15,7 +15,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from layerkit.llm.text import Texts, blocks
+from layerkit.llm.text import Texts, blocks, mix
 
 BUCKET_BYTES = 8_000_000
 BLOCK = 4_000_000
@@ -36,13 +36,15 @@ def _values(packed: bytes, kind: str) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view(kind).reshape(-1)
 
 
-def _pack(found: Found, buckets: int, exact: bool = True) -> list[tuple[int, Found]]:
+def _pack(found: Found, buckets: int, exact: bool = True, hashed: bool = True) -> list[tuple[int, Found]]:
     """The occurrences of each bucket that has any."""
     bucket = ((found[0] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
     if not exact:
         found = found[0] & np.uint64(0xFFFFFFFF), *found[1:]
     order = np.argsort(bucket, kind="stable")
     cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
+    if not hashed:
+        found = np.zeros(len(order), np.uint64), *found[1:]
     return [(k, tuple(x[order[a:b]] for x in found)) for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
 
 
@@ -54,7 +56,7 @@ def _rows(rows: list[tuple[int, Found]]) -> pa.RecordBatch:
 
 def unpack(table: pa.Table) -> Found:
     return tuple(
-        np.concatenate([_values(x, kind) for x in table.column(name).to_pylist()])
+        np.concatenate([np.zeros(0, kind), *[_values(x, kind) for x in table.column(name).to_pylist()]])
         for name, kind in (("hashes", "<u8"), ("docs", "<i8"), ("places", "<i4"))
     )
 
@@ -88,13 +90,11 @@ def bucket_count(docs: DataFrame) -> int:
     return max(16, size // BUCKET_BYTES)
 
 
-def _places(docs: np.ndarray, at: np.ndarray) -> pa.Table:
-    """One row per document with its places as 32-bit integers."""
-    order = np.lexsort((at, docs))
-    docs, at = docs[order], at[order].astype("<i4")
-    cuts = np.flatnonzero(np.r_[True, docs[1:] != docs[:-1], True]) if len(docs) else np.zeros(1, np.int64)
-    held = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer((4 * cuts).astype(np.int32)), pa.py_buffer(at)])
-    return pa.table({"doc_id": pa.array(docs[cuts[:-1]] if len(docs) else docs, pa.int64()), "places": held})
+def _by_document(docs: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Documents and places in order, and where each document starts (one more at the end)."""
+    order = np.lexsort((places, docs))
+    docs, places = docs[order], places[order]
+    return docs, places, np.flatnonzero(np.r_[True, docs[1:] != docs[:-1], True]) if len(docs) else np.zeros(1, np.int64)
 
 
 def repeats(
@@ -105,7 +105,7 @@ def repeats(
     settle: Decide | None = None,
     exact: bool = True,
 ) -> DataFrame:
-    """``doc_id`` and ``places`` (32-bit integers) of all occurrences that ``decide`` picks.
+    """``doc_id`` and ``places`` (for ``numbers``) of all occurrences that ``decide`` picks, a row per document.
 
     ``find`` gives the occurrences in a batch of ``rows``: hash, document and
     place. ``decide`` gives those that others must still be held against and
@@ -128,18 +128,22 @@ def repeats(
     def gather(table: pa.Table) -> pa.Table:
         found = unpack(table)
         picked = (settle or decide)(found)[1] if table.column("bucket")[0].as_py() >= 0 else slice(None)
-        return _places(found[1][picked], found[2][picked])
+        docs, places = found[1][picked], found[2][picked]
+        # Packed again, by document this time.
+        return pa.Table.from_batches([_rows(_pack((mix(docs.view(np.uint64)), docs, places), buckets, hashed=False))])
 
-    return rows.mapInArrow(spread, PACKED).groupBy("bucket").applyInArrow(gather, "doc_id bigint, places binary")
+    def merge(table: pa.Table) -> pa.Table:
+        docs, places, cuts = _by_document(*unpack(table)[1:])
+        held = [_array(np.diff(places[a:b], prepend=0), "<i4") for a, b in zip(cuts[:-1], cuts[1:])]
+        return pa.table({"doc_id": pa.array(docs[cuts[:-1]] if len(docs) else docs, pa.int64()), "places": pa.array(held, pa.binary())})
 
+    there = rows.mapInArrow(spread, PACKED).groupBy("bucket").applyInArrow(gather, PACKED)
+    return there.groupBy("bucket").applyInArrow(merge, "doc_id bigint, places binary")
 
-def by_document(found: DataFrame) -> DataFrame:
-    return found.groupBy("doc_id").agg(F.collect_list("places").alias("places"))
 
-
-def numbers(places: list[bytes] | None) -> np.ndarray:
+def numbers(places: bytes | None) -> np.ndarray:
     """Each place once: one that repeats both in its block and elsewhere is picked twice."""
-    return np.unique(np.frombuffer(b"".join(places or []), "<i4")).astype(np.int64)
+    return np.unique(np.cumsum(_values(places, "<i4"), dtype=np.int64)) if places else np.zeros(0, np.int64)
 
 
 def covered(starts: np.ndarray, length: int, n: int) -> np.ndarray:

@@ -22,7 +22,6 @@ from layerkit.llm.repeats import (
     BLOCK,
     Found,
     bucket_count,
-    by_document,
     compressed,
     covered,
     later,
@@ -78,8 +77,8 @@ def remove_repeats(docs: DataFrame, with_text: bool = True) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     buckets = bucket_count(docs)
     small = compressed(docs)
-    anchors = by_document(repeats(docs, _anchors, shared, buckets, exact=False))
-    again = by_document(repeats(small.join(anchors, "doc_id"), _windows, later, buckets))
+    anchors = repeats(docs, _anchors, shared, buckets, exact=False)
+    again = repeats(small.join(anchors, "doc_id"), _windows, later, buckets)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from layerkit.llm.repeats import Found, bucket_count, by_document, compressed, covered, in_order, numbers, repeats, shared, unpacked
+from layerkit.llm.repeats import Found, bucket_count, compressed, covered, in_order, numbers, repeats, shared, unpacked
 from layerkit.llm.store import bucketed, stored
 from layerkit.llm.text import Texts, blocks, byte_values, span_hashes
 
@@ -166,13 +166,13 @@ def remove_repeats(docs: DataFrame, with_bytes: bool = True) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     buckets = bucket_count(docs)
-    named = by_document(repeats(docs, _sampled, shared, buckets, exact=False))
+    named = repeats(docs, _sampled, shared, buckets, exact=False)
     tied = bucketed(compressed(docs).join(named, "doc_id"), "tied", "doc_id")
     texts = tied.drop("places")
-    deeper = by_document(repeats(tied, _deeper, shared, buckets))
+    deeper = repeats(tied, _deeper, shared, buckets)
     deeper = stored(deeper.withColumnRenamed("places", "codes"), "deeper")
-    names = by_document(repeats(texts.join(deeper, "doc_id"), _names, _open_in_block, buckets, _open_in_bucket, exact=False))
-    merged = by_document(repeats(texts.join(names, "doc_id"), _remaining, shared, buckets))
+    names = repeats(texts.join(deeper, "doc_id"), _names, _open_in_block, buckets, _open_in_bucket, exact=False)
+    merged = repeats(texts.join(names, "doc_id"), _remaining, shared, buckets)
     found = texts.join(deeper, "doc_id").join(merged, "doc_id", "left").mapInArrow(_keep, KEPT)
     whole = docs.select("doc_id", F.octet_length("text").cast("bigint").alias("n_bytes"), F.sha2("text", 256).alias("_sha256"), *["text"] * with_bytes)
     columns = [F.coalesce(c, F.lit(0)).alias(c) for c in ("n_removed", "n_spans")]
