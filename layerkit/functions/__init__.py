@@ -1,18 +1 @@
 """Column expressions and the JSON page decoder."""
-
-from layerkit.functions.columns import (
-    POSTAL_CODE_PATTERN,
-    PLAIN_DECIMAL_PATTERN,
-    contains_pattern,
-    date_lit,
-    host_key,
-    parse_plain_decimal,
-    phone_key,
-    present,
-    row_fingerprint,
-    standardise,
-    timestamp_lit,
-    trim_spaces,
-    utc_date,
-    utc_hour_start,
-)

@@ -73,9 +73,11 @@ def near_duplicates(
             for b in range(bands)
         ]
     )
-    members = docs.select("_doc", key, *block).join(sig.select("_doc", F.inline(band_keys)), "_doc")
-    reps = members.groupBy(*block, "band", "bucket").agg(F.min(key).alias("_rep"))
-    linked = members.join(reps, [*block, "band", "bucket"]).where(F.col(key) != F.col("_rep"))
+    # Structs with equal fields are equal even where a field is NULL.
+    members = docs.select("_doc", key, *block, F.struct(*block).alias("_block"))
+    members = members.join(sig.select("_doc", F.inline(band_keys)), "_doc")
+    reps = members.groupBy("_block", "band", "bucket").agg(F.min(key).alias("_rep"))
+    linked = members.join(reps, ["_block", "band", "bucket"]).where(F.col(key) != F.col("_rep"))
     cand = linked.select(*block, F.col("_rep").alias("key_a"), F.col(key).alias("key_b"), F.col("_doc").alias("_doc_b")).distinct()
     a_docs = docs.select(*[F.col(b).alias(f"_a_{b}") for b in block], F.col(key).alias("key_a"), F.col("grams").alias("grams_a"))
     cand = cand.join(docs.select("_doc", F.col("grams").alias("grams_b")).withColumnRenamed("_doc", "_doc_b"), "_doc_b")

@@ -134,18 +134,19 @@ def clean_job(
     }
 
 
-def aggregate_job(spark: SparkSession, cleaned: Layer, out: Layer, run_date) -> int:
+def aggregate_job(spark: SparkSession, cleaned: Layer, out: Layer, run_date, scope: str = WHOLE_TABLE) -> int:
     """Count clean records per type and location, stamped with the run date.
 
-    Replaces the whole aggregate layer. Returns the number of groups.
+    Replaces the whole aggregate layer, or with partition scope only the run
+    date. Returns the number of groups.
     """
     groups = summarize.count_by(read_layer(spark, cleaned)).withColumn(
         "ingestion_date", date_lit(run_date)
     )
     obs = Observation("groups")
     groups = groups.observe(obs, F.count(F.lit(1)).alias("rows"))
-    write_layer(groups, out, WHOLE_TABLE)
-    return _count(obs, lambda: read_layer(spark, out))
+    write_layer(groups, out, scope)
+    return _count(obs, lambda: read_layer(spark, out).where(F.col("ingestion_date") == date_lit(run_date)))
 
 
 def quality_job(
@@ -181,13 +182,14 @@ def run_pipeline(
     """Land a batch, then clean, aggregate and check it, in that order.
 
     Later layers read the stored earlier ones. With ``keep_history`` the raw
-    layer keeps load dates the batch lacks and the clean step reads only the
-    run date, so a rerun ignores later batches.
+    layer keeps load dates the batch lacks, the clean step reads only the run
+    date, and the aggregate and quality layers replace only that date.
     """
-    landed = land(batch, layers.bronze, PARTITIONS_IN_BATCH if keep_history else WHOLE_TABLE)
+    scope = PARTITIONS_IN_BATCH if keep_history else WHOLE_TABLE
+    landed = land(batch, layers.bronze, scope)
     counts = clean_job(spark, layers.bronze, layers.silver, run_date, run_date if keep_history else None)
-    groups = aggregate_job(spark, layers.silver, layers.gold, run_date)
-    quality_job(spark, layers.silver, layers.quality, run_date)
+    groups = aggregate_job(spark, layers.silver, layers.gold, run_date, scope)
+    quality_job(spark, layers.silver, layers.quality, run_date, scope=scope)
     return {"raw": landed, **counts, "groups": groups}
 
 

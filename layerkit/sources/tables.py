@@ -37,11 +37,27 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def _path_exists(spark: SparkSession, uri: str) -> bool:
+def storage_options(layer: Layer) -> dict[str, str]:
+    """The layer's options. A file system with settings of its own isn't shared
+    with others of the same address, which Hadoop would otherwise do."""
+    scheme, found, _ = layer.uri.partition("://")
+    own = {f"fs.{scheme}.impl.disable.cache": "true"} if found and layer.options else {}
+    return own | layer.options
+
+
+def _path_exists(spark: SparkSession, uri: str, options: dict[str, str] | None = None) -> bool:
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(uri)
+    conf = jvm.org.apache.hadoop.conf.Configuration(spark.sparkContext._jsc.hadoopConfiguration())
+    for key, value in (options or {}).items():
+        conf.set(key, value)
+    return path.getFileSystem(conf).exists(path)
+
+
+def is_folder(spark: SparkSession, uri: str) -> bool:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(uri)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(path)
+    return fs.exists(path) and fs.getFileStatus(path).isDirectory()
 
 
 def read_layer(spark: SparkSession, layer: Layer) -> DataFrame:
@@ -50,9 +66,9 @@ def read_layer(spark: SparkSession, layer: Layer) -> DataFrame:
     Partition columns are recovered from directory names with their declared
     types. A layer that does not exist yet reads as no rows.
     """
-    if not _path_exists(spark, layer.uri):
+    if not _path_exists(spark, layer.uri, storage_options(layer)):
         return spark.createDataFrame([], layer.schema)
-    reader = spark.read.schema(layer.schema).options(**layer.options)
+    reader = spark.read.schema(layer.schema).options(**storage_options(layer))
     if layer.partition_by:
         reader = reader.option("basePath", layer.uri)
     df = reader.parquet(layer.uri)
@@ -82,7 +98,7 @@ def write_layer(df: DataFrame, layer: Layer, scope: str = WHOLE_TABLE, rebalance
         df.select(*names)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", scope)
-        .options(**layer.options)
+        .options(**storage_options(layer))
     )
     if layer.partition_by:
         writer = writer.partitionBy(*layer.partition_by)

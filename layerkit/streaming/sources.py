@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from layerkit.sources.tables import is_folder
+
 
 def table_stream(
     spark: SparkSession,
@@ -13,12 +15,14 @@ def table_stream(
     schema: StructType,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream the Parquet files of one table as they appear in a folder of tables.
+    """Stream the Parquet files of one table as they appear.
 
-    New files matching ``<name>.parquet`` (or ``<name>/`` part files) are
-    picked up as they arrive; the schema is declared, never inferred.
+    The table ``<name>.parquet`` may be one file, a folder of part files or a
+    folder partitioned by column values. The schema is declared, never inferred.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(tables_dir)
+    path = f"{tables_dir.rstrip('/')}/{name}.parquet"
+    # Spark takes a plain path to be a folder; a pattern may also match a file.
+    return reader.parquet(path if is_folder(spark, path) else f"{path[:-1]}[t]")

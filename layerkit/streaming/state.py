@@ -31,6 +31,13 @@ def running_totals(stream: DataFrame, keys: Sequence[str], measures: dict[str, C
     names = list(measures)
     rows = stream.select(*keys, *[m.cast("long").alias(n) for n, m in measures.items()])
     key_fields = [stream.schema[k] for k in keys]
+
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            yield pdf.groupby(keys, dropna=False, as_index=False, sort=False)[names].sum()
+
+    # Each task adds up its rows first, so a frequent key doesn't send them all to one call.
+    rows = rows.mapInPandas(add_up, rows.schema)
     out_schema = StructType(
         key_fields + [StructField(n, LongType(), False) for n in names] + [StructField("version", LongType(), False)]
     )

@@ -69,3 +69,16 @@ def test_long_chain_converges(spark):
     got = graph.with_sizes(graph.components(nodes, memb)).collect()
     assert {r.cluster_id for r in got} == {"n000"}
     assert {r.cluster_size for r in got} == {n}
+
+
+def test_chain_in_descending_order_needs_few_rounds(spark):
+    order = [0, *range(299, 0, -1)]
+    links = spark.createDataFrame(list(zip(order, order[1:])), "a int, b int")
+    got = graph.link_components(links, max_rounds=15).collect()
+    assert len(got) == 300
+    assert {r.label for r in got} == {0}
+
+
+def test_links_with_nulls_and_selves_are_ignored(spark):
+    links = spark.createDataFrame([(1, None), (2, 2), (4, 3), (3, 4)], "a int, b int")
+    assert {(r.id, r.label) for r in graph.link_components(links).collect()} == {(3, 3), (4, 3)}
