@@ -31,7 +31,10 @@ OVERLAP = 2
 NEAR, FAR, DEGREE = 48, 16, 16
 ALPHA = 1.2
 BEAM = 8
+#: United lists are read this far: a hub's neighbours have lists of their own.
+MOST_NEIGHBOURS = 64
 QUERIES = 128
+FRONTIER = 10_000
 NODE = "label string, shard int, id bigint, copies bigint, unit array<double>, shards array<int>"
 
 
@@ -96,14 +99,12 @@ def search(unit: np.ndarray, graph: np.ndarray, queries: np.ndarray, cosine: flo
         if not len(a):
             return score >= cosine
         done[a, b] = True
-        to = graph[b]
-        a, b = np.repeat(a, to.shape[1]), to.reshape(-1)
-        new = b >= 0
-        new[new] = score[a[new], b[new]] == -2
-        pairs = np.unique(a[new] * n + b[new])
-        for c in range(0, len(pairs), 200_000):
-            a, b = np.divmod(pairs[c : c + 200_000], n)
-            score[a, b] = np.einsum("nd,nd->n", unit[queries[a]], unit[b])
+        for c in range(0, len(a), FRONTIER):
+            to = graph[b[c : c + FRONTIER]]
+            query, to = np.repeat(a[c : c + FRONTIER], to.shape[1]), to.reshape(-1)
+            new = (to >= 0) & (score[query, to] == -2)
+            query, to = np.divmod(np.unique(query[new] * n + to[new]), n)
+            score[query, to] = np.einsum("nd,nd->n", unit[queries[query]], unit[to])
 
 
 def _table(group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -180,6 +181,7 @@ def links(nodes: DataFrame, cosine: float = COSINE) -> DataFrame:
         at = np.minimum(np.searchsorted(ids, flat), len(ids) - 1)
         own, at = own[ids[at] == flat], at[ids[at] == flat]
         place = np.arange(len(own)) - np.searchsorted(own, own)
+        own, at, place = (x[place < MOST_NEIGHBOURS] for x in (own, at, place))
         graph = np.full((len(ids), int(place.max(initial=0)) + 1), -1)
         graph[own, place] = at
         out = []
