@@ -25,70 +25,57 @@ def load_values(raw: DataFrame, fields: Sequence[str] = SOURCE_FIELDS) -> DataFr
 
     Repeated equal rows count once; NULL equals NULL.
     """
-    vals = F.struct(*[F.col(c) for c in fields])
-    # All rows of a load agree exactly when the least and greatest value
-    # tuples are equal; min and max aggregate partially, unlike a distinct count.
-    return (
-        raw.where(F.col(KEY).isNotNull())
-        .groupBy(KEY, TS)
-        .agg(F.min(vals).alias("vals"), F.max(vals).alias("_hi"))
-        .withColumn("unambiguous", F.col("vals").eqNullSafe(F.col("_hi")))
-        .drop("_hi")
-    )
+    vals = F.struct(*[F.col(c) for c in fields]).alias("vals")
+    # Repeats go first, by hashing: comparing structs sorts, and few rows are left for that.
+    rows = raw.where(F.col(KEY).isNotNull()).select(KEY, TS, vals).distinct()
+    return rows.groupBy(KEY, TS).agg(F.min("vals").alias("vals"), (F.count(F.lit(1)) == 1).alias("unambiguous"))
 
 
-def versions(raw: DataFrame, fields: Sequence[str] = SOURCE_FIELDS) -> DataFrame:
-    """Validity intervals: one version per run of consecutive unambiguous loads
-    with equal values. ``valid_to`` is the next version's ``valid_from``."""
-    loads = load_values(raw, fields).where("unambiguous")
+def _unseen(points: DataFrame, seen: str) -> DataFrame:
+    """Rows with ``seen`` (the one merged before), and those of its id that are later or have no such row."""
+    since = F.max(F.when(F.col(seen).isNotNull(), F.col(TS))).over(Window.partitionBy(KEY))
+    points = points.withColumn("_since", since)
+    return points.where(F.col(seen).isNotNull() | F.col("_since").isNull() | (F.col(TS) > F.col("_since"))).drop("_since")
+
+
+def _intervals(points: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Versions of loads (``vals``) in time order; ``_open`` is the number of a version that goes on."""
     by_time = Window.partitionBy(KEY).orderBy(TS)
-    marked = loads.withColumn(
-        "_new", (~F.col("vals").eqNullSafe(F.lag("vals").over(by_time))).cast("int")
-    ).withColumn(
-        "version",
-        F.sum("_new").over(by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int"),
-    )
-    spans = marked.groupBy(KEY, "version").agg(
-        F.min(TS).alias("valid_from"), F.min("vals").alias("vals")
-    )
-    nxt = Window.partitionBy(KEY).orderBy("version")
-    return spans.withColumn("valid_to", F.lead("valid_from").over(nxt)).select(
+    points = points.withColumn("_before", F.coalesce(F.max("_open").over(Window.partitionBy(KEY)) - 1, F.lit(0)))
+    starts = points.withColumn("_last", F.lag("vals").over(by_time)).where(~F.col("vals").eqNullSafe(F.col("_last")))
+    return starts.select(
         KEY,
-        "version",
-        "valid_from",
-        "valid_to",
+        (F.row_number().over(by_time) + F.col("_before")).cast("int").alias("version"),
+        F.col(TS).alias("valid_from"),
+        F.lead(TS).over(by_time).alias("valid_to"),
         *[F.col(f"vals.{c}").alias(c) for c in fields if c != KEY],
     )
 
 
-def close_and_append(history: DataFrame, batch: DataFrame, fields: Sequence[str] = SOURCE_FIELDS) -> DataFrame:
-    """Merge one new load into a version history.
+def _unambiguous(raw: DataFrame, fields: Sequence[str]) -> DataFrame:
+    return load_values(raw, fields).where("unambiguous").select(KEY, TS, "vals", F.lit(None).cast("int").alias("_open"))
+
+
+def versions(raw: DataFrame, fields: Sequence[str] = SOURCE_FIELDS) -> DataFrame:
+    """Validity intervals: one version per run of consecutive unambiguous loads
+    with equal values. ``valid_to`` is the next version's ``valid_from``."""
+    return _intervals(_unambiguous(raw, fields), fields)
+
+
+def merge_loads(history: DataFrame, batch: DataFrame, fields: Sequence[str] = SOURCE_FIELDS) -> DataFrame:
+    """Merge new loads into a version history.
 
-    For each id in the batch whose values differ from its open version, the
-    open version is closed at the batch's load instant and a new version is
-    opened; an unchanged id keeps its open version. Ambiguous loads are
-    ignored, as in :func:`versions`.
+    Where an id's values differ from its open version, that version is closed
+    at the load's instant and a new one opened. Ambiguous loads are ignored, as
+    in :func:`versions`. Loads come in time order; merging one again changes
+    nothing. Closed versions are passed on without a shuffle.
     """
-    value_cols = [c for c in fields if c != KEY]
-    loads = load_values(batch, fields).where("unambiguous").select(
-        KEY, F.col(TS).alias("_ts"), *[F.col(f"vals.{c}").alias(c) for c in value_cols]
-    )
-    open_rows = history.where(F.col("valid_to").isNull())
-    cur = open_rows.select(KEY, "version", F.struct(*value_cols).alias("_cur"))
-    joined = loads.join(cur, KEY, "left")
-    changed = joined.where(~F.struct(*value_cols).eqNullSafe(F.col("_cur")))
-    new_versions = changed.select(
-        KEY,
-        (F.coalesce(F.col("version"), F.lit(0)) + 1).cast("int").alias("version"),
-        F.col("_ts").alias("valid_from"),
-        F.lit(None).cast("timestamp").alias("valid_to"),
-        *value_cols,
+    is_open = F.col("valid_to").isNull()
+    open_rows = history.where(is_open).select(
+        KEY, F.col("valid_from").alias(TS), F.struct(*fields).alias("vals"), F.col("version").alias("_open")
     )
-    closing = changed.select(KEY, "version", F.col("_ts").alias("_close"))
-    updated = history.join(closing, [KEY, "version"], "left").withColumn(
-        "valid_to", F.coalesce(F.col("valid_to"), F.col("_close"))
-    ).drop("_close")
-    return updated.unionByName(new_versions)
+    points = _unseen(open_rows.unionByName(_unambiguous(batch, fields)), "_open")
+    return history.where(~is_open).unionByName(_intervals(points, fields))
 
 
 def changes(raw: DataFrame, fields: Sequence[str] = SOURCE_FIELDS) -> DataFrame:
@@ -113,21 +100,26 @@ def changes(raw: DataFrame, fields: Sequence[str] = SOURCE_FIELDS) -> DataFrame:
     )
 
 
+def _row_per_load(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The greatest row of each (id, load), which counts as one load."""
+    rows = raw.where(F.col(KEY).isNotNull()).select(*columns).distinct()
+    # Always 1, but counted: without a count the optimizer drops the distinct and sorts all raw rows.
+    one = F.least(F.count(F.lit(1)), F.lit(1)).cast("long").alias("loads")
+    return rows.groupBy(KEY, TS).agg(F.max(F.struct(*columns)).alias("_row"), one)
+
+
+def _newest(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    newest = rows.groupBy(KEY).agg(F.max_by("_row", TS).alias("_row"), F.sum("loads").alias("loads"))
+    return newest.select(*[F.col(f"_row.{c}").alias(c) for c in columns], "loads")
+
+
 def current_rows(raw: DataFrame, columns: Sequence[str] = RAW_COLUMNS) -> DataFrame:
     """One row per non-NULL id from its latest load, with the number of loads.
 
-    All columns come from one row of the latest load. Both aggregates are
+    All columns come from one row of the latest load. All aggregates are
     partially aggregated, so a hot id never gathers in one task.
     """
-    row = F.struct(*[F.col(c) for c in columns])
-    # Two plain aggregates instead of a distinct count: one row per (id, load),
-    # the greatest row of the load when it holds several, then per id.
-    per_load = raw.where(F.col(KEY).isNotNull()).groupBy(KEY, TS).agg(F.max(row).alias("_row"))
-    return (
-        per_load.groupBy(KEY)
-        .agg(F.max_by("_row", F.col(TS)).alias("_row"), F.count(F.lit(1)).alias("loads"))
-        .select(*[F.col(f"_row.{c}").alias(c) for c in columns], "loads")
-    )
+    return _newest(_row_per_load(raw, columns), columns)
 
 
 def upsert(current: DataFrame, batch: DataFrame, columns: Sequence[str] = RAW_COLUMNS) -> DataFrame:
@@ -137,27 +129,9 @@ def upsert(current: DataFrame, batch: DataFrame, columns: Sequence[str] = RAW_CO
     older batch never overwrites a newer row. ``loads`` adds the batch's
     loads that are newer than the id's current row.
     """
-    fresh = current_rows(batch, columns).withColumnRenamed("loads", "_batch_loads")
-    row = F.struct(*[F.col(c) for c in columns])
-    both = current.select(*columns, F.col("loads"), F.lit(0).alias("_batch_loads")).unionByName(
-        fresh.select(*columns, F.lit(0).cast("long").alias("loads"), "_batch_loads")
-    )
-    newest_old = F.max(F.when(F.col("loads") > 0, F.col(TS)))
-    merged = both.groupBy(KEY).agg(
-        F.max_by(row, F.col(TS)).alias("_row"),
-        F.sum("loads").alias("_old_loads"),
-        newest_old.alias("_old_ts"),
-        F.max(F.when(F.col("_batch_loads") > 0, F.col(TS))).alias("_new_ts"),
-    )
-    newer_batch = batch.join(
-        merged.select(KEY, "_old_ts"), KEY
-    ).where(F.col("_old_ts").isNull() | (F.col(TS) > F.col("_old_ts"))).groupBy(KEY).agg(
-        F.count_distinct(TS).alias("_added")
-    )
-    return merged.join(newer_batch, KEY, "left").select(
-        *[F.col(f"_row.{c}").alias(c) for c in columns],
-        (F.col("_old_loads") + F.coalesce(F.col("_added"), F.lit(0))).alias("loads"),
-    )
+    old = current.select(KEY, TS, F.struct(*columns).alias("_row"), "loads", F.lit(True).alias("_old"))
+    new = _row_per_load(batch, columns).withColumn("_old", F.lit(None).cast("boolean"))
+    return _newest(_unseen(old.unionByName(new), "_old"), columns)
 
 
 def snapshot_diff(raw: DataFrame, date_a, date_b, fields: Sequence[str] = SOURCE_FIELDS) -> DataFrame:

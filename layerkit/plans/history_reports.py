@@ -10,16 +10,38 @@ from pyspark.sql import functions as F
 from layerkit.operators import history
 from layerkit.plans import presets
 from layerkit.schemas import RAW_COLUMNS
+from layerkit.sources.tables import workspace
+
+
+def _newest_load(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The loads so far, and the newest one."""
+    newest = raw.agg(F.max(F.unix_micros(history.TS))).first()[0]
+    is_newest = F.col(history.TS).eqNullSafe(F.timestamp_micros(F.lit(newest).cast("long")))
+    return raw.where(~is_newest), raw.where(is_newest)
+
+
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    folder = workspace(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def current_breweries_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One current row per brewery id, newest load winning, with its load count."""
-    return history.current_rows(presets.landing(spark, tables_dir))
+    """One current row per brewery id, newest load winning, with its load count.
+
+    The newest load is upserted into the stored table of all loads before it.
+    """
+    earlier, newest = _newest_load(presets.landing(spark, tables_dir))
+    return history.upsert(_stored(history.current_rows(earlier), "current_breweries"), newest)
 
 
 def brewery_history_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Validity-interval history per brewery id."""
-    return history.versions(presets.landing(spark, tables_dir))
+    """Validity-interval history per brewery id.
+
+    The newest load is merged into the stored history of all loads before it.
+    """
+    earlier, newest = _newest_load(presets.landing(spark, tables_dir))
+    return history.merge_loads(_stored(history.versions(earlier), "brewery_history"), newest)
 
 
 def attribute_changes(spark: SparkSession, tables_dir: str) -> DataFrame:

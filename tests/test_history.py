@@ -74,11 +74,18 @@ def test_versions_skip_ambiguous_loads_and_close_intervals(spark):
     assert norm == [(v, f.replace(tzinfo=None), t and t.replace(tzinfo=None), n) for v, f, t, n in want]
 
 
-def test_close_and_append_matches_full_rebuild(spark):
+def test_merged_loads_match_a_full_rebuild(spark):
     rows = [row("a", "x", 1), row("a", "y", 2), row("b", "p", 2), row("a", "y", 3), row("b", "q", 3)]
     raw = spark.createDataFrame(rows, RAW_SCHEMA)
     full = history.versions(raw)
     built = history.versions(raw.where(F.col("ingestion_date") == F.lit(dt.date(2025, 1, 1))))
-    for day in (2, 3):
-        built = history.close_and_append(built, raw.where(F.col("ingestion_date") == F.lit(dt.date(2025, 1, day))))
+    for day in (2, 3, 1, 2, 3):  # merging a load again changes nothing
+        built = history.merge_loads(built, raw.where(F.col("ingestion_date") == F.lit(dt.date(2025, 1, day))))
     assert sorted(map(tuple, built.select(*full.columns).collect())) == sorted(map(tuple, full.collect()))
+
+
+def test_no_raw_row_is_sorted_before_the_first_shuffle(spark, sf0001):
+    for make in (history.load_values, history.current_rows):
+        plan = make(presets.landing(spark, sf0001))._jdf.queryExecution().sparkPlan().toString()
+        nearest_scan = [line for line in plan.splitlines() if "Aggregate" in line][-1]
+        assert "HashAggregate" in nearest_scan
