@@ -113,12 +113,18 @@ def page_walk(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def raw_records(responses: DataFrame, runs: DataFrame, default_cap: int = DEFAULT_MAX_RECORDS) -> DataFrame:
-    """Raw-layer rows of every run: the first ``cap`` walked records as strings,
-    stamped with the run's start instant and its UTC date."""
+    """Raw-layer rows of every run, see :func:`run_records`."""
+    return run_records(responses, runs, default_cap).drop("run_id")
+
+
+def run_records(responses: DataFrame, runs: DataFrame, default_cap: int = DEFAULT_MAX_RECORDS) -> DataFrame:
+    """``run_id`` and raw-layer rows of every run: the first ``cap`` walked records
+    as strings, stamped with the run's start instant and its UTC date."""
     annotated, walked = page_walk(responses)
     capped = capped_walk(walked, run_caps(runs, default_cap))
     recs = walked_elements(annotated, capped, F.col("cap"))
     return recs.select(
+        "run_id",
         *SOURCE_FIELDS,
         F.col("started_at").alias("ingestion_timestamp"),
         utc_date("started_at").alias("ingestion_date"),

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -340,18 +341,25 @@ def object_store_roundtrip(
     return read_layer(spark, layer)
 
 
-def aggregate_history_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _loaded_on(spark: SparkSession, tables_dir: str, date) -> DataFrame:
+    """Landed records of one load date, or of all if ``date`` is None."""
+    raw = read_layer(spark, landing_layer(tables_dir))
+    return raw if date is None else raw.where(F.col("ingestion_date") == date_lit(date))
+
+
+def aggregate_history_by_date(spark: SparkSession, tables_dir: str, date=None, uri: str | None = None) -> DataFrame:
     """One aggregate snapshot per load date, over that date's clean rows only.
 
     Every date's snapshot is computed in the same pass and written with
-    partition overwrite, so a rerun for some dates replaces only those.
+    partition overwrite. Given a ``date`` and the ``uri`` of a history, only that
+    date's snapshot is replaced.
     """
-    raw = read_layer(spark, landing_layer(tables_dir))
+    raw = _loaded_on(spark, tables_dir, date)
     rows = _clean_all_dates(raw)
     snapshots = rows.groupBy("ingestion_date", "brewery_type", "country", "state", "city").agg(
         F.count(F.lit(1)).alias("breweries_qty")
     )
-    layer = gold(workspace(spark, "aggregate_history_by_date"))
+    layer = gold(uri or workspace(spark, "aggregate_history_by_date"))
     write_layer(snapshots, layer, PARTITIONS_IN_BATCH)
     return read_layer(spark, layer).select(
         "ingestion_date", "brewery_type", "country", "state", "city", "breweries_qty"
@@ -363,20 +371,21 @@ def _clean_all_dates(raw: DataFrame) -> DataFrame:
     return clean.clean_records(raw)
 
 
-def quality_history_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+def quality_history_by_date(spark: SparkSession, tables_dir: str, date=None, uri: str | None = None) -> DataFrame:
     """The six-row quality report of every load date's clean rows.
 
     All dates are checked in one pass: NULL counts per date from one
     aggregate, repeated ids per date from one pre-aggregated shuffle. A date
-    without clean rows still gets six rows of zeros.
+    without clean rows still gets six rows of zeros. Given a ``date`` and the
+    ``uri`` of a history, only that date's report is replaced.
     """
-    raw = read_layer(spark, landing_layer(tables_dir))
+    raw = _loaded_on(spark, tables_dir, date)
     rows = _clean_all_dates(raw)
     dates = raw.select(F.col("ingestion_date").alias("created_at")).distinct()
     report = quality.report_by(rows, "ingestion_date", presets.QUALITY_KEYS, presets.QUALITY_NOT_NULL)
     report = report.withColumnRenamed("ingestion_date", "created_at")
     full = quality.fill_missing_groups(report, dates, "created_at", presets.QUALITY_KEYS, presets.QUALITY_NOT_NULL)
-    layer = metrics(workspace(spark, "quality_history_by_date"))
+    layer = metrics(uri or workspace(spark, "quality_history_by_date"))
     write_layer(full.withColumn("datalake_layer", F.lit(presets.CHECKED_LAYER)), layer, PARTITIONS_IN_BATCH)
     return read_layer(spark, layer).select(
         "created_at", "metric", "column_or_keys", "invalid_count", "total_count", "pct_invalid", "datalake_layer"
@@ -399,31 +408,19 @@ def replay_runs_with_overwrite_modes(spark: SparkSession, tables_dir: str) -> Da
 
     Each run is one write: a run whose recorded mode is ``dynamic`` replaces
     only the load dates its batch holds, any other run replaces the whole
-    table. Runs from before the last whole-table overwrite cannot leave rows
-    behind, so they are skipped without changing the result.
+    table. All responses are decoded once, into a table partitioned by run.
     """
     runs = presets.runs(spark, tables_dir)
-    whole = F.coalesce(F.col("partition_overwrite") != PARTITIONS_IN_BATCH, F.lit(True))
-    last = runs.where(whole).agg(F.max(F.struct("started_at", "run_id")).alias("k")).first()["k"]
-    # Only runs from the last whole-table overwrite on can leave rows, so only
-    # their ids and modes reach the driver to order the writes.
-    contributing = runs
-    if last is not None:
-        after = (F.col("started_at") > F.lit(last["started_at"])) | (
-            (F.col("started_at") == F.lit(last["started_at"])) & (F.col("run_id") >= F.lit(last["run_id"]))
-        )
-        contributing = runs.where(after)
-    order = [
-        (r["run_id"], r["partition_overwrite"])
-        for r in contributing.select("run_id", "partition_overwrite", "started_at")
-        .orderBy("started_at", "run_id")
-        .collect()
-    ]
-    layer = bronze(workspace(spark, "replay_runs"))
+    root = workspace(spark, "replay_runs")
+    by_run = Layer(f"{root}/by-run", StructType(RAW_SCHEMA.fields + [StructField("run_id", LongType())]), ("run_id",))
+    write_layer(paging.run_records(presets.responses(spark, tables_dir), runs), by_run)
+    records = read_layer(spark, by_run)
+    layer = bronze(f"{root}/bronze")
     write_layer(spark.createDataFrame([], RAW_SCHEMA), layer, WHOLE_TABLE)
-    for run_id, mode in order:
-        scope = PARTITIONS_IN_BATCH if mode == PARTITIONS_IN_BATCH else WHOLE_TABLE
-        write_layer(_run_batch(spark, tables_dir, run_id), layer, scope)
+    # One row per run, to write them in order.
+    for run in runs.select("run_id", "partition_overwrite").orderBy("started_at", "run_id").collect():
+        scope = PARTITIONS_IN_BATCH if run["partition_overwrite"] == PARTITIONS_IN_BATCH else WHOLE_TABLE
+        write_layer(records.where(F.col("run_id") == run["run_id"]), layer, scope)
     return read_layer(spark, layer)
 
 
@@ -443,70 +440,58 @@ def catalog_report(
     """Run every enabled check of a quality catalog against the layer it names.
 
     The catalog is configuration (a handful of rows), read once on the driver
-    to build the plan. All NULL checks on one layer share a single aggregate;
-    each uniqueness check is one pre-aggregated shuffle. A check naming an
-    unknown layer or column is skipped and logged: the report never fails the
-    run.
+    to build the plans. All NULL checks on one layer share a single aggregate;
+    each uniqueness check is one pre-aggregated shuffle. The report never fails
+    the run: a check that names an unknown layer or column is skipped, one that
+    fails is left out, and both are logged.
     """
     entries = catalog.where(F.col("enabled") & (F.size("columns") > 0)).select(
         "check_id", "layer", "metric", "columns"
     ).collect()
-    parts = []
+    found: list[tuple] = []
+
+    def keep(layer_name: str, make: Callable[[], DataFrame], owners: dict[str, list[int]] | list[int]) -> None:
+        """Add the rows of one aggregate, at most a row per check and column."""
+        try:
+            for r in make().collect():
+                for check_id in owners[r["column_or_keys"]] if isinstance(owners, dict) else owners:
+                    found.append((check_id, *[r[c] for c in measures], layer_name, _as_date(run_date)))
+        except Exception:
+            log.exception("checks %s of %s failed", owners, layer_name)
+
+    measures = ("metric", "column_or_keys", "invalid_count", "total_count", "pct_invalid")
     for layer_name, rows in layer_rows.items():
-        checks = [e for e in entries if e["layer"] == layer_name]
-        known = set(rows.columns)
-        null_checks = [
-            (e["check_id"], c)
-            for e in checks
-            if e["metric"] == quality.NULLS
-            for c in e["columns"]
-            if c in known
-        ]
-        for e in checks:
-            missing = [c for c in e["columns"] if c not in known]
-            if missing:
-                log.warning("check %s skipped: %s has no columns %s", e["check_id"], layer_name, missing)
+        null_checks: dict[str, list[int]] = {}
+        for e in [e for e in entries if e["layer"] == layer_name]:
+            known = [c for c in e["columns"] if c in rows.columns]
+            if len(known) < len(e["columns"]):
+                log.warning("check %s: %s lacks some of the columns %s", e["check_id"], layer_name, e["columns"])
+            if e["metric"] == quality.NULLS:
+                for c in known:
+                    null_checks.setdefault(c, []).append(e["check_id"])
+            elif e["metric"] == quality.DUPLICATES and known == list(e["columns"]):
+                keep(layer_name, lambda: quality.uniqueness(rows, known), [e["check_id"]])
         if null_checks:
-            cols = sorted({c for _, c in null_checks})
-            owners = spark.createDataFrame(null_checks, "check_id long, column_or_keys string")
-            counts = quality.nulls(rows, cols)
-            # One row per catalog check: bounded by the catalog, not the data.
-            parts.append(
-                counts.join(F.broadcast(owners), "column_or_keys").withColumn("datalake_layer", F.lit(layer_name))
-            )
-        for e in checks:
-            if e["metric"] == quality.DUPLICATES and all(c in known for c in e["columns"]):
-                parts.append(
-                    quality.uniqueness(rows, list(e["columns"])).withColumns(
-                        {"check_id": F.lit(e["check_id"]).cast("long"), "datalake_layer": F.lit(layer_name)}
-                    )
-                )
-    cols = ["check_id", "metric", "column_or_keys", "invalid_count", "total_count", "pct_invalid", "datalake_layer"]
-    if not parts:
-        empty = spark.createDataFrame([], QUALITY_SCHEMA).withColumn("check_id", F.lit(None).cast("long"))
-        return empty.select(*cols, "created_at")
-    out = parts[0].select(*cols)
-    for p in parts[1:]:
-        out = out.unionByName(p.select(*cols))
-    return out.withColumn("created_at", date_lit(run_date))
+            keep(layer_name, lambda: quality.nulls(rows, sorted(null_checks)), null_checks)
+    names = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in QUALITY_SCHEMA.fields if f.name in measures)
+    report = spark.createDataFrame(found, f"check_id bigint, {names}, datalake_layer string, created_at date")
+    return report.select(*[f.name for f in CATALOG_REPORT_SCHEMA.fields])
 
 
 CATALOG_REPORT_SCHEMA = StructType([StructField("check_id", LongType(), True)] + QUALITY_SCHEMA.fields)
 
 
 def quality_report_from_catalog(spark: SparkSession, tables_dir: str, run_date=presets.PRESET_RUN_DATE) -> DataFrame:
-    """Run the enabled checks of the quality catalog on the raw, clean and
-    aggregate rows of one run and store them as one metrics table."""
-    raw = read_layer(spark, landing_layer(tables_dir))
-    cleaned = clean.clean_records(raw, run_date)
-    groups = summarize.count_by(cleaned).withColumn("ingestion_date", date_lit(run_date))
-    report = catalog_report(
-        spark,
-        presets.checks(spark, tables_dir),
-        {"bronze": raw, "silver": cleaned, "gold": groups},
-        run_date,
-    )
-    layer = Layer(workspace(spark, "quality_report_from_catalog"), CATALOG_REPORT_SCHEMA, ("datalake_layer", "created_at"))
+    """Run the enabled checks of the quality catalog on the stored raw, clean and
+    aggregate layers of one run and store them as one metrics table."""
+    root = workspace(spark, "quality_report_from_catalog")
+    source, stored = landing_layer(tables_dir), Layers.under(root)
+    clean_job(spark, source, stored.silver, run_date)
+    aggregate_job(spark, stored.silver, stored.gold, run_date)
+    checked = {"bronze": source, "silver": stored.silver, "gold": stored.gold}
+    rows = {name: read_layer(spark, layer) for name, layer in checked.items()}
+    report = catalog_report(spark, presets.checks(spark, tables_dir), rows, run_date)
+    layer = Layer(f"{root}/report", CATALOG_REPORT_SCHEMA, ("datalake_layer", "created_at"))
     write_layer(report, layer, PARTITIONS_IN_BATCH)
     return read_layer(spark, layer)
 
@@ -523,7 +508,8 @@ def live_ingest(
     """Fetch a paged API live, in parallel on executors, and land it as raw rows.
 
     Every record is stamped with one run instant (now, unless given) and its
-    UTC date. Returns the rows landed.
+    UTC date. To go on with a run that stopped, give its instant, the page to
+    restart from as ``first_page`` and the scope ``APPEND``. Returns the rows landed.
     """
     ts = timestamp_lit(run_ts or _dt.datetime.now(_dt.timezone.utc))
     records = read_pages(spark, url, max_records=max_records, **source_options)

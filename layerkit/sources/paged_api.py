@@ -3,15 +3,15 @@
 ``spark.read.format("paged_json").option("url", ...).load()`` plans
 ``ceil(max_records / page_size)`` pages and splits them into contiguous page
 ranges, one per task, so pages are fetched on executors and no record passes
-through the driver. A task fetches its pages in order and stops at its first
-short page; a task whose range starts past the end costs one request. Each
-request has a timeout and is retried with exponential backoff on timeouts,
+through the driver. Every planned page is fetched, whatever the pages before it
+held, so the records don't depend on how pages are dealt to tasks; a page past
+the end costs a request. Each request has a timeout and is retried with exponential backoff on timeouts,
 connection errors, 429 and 5xx answers, and on bodies that are not a JSON
 array; after the last retry the read fails.
 
 Options: ``url`` (with ``{page}`` and ``{per_page}`` placeholders, or a base URL
 that gets ``page`` and ``per_page`` query parameters), ``page_size`` (200),
-``max_records`` (1000), ``parallelism`` (4), ``timeout`` seconds (30),
+``max_records`` (1000, counted from page 1), ``first_page`` (1), ``parallelism`` (4), ``timeout`` seconds (30),
 ``retries`` (3), ``backoff`` seconds (1.0).
 """
 
@@ -94,14 +94,14 @@ class PageRange(InputPartition):
         self.last = last
 
 
-def plan_ranges(max_records: int, page_size: int, parallelism: int) -> list[tuple[int, int]]:
-    """Contiguous page ranges covering the pages ``max_records`` can need."""
-    pages = math.ceil(max_records / page_size) if max_records > 0 else 0
-    if pages == 0:
+def plan_ranges(max_records: int, page_size: int, parallelism: int, first_page: int = 1) -> list[tuple[int, int]]:
+    """Contiguous page ranges covering the pages from ``first_page`` on that ``max_records`` can need."""
+    last = math.ceil(max_records / page_size) if max_records > 0 else 0
+    pages = last - first_page + 1
+    if pages <= 0:
         return []
-    n = max(1, min(parallelism, pages))
-    size = math.ceil(pages / n)
-    return [(first, min(first + size - 1, pages)) for first in range(1, pages + 1, size)]
+    size = math.ceil(pages / max(1, min(parallelism, pages)))
+    return [(first, min(first + size - 1, last)) for first in range(first_page, last + 1, size)]
 
 
 class PagedJsonReader(DataSourceReader):
@@ -109,13 +109,14 @@ class PagedJsonReader(DataSourceReader):
         self.url = options["url"]
         self.page_size = int(options.get("page_size", 200))
         self.max_records = int(options.get("max_records", 1000))
+        self.first_page = int(options.get("first_page", 1))
         self.parallelism = int(options.get("parallelism", 4))
         self.timeout = float(options.get("timeout", 30))
         self.retries = int(options.get("retries", 3))
         self.backoff = float(options.get("backoff", 1.0))
 
     def partitions(self):
-        ranges = plan_ranges(self.max_records, self.page_size, self.parallelism)
+        ranges = plan_ranges(self.max_records, self.page_size, self.parallelism, self.first_page)
         return [PageRange(a, b) for a, b in ranges] or [PageRange(1, 0)]
 
     def read(self, partition: PageRange) -> Iterator[tuple]:
@@ -123,12 +124,9 @@ class PagedJsonReader(DataSourceReader):
             records = fetch_page(
                 page_url(self.url, page, self.page_size), self.timeout, self.retries, self.backoff
             )
-            for position, rec in enumerate(records):
-                if (page - 1) * self.page_size + position >= self.max_records:
-                    return
+            left = self.max_records - (page - 1) * self.page_size
+            for position, rec in enumerate(records[:left]):
                 yield (page, position, *[rec[f] for f in SOURCE_FIELDS])
-            if len(records) < self.page_size:
-                return
 
 
 class PagedJsonSource(DataSource):

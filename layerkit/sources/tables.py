@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 WHOLE_TABLE = "static"
 PARTITIONS_IN_BATCH = "dynamic"
+APPEND = "append"
 
 
 @dataclass(frozen=True)
@@ -79,7 +80,8 @@ def write_layer(df: DataFrame, layer: Layer, scope: str = WHOLE_TABLE, rebalance
     """Write ``df`` to the layer, partitioned by its partition columns.
 
     ``scope`` is ``"static"`` to replace the whole table, or ``"dynamic"`` to
-    replace only the partitions that ``df`` holds and keep all others.
+    replace only the partitions that ``df`` holds and keep all others, or
+    ``"append"`` to keep all rows.
     An empty batch writes no rows and raises no error.
 
     With ``rebalance`` rows of a partitioned layer are first rebalanced on
@@ -87,19 +89,18 @@ def write_layer(df: DataFrame, layer: Layer, scope: str = WHOLE_TABLE, rebalance
     files), and adaptive execution splits the partitions of hot values and
     merges small ones.
     """
-    if scope not in (WHOLE_TABLE, PARTITIONS_IN_BATCH):
+    if scope not in (WHOLE_TABLE, PARTITIONS_IN_BATCH, APPEND):
         raise ValueError(f"unknown overwrite scope {scope!r}")
     if scope == PARTITIONS_IN_BATCH and not layer.partition_by:
         raise ValueError("partition overwrite needs a partitioned layer")
     names = [f.name for f in layer.schema.fields]
     if rebalance and layer.partition_by:
         df = df.hint("rebalance", *layer.partition_by)
-    writer = (
-        df.select(*names)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", scope)
-        .options(**storage_options(layer))
-    )
+    writer = df.select(*names).write.options(**storage_options(layer))
+    if scope == APPEND:
+        writer = writer.mode("append")
+    else:
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", scope)
     if layer.partition_by:
         writer = writer.partitionBy(*layer.partition_by)
     writer.parquet(layer.uri)

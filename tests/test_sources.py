@@ -10,8 +10,10 @@ import urllib.error
 
 import pytest
 
+from layerkit.plans import layers
 from layerkit.sources import paged_api
 from layerkit.sources.paged_api import PageFetchError, fetch_page, plan_ranges, read_pages
+from layerkit.sources.tables import APPEND, read_layer, workspace
 
 
 def write_pages(folder, available, pages=6, page_size=200, missing=()):
@@ -39,6 +41,19 @@ def test_paging_and_caps(spark, tmp_path, available, max_records, expected):
         assert rows[0].longitude == "12.5"
 
 
+def test_short_page_and_restart_give_the_same_records_however_dealt(spark, tmp_path):
+    url = write_pages(tmp_path, 900)
+    (tmp_path / "page-2.json").write_text('[{"id": "short"}]')
+    want = [f"r{i}" for i in range(200)] + ["short"] + [f"r{i}" for i in range(400, 900)]
+    for parallelism in (1, 4):
+        rows = read_pages(spark, url, parallelism=parallelism, retries=0).orderBy("page", "position").collect()
+        assert [r.id for r in rows] == want
+    raw = layers.bronze(workspace(spark, "restarted"))
+    layers.live_ingest(spark, url, raw, max_records=400, retries=0)
+    layers.live_ingest(spark, url, raw, first_page=3, scope=APPEND, retries=0)
+    assert sorted(r.id for r in read_layer(spark, raw).collect()) == sorted(want)
+
+
 def test_missing_page_fails_after_retries(spark, tmp_path):
     url = write_pages(tmp_path, 450, missing=(2,))
     with pytest.raises(Exception, match="gave up"):

@@ -37,6 +37,30 @@ def test_pipeline_keeps_history_in_dated_layers(spark, sf0001):
         assert len({r["count"] for r in found}) == 1
 
 
+def test_rerun_of_one_date_leaves_the_others(spark, sf0001):
+    day = dt.date(2025, 12, 15)
+
+    def other_files(uri):
+        return {f for f in spark.read.parquet(uri).inputFiles() if str(day) not in f}
+
+    for run in (layers.aggregate_history_by_date, layers.quality_history_by_date):
+        uri = workspace(spark, run.__name__)
+        before, files = sorted(map(str, run(spark, sf0001, uri=uri).collect())), other_files(uri)
+        assert sorted(map(str, run(spark, sf0001, date=day, uri=uri).collect())) == before
+        assert files and other_files(uri) == files
+
+
+def test_failing_check_does_not_fail_the_report(spark, monkeypatch):
+    rows = spark.createDataFrame([("a", None), ("a", "x")], "id string, name string")
+    catalog = [(1, "bronze", "duplicates", ["id"], True), (2, "bronze", "NULLs", ["id", "name"], True), (3, "bronze", "NULLs", ["name"], True)]
+    catalog = spark.createDataFrame(catalog, "check_id long, layer string, metric string, columns array<string>, enabled boolean")
+    report = layers.catalog_report(spark, catalog, {"bronze": rows}, dt.date(2025, 12, 15))
+    assert sorted((r.check_id, r.column_or_keys) for r in report.collect()) == [(1, "id"), (2, "id"), (2, "name"), (3, "name")]
+    monkeypatch.setattr(layers.quality, "uniqueness", lambda rows, keys: rows.select(F.raise_error(F.lit("broken"))))
+    report = layers.catalog_report(spark, catalog, {"bronze": rows}, dt.date(2025, 12, 15))
+    assert {r.check_id for r in report.collect()} == {2, 3}
+
+
 def test_layer_with_its_own_storage_options_can_be_read_first(spark):
     for k in (1, 2):
         root = workspace(spark, f"mounted-{k}")
