@@ -19,6 +19,8 @@ LG_REGISTERS = 10
 #: Over three standard errors of a sketch with 2**LG_REGISTERS registers.
 MARGIN = 0.15
 BLANKS = " \t\r\f\v"
+#: Tasks among which the occurrences of one line are dealt.
+SALTS = 16
 
 
 def split_lines(docs: DataFrame) -> DataFrame:
@@ -30,6 +32,17 @@ def split_lines(docs: DataFrame) -> DataFrame:
     return found.select("doc_id", "body", "site", "at", F.struct(F.xxhash64("words"), F.hash("words")).alias("line"))
 
 
+def occurrences(lines: DataFrame, some: DataFrame, how: str = "inner") -> DataFrame:
+    """``lines`` joined with ``some``, a row for each of few lines.
+
+    A line may make up a large share of all, so its occurrences are dealt out by
+    document, and ``some`` goes to each of those tasks.
+    """
+    some = some.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    dealt = lines.withColumn("salt", F.pmod(F.hash("doc_id", "body"), F.lit(SALTS)))
+    return dealt.join(some, ["line", "salt"], how).drop("salt")
+
+
 def spread_lines(lines: DataFrame, sites: int = SITES) -> DataFrame:
     """``line`` and ``first`` (its first occurrence) of each line on ``sites`` or more sites."""
     spread = lines.groupBy("line").agg(
@@ -38,7 +51,7 @@ def spread_lines(lines: DataFrame, sites: int = SITES) -> DataFrame:
     )
     spread = stored(spread.where(F.col("about") >= sites * (1 - MARGIN)), "spread-lines")
     near = spread.where(F.col("about") <= sites * (1 + MARGIN)).select("line")
-    exact = lines.join(near, "line", "left_semi").groupBy("line", "site").count()
+    exact = occurrences(lines, near, "left_semi").groupBy("line", "site").count()
     exact = exact.groupBy("line").agg(F.count("site").alias("exactly"))
     spread = spread.join(exact, "line", "left")
     return spread.where(F.coalesce("exactly", "about") >= sites).select("line", "first")
@@ -68,7 +81,7 @@ def remove_boilerplate(docs: DataFrame, sites: int = SITES) -> DataFrame:
     docs = docs.drop("n_lines", "n_removed")
     lines = stored(split_lines(docs), "lines")
     spread = spread_lines(lines, sites)
-    gone = lines.join(spread, "line").where(F.struct("doc_id", "body", "at") != F.col("first"))
+    gone = occurrences(lines, spread).where(F.struct("doc_id", "body", "at") != F.col("first"))
     gone = gone.groupBy(F.col("doc_id").alias("_id"), F.col("body").alias("_body")).agg(F.collect_set("at").alias("_gone"))
     marked = docs.join(gone, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_body")), "left")
     return marked.select(
