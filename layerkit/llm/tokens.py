@@ -15,6 +15,9 @@ from tokenizers import Tokenizer
 from layerkit.llm.text import Texts, find_words, ragged
 
 MOST_WORDS = 2_000_000
+#: Words encoded in one call, and what parts them there: a word of one token.
+RUN = 500
+MARK = b" | "
 _open: dict[str, "WordTokenizer"] = {}
 
 
@@ -33,6 +36,7 @@ class WordTokenizer:
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.model = Tokenizer.from_file(path)
+        (self.mark,) = self.model.encode(MARK.decode(), add_special_tokens=False).ids
         self._forget()
 
     def _forget(self) -> None:
@@ -40,18 +44,41 @@ class WordTokenizer:
         self.start = self.length = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
-    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        if len(self.known) + len(words) > MOST_WORDS:
-            self._forget()
-        found = [e.ids for e in self.model.encode_batch_fast(words, add_special_tokens=False)]
-        length = np.fromiter(map(len, found), np.int64, len(found))
-        flat = np.fromiter((i for ids in found for i in ids), np.uint32, int(length.sum()))
-        known = np.concatenate([self.known, hashes])
-        order = np.argsort(known)
-        self.known = known[order]
-        self.start = np.concatenate([self.start, len(self.ids) + np.cumsum(length) - length])[order]
-        self.length = np.concatenate([self.length, length])[order]
-        self.ids = np.concatenate([self.ids, flat])
+    def _ids(self, texts: Texts, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words end to end, and how many each word has.
+
+        Many words are encoded as one text, with a mark after each. Should a word hold
+        the mark itself, its run of words is encoded word by word.
+        """
+        mark = np.frombuffer(MARK, np.uint8)
+        ids, length = [], []
+        runs = []
+        for a in range(0, len(starts), RUN):
+            size = ends[a : a + RUN] - starts[a : a + RUN] + len(mark)
+            data = texts.data.take(ragged(starts[a : a + RUN], size), mode="clip")
+            data[(np.cumsum(size)[:, None] - np.arange(len(mark), 0, -1))] = mark
+            runs.append(data.tobytes().decode())
+        for a, found in zip(range(0, len(starts), RUN), self.model.encode_batch_fast(runs, add_special_tokens=False)):
+            own = np.array(found.ids, np.uint32)
+            marks = np.flatnonzero(own == self.mark)
+            n = len(starts[a : a + RUN])
+            if len(marks) == n:
+                ids.append(np.delete(own, marks))
+                length.append(np.diff(marks, prepend=-1) - 1)
+            else:
+                words = [texts.data[x:y].tobytes().decode() for x, y in zip(starts[a : a + RUN], ends[a : a + RUN])]
+                each = [e.ids for e in self.model.encode_batch_fast(words, add_special_tokens=False)]
+                ids.append(np.array([i for e in each for i in e], np.uint32))
+                length.append(np.array([len(e) for e in each], np.int64))
+        return np.concatenate(ids), np.concatenate(length)
+
+    def _learn(self, hashes: np.ndarray, ids: np.ndarray, length: np.ndarray) -> None:
+        """Add words in the order of their hashes."""
+        at = np.searchsorted(self.known, hashes)
+        self.known = np.insert(self.known, at, hashes)
+        self.start = np.insert(self.start, at, len(self.ids) + np.cumsum(length) - length)
+        self.length = np.insert(self.length, at, length)
+        self.ids = np.concatenate([self.ids, ids])
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end, and where each text's ids start (one more at the end)."""
@@ -66,9 +93,7 @@ class WordTokenizer:
             if len(self.known) + new.sum() > MOST_WORDS:
                 self._forget()
                 new[:] = True
-            data = texts.data.tobytes()
-            spans = zip(words.starts[one[new]], words.ends[one[new]])
-            self._learn(distinct[new], [data[a:b].decode("utf-8", "replace") for a, b in spans])
+            self._learn(distinct[new], *self._ids(texts, words.starts[one[new]], words.ends[one[new]]))
             at = np.searchsorted(self.known, distinct)
         start, length = self.start[at][which], self.length[at][which]
         bounds = np.concatenate([[0], np.cumsum(length)])[words.first]
