@@ -1,12 +1,9 @@
-"""Near-duplicate detection with MinHash and locality-sensitive hashing.
+"""Near-duplicate texts within blocks, found through their rarest trigrams.
 
-Texts become sets of character trigrams; each set gets a MinHash signature
-of ``num_hashes`` built-in 64-bit hashes, and the signature is cut into
-``bands`` bands. Two listings of the same block that agree on a whole band
-share a bucket. Rather than emitting every pair in a bucket (quadratic for a
-hot block), each member is paired with the bucket's least key, so a bucket
-of ``m`` members yields ``m - 1`` candidates; together the stars connect every
-bucket. Candidates are then verified by their exact Jaccard similarity.
+Texts become sets of character trigrams. Two sets that are similar enough must
+share one of each other's rarest members, so only texts of a block that do are
+compared, by their exact Jaccard similarity. No matching pair of texts is lost. Keys
+with the same text count as one, so copies don't multiply.
 """
 
 from __future__ import annotations
@@ -38,54 +35,51 @@ def trigrams(norm: str) -> Column:
     )
 
 
-def near_duplicates(
-    items: DataFrame,
-    key: str,
-    block: list[str],
-    text: str,
-    num_hashes: int = 24,
-    bands: int = 12,
-    threshold: float = 0.7,
-) -> DataFrame:
+def rare_grams(docs: DataFrame, threshold: float) -> DataFrame:
+    """``_block``, ``_doc``, ``size`` and ``gram``: each text's rarest trigrams.
+
+    Two sets with a Jaccard similarity of ``threshold`` share so many members
+    that, in any common order, each one's first ``size * (1 - threshold) + 1``
+    hold a shared one. With the rarest first, few other texts share them.
+    """
+    grams = docs.select("_block", "_doc", F.size("grams").alias("size"), F.explode("grams").alias("gram"))
+    counts = grams.groupBy("gram").count()
+    ordered = grams.join(counts, "gram").groupBy("_block", "_doc", "size").agg(F.array_sort(F.collect_list(F.struct("count", "gram"))).alias("g"))
+    # The small addend keeps rounding from shortening the list.
+    first = (F.floor(F.col("size") * (1 - threshold) + 1e-6) + 1).cast("int")
+    return ordered.select("_block", "_doc", "size", F.explode(F.slice("g", F.lit(1), first)["gram"]).alias("gram"))
+
+
+def near_duplicates(items: DataFrame, key: str, block: list[str], text: str, threshold: float = 0.7) -> DataFrame:
     """Pairs ``key_a < key_b`` of one block whose trigram sets have Jaccard
     similarity of at least ``threshold``, with that ``similarity``.
 
-    ``items`` holds one row per (key, text); a key with several texts is
-    compared through each of them and its best similarity is kept.
+    ``items`` holds one row per (key, text); a key may have several texts. Every
+    two different texts that match give a pair of their least keys, and keys
+    with the same text are each paired with the least of them, so all keys that
+    match are connected. A NULL in a block column equals another NULL.
     """
-    if num_hashes % bands:
-        raise ValueError("num_hashes must be a multiple of bands")
-    rows = num_hashes // bands
-    # distinct() both removes repeated listings and stops the normalisation
-    # from being inlined into the trigram lambda below.
-    texts = items.select(key, *block, normalise(text).alias("_norm")).distinct()
-    # No filter on the trigrams here: pushed below distinct() it would inline
-    # the normalisation into the lambda. A padded text always has a trigram.
-    docs = texts.select(key, *block, trigrams("_norm").alias("grams"))
-    # Reused by four branches below: materialise once in the checkpoint folder.
-    docs = docs.withColumn("_doc", F.xxhash64(key, "grams")).checkpoint()
-    shingles = docs.select("_doc", F.explode("grams").alias("g"))
-    hashes = [F.xxhash64(F.lit(i), F.col("g")) for i in range(num_hashes)]
-    sig = shingles.groupBy("_doc").agg(*[F.min(h).alias(f"h{i}") for i, h in enumerate(hashes)])
-    band_keys = F.array(
-        *[
-            F.struct(F.lit(b).alias("band"), F.xxhash64(*[F.col(f"h{b * rows + r}") for r in range(rows)]).alias("bucket"))
-            for b in range(bands)
-        ]
-    )
     # Structs with equal fields are equal even where a field is NULL.
-    members = docs.select("_doc", key, *block, F.struct(*block).alias("_block"))
-    members = members.join(sig.select("_doc", F.inline(band_keys)), "_doc")
-    reps = members.groupBy("_block", "band", "bucket").agg(F.min(key).alias("_rep"))
-    linked = members.join(reps, ["_block", "band", "bucket"]).where(F.col(key) != F.col("_rep"))
-    cand = linked.select(*block, F.col("_rep").alias("key_a"), F.col(key).alias("key_b"), F.col("_doc").alias("_doc_b")).distinct()
-    a_docs = docs.select(*[F.col(b).alias(f"_a_{b}") for b in block], F.col(key).alias("key_a"), F.col("grams").alias("grams_a"))
-    cand = cand.join(docs.select("_doc", F.col("grams").alias("grams_b")).withColumnRenamed("_doc", "_doc_b"), "_doc_b")
-    cond = F.col("key_a") == F.col("_k")
-    for b in block:
-        cond = cond & F.col(b).eqNullSafe(F.col(f"_a_{b}"))
-    paired = cand.join(a_docs.withColumnRenamed("key_a", "_k"), cond)
-    inter = F.size(F.array_intersect("grams_a", "grams_b"))
-    union = F.size(F.array_union("grams_a", "grams_b"))
-    scored = paired.withColumn("similarity", inter / union).where(F.col("similarity") >= threshold)
-    return scored.groupBy(*block, "key_a", "key_b").agg(F.max("similarity").alias("similarity"))
+    texts = items.select(F.col(key).alias("_key"), F.struct(*block).alias("_block"), normalise(text).alias("_norm")).distinct().checkpoint()
+    # Grouping also stops the normalisation from being inlined into the trigram lambda.
+    least = texts.groupBy("_block", "_norm").agg(F.min("_key").alias("_least"))
+    docs = least.select("_block", "_least", F.xxhash64("_block", "_norm").alias("_doc"), trigrams("_norm").alias("grams")).checkpoint()
+    rare = rare_grams(docs, threshold).checkpoint()
+    a, b = (rare.select("_block", "gram", F.col("_doc").alias(f"_doc_{x}"), F.col("size").alias(f"size_{x}")) for x in "ab")
+    near = a.join(b, ["_block", "gram"]).where(
+        (F.col("_doc_a") < F.col("_doc_b"))
+        & (F.least("size_a", "size_b") >= F.greatest("size_a", "size_b") * threshold - 1e-6)
+    )
+    near = near.select("_doc_a", "_doc_b").distinct()
+    for x in "ab":
+        near = near.join(docs.select(*[F.col(c).alias(f"{c}_{x}") for c in ("_doc", "_block", "_least", "grams")]), f"_doc_{x}")
+    similarity = F.size(F.array_intersect("grams_a", "grams_b")) / F.size(F.array_union("grams_a", "grams_b"))
+    near = near.select(F.col("_block_a").alias("_block"), "_least_a", "_least_b", similarity.alias("similarity")).where(F.col("similarity") >= threshold)
+    same = texts.join(least, ["_block", "_norm"])
+    pairs = near.unionByName(same.select("_block", F.col("_least").alias("_least_a"), F.col("_key").alias("_least_b"), F.lit(1.0).alias("similarity")))
+    pairs = pairs.where(F.col("_least_a") != F.col("_least_b"))
+    return pairs.groupBy(
+        *[F.col("_block")[c].alias(c) for c in block],
+        F.least("_least_a", "_least_b").alias("key_a"),
+        F.greatest("_least_a", "_least_b").alias("key_b"),
+    ).agg(F.max("similarity").alias("similarity"))

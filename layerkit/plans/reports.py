@@ -549,8 +549,8 @@ def fuzzy_listing_matches(spark, tables_dir, threshold: float = 0.7) -> DataFram
     the same standardised country, state and city.
 
     Each distinct (id, name, address) listing is compared by the Jaccard
-    similarity of its character trigrams; candidates come from MinHash LSH,
-    so no block is compared pair by pair.
+    similarity of its character trigrams. Only listings that share one of their
+    rarest trigrams are compared, which loses no match.
     """
     df = presets.landing(spark, tables_dir).where(present("id") & F.col("name").isNotNull())
     address = F.coalesce("address_1", trim_spaces("street"), "address_2", "address_3", F.lit(""))

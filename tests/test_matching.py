@@ -40,6 +40,16 @@ def test_pairs_are_verified_and_duplicates_found(spark):
     assert not any("c1" in p for p in got)
 
 
+def test_members_that_match_only_each_other(spark):
+    """Two listings match each other but not the least id; copies and a missing city count too."""
+    rows = [("a", None, "Alder Creek Brewing"), ("b", None, "Alder Creek Taproom House"), ("c", None, "Alder Creek Taproom Houses")]
+    rows += [(f"d{i}", None, "Birch Hollow Ales") for i in range(4)]
+    df = spark.createDataFrame(rows, "id string, city string, listing string")
+    got = {(r.key_a, r.key_b) for r in matching.near_duplicates(df, "id", ["city"], "listing").collect()}
+    assert got == {("b", "c"), ("d0", "d1"), ("d0", "d2"), ("d0", "d3")}
+    assert matching.near_duplicates(df.limit(0), "id", ["city"], "listing").count() == 0
+
+
 def test_query_pairs_stay_in_block(spark):
     got = reports.fuzzy_listing_matches(spark, data_dir("sf0.01")).collect()
     assert all(r.id_a < r.id_b and r.similarity >= 0.7 for r in got)
@@ -72,9 +82,7 @@ def test_query_recall_against_all_pairs(spark):
         text = name.strip(" ") + " | " + address
         listings.setdefault((std(country), std(state), std(city)), set()).add((id_, grams(text)))
     truth = set()
-    for block, items in listings.items():
-        if None in block:
-            continue
+    for items in listings.values():
         items = sorted(items, key=lambda x: x[0])
         for i in range(len(items)):
             for j in range(i + 1, len(items)):
@@ -95,7 +103,7 @@ def test_query_recall_against_all_pairs(spark):
         parent[find(r.id_a)] = find(r.id_b)
     assert truth, "the data should contain near-duplicate listings"
     connected = sum(1 for a, b in truth if find(a) == find(b))
-    assert connected / len(truth) >= 0.95
+    assert connected == len(truth)
     reported = {(r.id_a, r.id_b) for r in got}
     assert reported <= truth
     assert all(r.similarity >= 0.7 for r in got)
