@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from layerkit.llm.simhash import merge_labels
 from layerkit.llm.store import stored
 from layerkit.operators.graph import link_components
 
@@ -162,7 +163,7 @@ def _build(group: pa.Table) -> pa.Table:
 
 
 def links(nodes: DataFrame, cosine: float = COSINE) -> DataFrame:
-    """``id``, ``n_links`` (vectors linked to it) and ``least`` (least linked id) found in each shard."""
+    """``id``, ``n_links`` (vectors linked to it) and ``least`` (least id reachable) found in each shard."""
     sharded = _sharded(nodes)
     graph = sharded.groupBy("label", "shard").applyInArrow(_build, "id bigint, next bigint")
     graph = graph.groupBy("id").agg(F.collect_set("next").alias("next"))
@@ -184,14 +185,16 @@ def links(nodes: DataFrame, cosine: float = COSINE) -> DataFrame:
         own, at, place = (x[place < MOST_NEIGHBOURS] for x in (own, at, place))
         graph = np.full((len(ids), int(place.max(initial=0)) + 1), -1)
         graph[own, place] = at
-        out = []
+        labels, counts = np.arange(len(ids)), np.zeros(len(ids), np.int64)
         for a in range(0, len(ids), QUERIES):
             queries = np.arange(a, min(a + QUERIES, len(ids)))
             found = search(unit, graph, queries, cosine)
             found[np.arange(len(queries)), queries] = False
             counted = found & ((before[queries, None] != before) | (before < 0))
-            out.append((ids[queries], counted @ copies, np.where(found.any(1), ids[found.argmax(1)], ids[queries])))
-        return pa.table(dict(zip(("id", "n_links", "least"), map(np.concatenate, zip(*out)))))
+            counts[queries] = counted @ copies
+            one, other = np.nonzero(found)
+            labels = merge_labels(labels, queries[one], other)
+        return pa.table({"id": ids, "n_links": counts, "least": ids[labels]})
 
     joined = sharded.join(graph, "id", "left")
     return joined.groupBy("label", "shard").applyInArrow(find, "id bigint, n_links bigint, least bigint")

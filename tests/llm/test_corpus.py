@@ -180,6 +180,15 @@ def test_vectors_reach_the_links_of_all_pairs(spark):
     assert all(got[k].n_links == 0 and got[k].kept for k in range(5001, 5005))
 
 
+def test_vectors_in_a_chain_are_one_component(spark):
+    # By angle, the ids lie in the order 1, 3, 4, 2, and only neighbours link.
+    angles = {1: 0, 3: 10, 4: 20, 2: 30, 7: 90, 6: 100}
+    rows = [(k, [math.cos(math.radians(a)), math.sin(math.radians(a))], 0) for k, a in angles.items()]
+    got = by_id(vectors.near_duplicates(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int")))
+    assert {k: r.component_id for k, r in got.items()} == {1: 1, 2: 1, 3: 1, 4: 1, 6: 6, 7: 6}
+    assert {k for k, r in got.items() if r.kept} == {1, 6}
+
+
 def test_scores(docs, none):
     words = {k: (t or "").encode().lower().split() + [None] for k, t in enumerate(TEXTS)}
     count = Counter(w for k, ws in words.items() if zlib.crc32(str(k).encode()) % 10 for w in ws)
