@@ -1,20 +1,16 @@
-"""Near-duplicate embeddings through a robust-pruned neighbour graph.
+"""Near-duplicate embeddings by comparing all vectors of a label.
 
-Vectors of one label are dealt to the shards of their nearest centroids, so shards
-overlap. Each shard links every vector to a few others: of its near ones and some
-far ones a neighbour is kept unless one kept before it lies much nearer to that
-neighbour. The lists of all shards are united. Then every shard searches: from the shard's
-medoid a beam moves greedily towards each vector, and from what is in range
-the search spreads along the graph for as long as it finds more. All pairs found
-are verified in double precision.
+The vectors of a label are dealt by hash to blocks of bounded size, and a task compares two
+blocks, or one with itself, so every pair meets exactly once and no link is lost,
+however dense a group is. Products are taken in single precision; those too close to
+the threshold for it are taken again in double precision. A task returns how many links
+each vector has and a spanning star of every group, not the pairs.
 
 Equal vectors are one node that counts as many.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,94 +21,67 @@ from layerkit.llm.store import stored
 from layerkit.operators.graph import link_components
 
 COSINE = 0.98
-SHARD = 1500
-MOST_CENTROIDS = 4096
-SAMPLES = 16
-OVERLAP = 2
-NEAR, FAR, DEGREE = 48, 16, 16
-ALPHA = 1.2
-BEAM = 8
-#: United lists are read this far: a hub's neighbours have lists of their own.
-MOST_NEIGHBOURS = 64
-QUERIES = 128
-FRONTIER = 10_000
-NODE = "label string, shard int, id bigint, copies bigint, unit array<double>, shards array<int>"
+#: Numbers in the vectors of a block.
+BLOCK_VALUES = 4_000_000
+#: Products held at once.
+MOST_PRODUCTS = 8_000_000
+UNSURE_AT_ONCE = 100_000
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.sqrt((vectors * vectors).sum(1, keepdims=True))
 
 
-def centroids(sample: np.ndarray, k: int, rounds: int = 5) -> np.ndarray:
-    """Spherical k-means over a sample."""
-    centres = sample[np.linspace(0, len(sample) - 1, k).astype(int)]
-    for _ in range(rounds):
-        own = (sample @ centres.T).argmax(1)
-        sums = np.zeros_like(centres)
-        np.add.at(sums, own, sample)
-        held = np.sqrt((sums * sums).sum(1)) > 0
-        centres = np.where(held[:, None], sums / np.maximum(np.sqrt((sums * sums).sum(1, keepdims=True)), 1e-12), centres)
-    return centres
-
-
-def neighbours(unit: np.ndarray, seed: int = 0) -> np.ndarray:
-    """``DEGREE`` neighbours of every row after robust pruning; -1 where there are fewer."""
-    n = len(unit)
-    near = min(NEAR, n - 1)
-    if near < 1:
-        return np.full((n, DEGREE), -1)
-    pool = np.empty((n, near), np.int64)
-    for a in range(0, n, 512):
-        close = unit[a : a + 512] @ unit.T
-        close[np.arange(len(close)), a + np.arange(len(close))] = -2
-        pool[a : a + 512] = np.argpartition(-close, near - 1, 1)[:, :near]
-    pool = np.concatenate([pool, np.random.default_rng(seed).integers(0, n, (n, FAR))], 1)
-    distance = 1 - np.einsum("nd,nkd->nk", unit, unit[pool])
-    distance[pool == np.arange(n)[:, None]] = np.inf
-    found = np.full((n, DEGREE), -1)
-    for k in range(DEGREE):
-        best = distance.argmin(1)
-        there = np.isfinite(distance[np.arange(n), best])
-        pick = pool[np.arange(n), best]
-        found[there, k] = pick[there]
-        apart = 1 - np.einsum("nd,nkd->nk", unit[pick], unit[pool])
-        distance[ALPHA * apart <= distance] = np.inf
-        distance[np.arange(n), best] = np.inf
+def _linked(close: np.ndarray, left: np.ndarray, right: np.ndarray, cosine: float, margin: float) -> np.ndarray:
+    """Which rows of ``left`` and ``right`` link, given their products to within ``margin``."""
+    found = close >= cosine
+    a, b = np.nonzero(np.abs(close - cosine) <= margin)
+    for k in range(0, len(a), UNSURE_AT_ONCE):
+        x, y = a[k : k + UNSURE_AT_ONCE], b[k : k + UNSURE_AT_ONCE]
+        found[x, y] = np.einsum("nd,nd->n", left[x], right[y]) >= cosine
     return found
 
 
-def search(unit: np.ndarray, graph: np.ndarray, queries: np.ndarray, cosine: float) -> np.ndarray:
-    """Which rows were found within ``cosine`` of each query row, as a table of booleans."""
-    n, q = len(unit), len(queries)
-    medoid = int((unit @ unit.mean(0)).argmax())
-    rows = np.arange(q)[:, None]
-    score = np.full((q, n), -2.0)
-    done = np.zeros((q, n), bool)
-    score[:, medoid] = unit[queries] @ unit[medoid]
-    score[np.arange(q), queries] = 1.0
+def _join(labels: np.ndarray, rows: np.ndarray, others: np.ndarray, found: np.ndarray) -> np.ndarray:
+    """``labels`` after joining all that ``found`` links, without a list of all pairs.
+
+    Each time every row and every column joins one other group that it links to, so the
+    number of groups left to join at least halves.
+    """
     while True:
-        ranked = np.where(done, -2.0, score)
-        # The best unvisited rows: a beam at first, then all in range.
-        top = np.argpartition(-score, min(BEAM, n) - 1, 1)[:, : min(BEAM, n)]
-        go = ranked >= cosine
-        go[rows, top] |= ranked[rows, top] > -2
-        a, b = np.nonzero(go)
+        apart = found & (labels[rows][:, None] != labels[others])
+        a, b = np.flatnonzero(apart.any(1)), np.flatnonzero(apart.any(0))
         if not len(a):
-            return score >= cosine
-        done[a, b] = True
-        for c in range(0, len(a), FRONTIER):
-            to = graph[b[c : c + FRONTIER]]
-            query, to = np.repeat(a[c : c + FRONTIER], to.shape[1]), to.reshape(-1)
-            new = (to >= 0) & (score[query, to] == -2)
-            query, to = np.divmod(np.unique(query[new] * n + to[new]), n)
-            score[query, to] = np.einsum("nd,nd->n", unit[queries[query]], unit[to])
+            return labels
+        one = np.concatenate([rows[a], rows[apart[:, b].argmax(0)]])
+        labels = merge_labels(labels, one, np.concatenate([others[apart[a].argmax(1)], others[b]]))
 
 
-def _table(group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    ids = group.column("id").to_numpy()
-    order = np.argsort(ids)
-    flat = group.column("unit").combine_chunks().flatten().to_numpy()
-    return order, flat.reshape(len(ids), -1)[order]
+def compare(unit: np.ndarray, copies: np.ndarray, left: np.ndarray, right: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """How many vectors each row links to, and the first row of its group.
+
+    Rows of ``left`` are compared with those of ``right``; if both are all rows, each pair is taken once.
+    """
+    labels, counts = np.arange(len(unit)), np.zeros(len(unit), np.int64)
+    single = unit.astype(np.float32)
+    margin = (unit.shape[1] + 4) * 2.0**-23  # bounds the rounding of a product in single precision
+    same = len(left) == len(right) == len(unit)
+    step = max(1, MOST_PRODUCTS // max(len(right), 1))
+    for k in range(0, len(left), step):
+        rows, others = left[k : k + step], right[k:] if same else right
+        close = single[rows] @ single[others].T
+        if same:
+            close[np.tril_indices(len(rows), 0, len(others))] = -2
+        near = close >= cosine - margin
+        a, b = np.flatnonzero(near.any(1)), np.flatnonzero(near.any(0))
+        if not len(a):
+            continue
+        rows, others = rows[a], others[b]
+        found = _linked(close[np.ix_(a, b)], unit[rows], unit[others], cosine, margin)
+        counts[rows] += found @ copies[others]
+        counts[others] += copies[rows] @ found
+        labels = _join(labels, rows, others, found)
+    return counts, labels
 
 
 def _nodes(rows: DataFrame) -> DataFrame:
@@ -126,78 +95,30 @@ def _nodes(rows: DataFrame) -> DataFrame:
     return stored(nodes, "vectors")
 
 
-def _sharded(nodes: DataFrame) -> DataFrame:
-    """A row for each node and shard."""
-    sizes = nodes.groupBy("label").agg(F.count(F.lit(1)).alias("n"), F.first(F.size("vector")).alias("d"))
-    most = {r.d: r.n for r in sizes.groupBy("d").agg(F.max("n").alias("n")).collect()}
-    centres = {}
-    for d, n in most.items():
-        k = min(MOST_CENTROIDS, -(-n // SHARD))
-        own = nodes.where(F.size("vector") == d).orderBy(F.xxhash64("id"), "id").limit(SAMPLES * k) if k > 1 else None
-        centres[d] = centroids(unit_rows(np.array([r.vector for r in own.select("vector").collect()], float)), k) if k > 1 else np.zeros((1, d))
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for label, vector, i, copies in zip(*(c.to_pylist() for c in batch.columns)):
-                v = np.array(vector, float)
-                v = v / np.abs(v).max()
-                v /= np.sqrt(v @ v)
-                near = centres[len(v)] @ v
-                shards = np.sort(np.argsort(-near)[:OVERLAP]).tolist()
-                rows += [(label, s, i, copies, v, shards) for s in shards]
-            if rows:
-                kinds = (pa.string(), pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.float64()), pa.list_(pa.int32()))
-                yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=["label", "shard", "id", "copies", "unit", "shards"])
-
-    return stored(nodes.select("label", "vector", "id", "copies").mapInArrow(deal, NODE), "shards")
-
-
-def _build(group: pa.Table) -> pa.Table:
-    order, unit = _table(group)
-    ids = group.column("id").to_numpy()[order]
-    graph = neighbours(unit)
-    a, k = np.nonzero(graph >= 0)
-    b = graph[a, k]
-    return pa.table({"id": np.concatenate([ids[a], ids[b]]), "next": np.concatenate([ids[b], ids[a]])})
-
-
 def links(nodes: DataFrame, cosine: float = COSINE) -> DataFrame:
-    """``id``, ``n_links`` (vectors linked to it) and ``least`` (least id reachable) found in each shard."""
-    sharded = _sharded(nodes)
-    graph = sharded.groupBy("label", "shard").applyInArrow(_build, "id bigint, next bigint")
-    graph = graph.groupBy("id").agg(F.collect_set("next").alias("next"))
+    """``id``, ``n_links`` (vectors linked to it) and ``least`` (least id reachable) by each two blocks.
+
+    Vectors without links are left out.
+    """
+    size = F.count(F.lit(1)) * F.first(F.size("vector"))
+    # Few labels need more than one block: at most one for each full block.
+    large = nodes.groupBy("label").agg(F.ceil(size / BLOCK_VALUES).cast("int").alias("blocks")).where(F.col("blocks") > 1)
+    dealt = nodes.join(F.broadcast(large), "label", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    dealt = dealt.select("label", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"), "block", "id", "copies", "vector")
 
     def find(group: pa.Table) -> pa.Table:
-        order, unit = _table(group)
-        group = group.take(pa.array(order))
-        ids, copies = group.column("id").to_numpy(), group.column("copies").to_numpy()
-        shard = group.column("shard")[0].as_py()
-        shards = [set(x) for x in group.column("shards").to_pylist()]
-        # A pair that meets in several shards counts in the first of them.
-        before = np.array([min(x) if min(x) < shard else -1 for x in shards])
-        after = group.column("next").to_pylist()
-        flat = np.array([x for xs in after for x in xs or ()], np.int64)
-        own = np.repeat(np.arange(len(ids)), [len(x or ()) for x in after])
-        at = np.minimum(np.searchsorted(ids, flat), len(ids) - 1)
-        own, at = own[ids[at] == flat], at[ids[at] == flat]
-        place = np.arange(len(own)) - np.searchsorted(own, own)
-        own, at, place = (x[place < MOST_NEIGHBOURS] for x in (own, at, place))
-        graph = np.full((len(ids), int(place.max(initial=0)) + 1), -1)
-        graph[own, place] = at
-        labels, counts = np.arange(len(ids)), np.zeros(len(ids), np.int64)
-        for a in range(0, len(ids), QUERIES):
-            queries = np.arange(a, min(a + QUERIES, len(ids)))
-            found = search(unit, graph, queries, cosine)
-            found[np.arange(len(queries)), queries] = False
-            counted = found & ((before[queries, None] != before) | (before < 0))
-            counts[queries] = counted @ copies
-            one, other = np.nonzero(found)
-            labels = merge_labels(labels, queries[one], other)
-        return pa.table({"id": ids, "n_links": counts, "least": ids[labels]})
-
-    joined = sharded.join(graph, "id", "left")
-    return joined.groupBy("label", "shard").applyInArrow(find, "id bigint, n_links bigint, least bigint")
+        group = group.sort_by("id")
+        ids, copies, block = (group.column(c).to_numpy() for c in ("id", "copies", "block"))
+        unit = group.column("vector").combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+        unit = unit_rows(unit / np.abs(unit).max(1, keepdims=True))
+        x, y = group.column("x")[0].as_py(), group.column("y")[0].as_py()
+        counts, labels = compare(unit, copies, np.flatnonzero(block == x), np.flatnonzero(block == y), cosine)
+        own = np.flatnonzero(counts)
+        return pa.table({"id": ids[own], "n_links": counts[own], "least": ids[labels[own]]})
+
+    return dealt.groupBy("label", "x", "y").applyInArrow(find, "id bigint, n_links bigint, least bigint")
 
 
 def near_duplicates(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
@@ -215,10 +136,10 @@ def near_duplicates(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     found = stored(links(nodes, cosine), "links")
     groups = link_components(found.select("id", "least"))
     counts = found.groupBy("id").agg(F.sum("n_links").alias("n_links")).join(groups.withColumnRenamed("label", "component"), "id", "left")
-    known = nodes.join(counts, "id").select(
+    known = nodes.join(counts, "id", "left").select(
         F.col("vector"),
         F.col("label").alias("_label"),
-        (F.col("n_links") + F.col("copies") - 1).alias("n_links"),
+        (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("component", "id").alias("component"),
     )
     own = F.concat_ws("/", F.size("vector").cast("string"), F.col("label").cast("string"))

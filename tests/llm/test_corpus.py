@@ -189,6 +189,21 @@ def test_vectors_in_a_chain_are_one_component(spark):
     assert {k for k, r in got.items() if r.kept} == {1, 6}
 
 
+def test_no_link_is_lost_between_blocks(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "BLOCK_VALUES", 16 * 700)
+    draw = np.random.default_rng(4)
+    dense = draw.normal(size=16) + 0.13 * draw.normal(size=(1500, 16))
+    unit = vectors.unit_rows(np.concatenate([dense, draw.normal(size=(1500, 16))]))
+    linked = unit @ unit.T >= 0.98
+    group = np.arange(len(unit))
+    while (group != (least := np.where(linked, group, len(unit)).min(1))).any():
+        group = least
+    rows = [(i, v.tolist(), 0) for i, v in enumerate(unit)]
+    got = by_id(vectors.near_duplicates(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int")))
+    assert [got[i].n_links for i in range(len(unit))] == (linked.sum(1) - 1).tolist()
+    assert [got[i].component_id for i in range(len(unit))] == group.tolist()
+
+
 def test_scores(docs, none):
     words = {k: (t or "").encode().lower().split() + [None] for k, t in enumerate(TEXTS)}
     count = Counter(w for k, ws in words.items() if zlib.crc32(str(k).encode()) % 10 for w in ws)
