@@ -18,8 +18,13 @@ TOKENIZER = "word_bpe_49k.json"
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told: those without any letter."""
+    """Drop documents in which no language can be told: those without any letter.
+
+    Without labelled documents to learn from, all others are still kept.
+    """
     model = language.train(docs.where(~language.held_out()))
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return language.predict(docs, model).where(F.col("lang_pred") != language.UNKNOWN).select(docs.columns)
 
 

@@ -13,6 +13,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from layerkit.llm import decontaminate, language, lines, packing, scoring, sharding, simhash, substrings, suffixes, tokens, vectors
 
 TOKENIZER = tokens.tokenizer_path("word_bpe_49k.json")
@@ -104,6 +105,15 @@ def test_language_of_unseen_texts(spark, none):
     assert language.predict(none, language.train(none)).count() == 0
 
 
+def test_pipeline_keeps_documents_without_language_labels(spark, tmp_path):
+    rows = [(i, prose(60), None, f"s{i}", 0) for i in range(12)] + [(20, None, None, "s1", 0), (21, "12 !?", None, None, 0)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    items = spark.createDataFrame([(1, prose(40))], "item_id bigint, text string")
+    items.write.parquet(str(tmp_path / "benchmark.parquet"))
+    assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == set(range(12))
+
+
 def test_fingerprints_and_groups(docs, none):
     prints = []
     for t in TEXTS:
