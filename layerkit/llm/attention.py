@@ -9,6 +9,7 @@ small whatever the vocabulary.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 
 import numpy as np
 
@@ -35,28 +36,11 @@ def centroids(sample: np.ndarray, k: int, rounds: int = 5) -> np.ndarray:
     return centres
 
 
-def token_classes(counts: np.ndarray, line: np.ndarray) -> np.ndarray:
-    """Each token's class, by the frequent tokens that come before and after it in ``line``.
-
-    Tokens that ``line`` lacks share the last class.
-    """
-    own = np.full(len(counts), CLASSES - 1)
-    line = line[line < len(counts)]
-    seen, at = np.unique(line, return_inverse=True)
-    if len(seen) < 2:
-        return own
-    size = np.bincount(at)
-    often = np.full(len(seen), COMMON)
-    often[np.argsort(-size, kind="stable")[:COMMON]] = np.arange(min(COMMON, len(seen)))
-    near = np.zeros((len(seen), 2 * (COMMON + 1)), np.float32)
-    np.add.at(near, (at[1:], often[at[:-1]]), 1)
-    np.add.at(near, (at[:-1], COMMON + 1 + often[at[1:]]), 1)
-    near = np.sqrt(near)
-    near /= np.sqrt((near * near).sum(1, keepdims=True))
-    ranked = near[np.argsort(-size, kind="stable")]
-    centres = centroids(ranked[: 16 * CLASSES], min(CLASSES - 1, len(seen)))
-    own[seen] = (near @ centres.T).argmax(1)
-    return own
+def contexts(token: np.ndarray, slot: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """A row of unit length for each of the tokens 0, 1, ... from how often it has each neighbour."""
+    near = np.zeros((token.max(initial=-1) + 1, 2 * (COMMON + 1)), np.float32)
+    near[token, slot] = np.sqrt(n)
+    return near / np.sqrt((near * near).sum(1, keepdims=True))
 
 
 def windows(n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -70,12 +54,15 @@ def windows(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Attention:
-    def __init__(self, counts: np.ndarray, texts: list[np.ndarray], seed: int = 0) -> None:
-        """``counts``: how often each token id occurs in the corpus; ``texts``: ids of a sample to fit on."""
+    def __init__(self, counts: np.ndarray, own: np.ndarray, batches: Iterable[np.ndarray], steps: int, seed: int = 0) -> None:
+        """``counts`` and ``own``: how often each token id occurs in the corpus, and its class.
+
+        ``batches``: ``steps`` arrays to fit on, with rows of ``WINDOW`` + 1 ids in
+        succession; ``len(counts)`` stands before a text's start and after its end.
+        """
         draw = np.random.default_rng(seed)
         self.start = len(counts)  # one more id, for the start of a text
-        line = np.concatenate([np.r_[self.start, t] for t in texts if len(t)] or [np.zeros(0)]).astype(np.int64)
-        self.own = token_classes(counts, line)
+        self.own = own
         mass = counts + 0.5  # a token that the corpus lacks counts half
         self.share = np.log(mass / np.bincount(self.own, mass, CLASSES)[self.own])
         first = lambda *size: draw.normal(0, 0.1, size).astype(np.float32)
@@ -89,8 +76,7 @@ class Attention:
             "bias": np.log(np.bincount(self.own, counts + 0.5, CLASSES) + 1e-9).astype(np.float32),
         }
         self.mask = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
-        if len(line) > WINDOW:
-            self._fit(line)
+        self._fit(batches, steps)
 
     def _forward(self, ids: np.ndarray) -> tuple[np.ndarray, ...]:
         w = self.weights
@@ -108,14 +94,12 @@ class Attention:
         z = h @ self.weights["out"] + self.weights["bias"]
         return z - z.max(-1, keepdims=True)
 
-    def _fit(self, line: np.ndarray, steps: int = STEPS, seed: int = 1) -> None:
-        """Adam on random windows of the sample."""
-        draw = np.random.default_rng(seed)
+    def _fit(self, batches: Iterable[np.ndarray], steps: int) -> None:
+        """Adam, one step for each batch."""
         mean = {k: np.zeros_like(w) for k, w in self.weights.items()}
         square = {k: np.zeros_like(w) for k, w in self.weights.items()}
-        for step in range(1, steps + 1):
-            at = draw.integers(0, len(line) - WINDOW, BATCH)[:, None] + np.arange(WINDOW + 1)
-            for name, g in self._gradients(line[at[:, :-1]], line[at[:, 1:]]).items():
+        for step, ids in enumerate(batches, 1):
+            for name, g in self._gradients(ids[:, :-1], ids[:, 1:]).items():
                 mean[name] += 0.1 * (g - mean[name])
                 square[name] += 0.01 * (g * g - square[name])
                 rate = RATE * min(1, 2 - 2 * step / (steps + 1)) * math.sqrt(1 - 0.99**step) / (1 - 0.9**step)

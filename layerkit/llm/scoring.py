@@ -1,7 +1,8 @@
 """How likely each text is: a smoothed unigram model of words, and an attention model.
 
-Both learn from the training documents. Word and token counts cover all of
-them; the attention weights are fitted on a bounded sample.
+Both learn from the training documents. Counts of words, tokens and tokens' neighbours
+cover all of them; the attention weights are fitted on windows from documents of any
+length, whose number grows with the corpus.
 
 Words that make up more than one in ``FREQUENT`` training tokens, at most that
 many words, go to every task with their counts. The other words of each text are
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -19,15 +21,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from layerkit.llm import packing
-from layerkit.llm.attention import Attention
+from layerkit.llm.attention import BATCH, CLASSES, COMMON, STEPS, WINDOW, Attention, centroids, contexts
 from layerkit.llm.repeats import BLOCK, PACKED, pack_rows, unpack
 from layerkit.llm.store import stored
 from layerkit.llm.text import blocks, find_words
 
 FREQUENT = 1 << 20
 BUCKET_BYTES = 32_000_000
-SAMPLE_DOCUMENTS = 1000
-LONGEST_SAMPLE = 20_000
+#: One window to fit on for so many training tokens, and at least so many windows if there are.
+TOKENS_PER_WINDOW = 2048
+LEAST_WINDOWS = 25_000
+ROWS_AT_ONCE = 1_000_000
 SMOOTHING = 0.1
 
 
@@ -132,6 +136,114 @@ def token_counts(encoded: DataFrame) -> np.ndarray:
     return counts
 
 
+def neighbour_counts(encoded: DataFrame, slots: np.ndarray) -> DataFrame:
+    """``token``, ``slot`` and ``n``: how often each token has each neighbour, over all documents.
+
+    ``slots`` has the slot of each token as a neighbour; those after a token count from ``COMMON`` + 1 on.
+    """
+    width = 2 * (COMMON + 1)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(slots) * width, np.int32)
+        for batch in batches:
+            # Every text ends with the end id, so that is what comes before each first token.
+            ids = np.frombuffer(b"".join(batch.column(0).to_pylist()), "<u4").astype(np.int64)
+            slot = slots[ids]
+            np.add.at(total, ids * width + np.roll(slot, 1), 1)
+            np.add.at(total, ids * width + COMMON + 1 + np.roll(slot, -1), 1)
+        held = np.flatnonzero(total)
+        for a in range(0, len(held), ROWS_AT_ONCE):
+            token, slot = np.divmod(held[a : a + ROWS_AT_ONCE], width)
+            n = total[held[a : a + ROWS_AT_ONCE]].astype(np.int64)
+            yield pa.record_batch([pa.array(token), pa.array(slot), pa.array(n)], names=["token", "slot", "n"])
+
+    cells = encoded.select("ids").mapInArrow(run, "token bigint, slot bigint, n bigint")
+    return cells.groupBy("token", "slot").agg(F.sum("n").alias("n"))
+
+
+def token_classes(encoded: DataFrame, counts: np.ndarray) -> np.ndarray:
+    """Each token's class, by the frequent tokens that come before and after it in all documents.
+
+    Tokens that no document holds share the last class.
+    """
+    own = np.full(len(counts), CLASSES - 1)
+    ranked = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
+    if len(ranked) < 2:
+        return own
+    slots = np.full(len(counts), COMMON)
+    slots[ranked[:COMMON]] = np.arange(min(COMMON, len(ranked)))
+    cells = stored(neighbour_counts(encoded, slots), "neighbours")
+    top = ranked[: 16 * CLASSES]
+    place = np.zeros(len(counts), np.int64)
+    place[top] = np.arange(len(top))
+    token, slot, n = (c.to_numpy() for c in cells.where(F.col("token").isin(top.tolist())).toArrow().columns)
+    centres = centroids(contexts(place[token], slot, n), min(CLASSES - 1, len(ranked)))
+
+    def assign(table: pa.Table) -> pa.Table:
+        token, slot, n = (table.column(c).to_numpy() for c in ("token", "slot", "n"))
+        token, at = np.unique(token, return_inverse=True)
+        return pa.table({"token": token, "own": (contexts(at, slot, n) @ centres.T).argmax(1)})
+
+    # At most one row per entry of the vocabulary.
+    found = cells.groupBy((F.col("token") % 64).alias("part")).applyInArrow(assign, "token bigint, own bigint").toArrow()
+    own[found.column("token").to_numpy()] = found.column("own").to_numpy()
+    return own
+
+
+def sample_windows(encoded: DataFrame, share: float, start: int) -> DataFrame:
+    """``key``, a hash to order by, and ``ids`` of a share of all windows of all documents.
+
+    A window has ``WINDOW`` ids and the one before them; ``start`` fills up what lies outside of the text.
+    """
+    limit = np.uint64(min(share, 1.0) * 2**63)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(1).to_pylist()
+            size = np.array([len(x) // 4 for x in texts])
+            count = -(-size // WINDOW)
+            text = np.repeat(np.arange(len(size)), count)
+            place = WINDOW * (np.arange(len(text)) - np.repeat(np.cumsum(count) - count, count))
+            key = batch.column(0).to_numpy().view(np.uint64)[text] * np.uint64(0x9E3779B97F4A7C15) + place.astype(np.uint64)
+            for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+                key = (key ^ key >> np.uint64(shift)) * np.uint64(factor)
+            key = (key ^ key >> np.uint64(31)) >> np.uint64(1)
+            taken = np.flatnonzero(key <= limit)
+            at = place[taken, None] + np.arange(-1, WINDOW)
+            there = (at >= 0) & (at < size[text[taken], None])
+            ids = np.frombuffer(b"".join(texts), "<u4")
+            at += (np.cumsum(size) - size)[text[taken], None]
+            held = np.where(there, ids[np.clip(at, 0, len(ids) - 1)], start).astype("<u4")
+            yield pa.record_batch([pa.array(key[taken].view(np.int64)), pa.array([x.tobytes() for x in held], pa.binary())], names=["key", "ids"])
+
+    return encoded.select("doc_id", "ids").mapInArrow(run, "key bigint, ids binary")
+
+
+def fit(learned: DataFrame, vocabulary: int) -> Attention:
+    """The attention model of all documents of ``learned``."""
+    seen = token_counts(learned)
+    seen = np.pad(seen, (0, vocabulary - len(seen)))
+    total = max(int(seen.sum()), 1)
+    share = max(LEAST_WINDOWS, total / TOKENS_PER_WINDOW) * WINDOW / total
+    sample = stored(sample_windows(learned, share, len(seen)), "windows")
+    n = sample.count()
+    steps = max(STEPS, n // BATCH) if n else 0
+    unpacked = lambda rows: np.frombuffer(b"".join(r.ids for r in rows), "<u4").reshape(-1, WINDOW + 1).astype(np.int64)
+
+    def batches() -> Iterator[np.ndarray]:
+        ordered = sample.orderBy("key", "ids").select("ids")
+        if n < STEPS * BATCH:
+            held, draw = unpacked(ordered.collect()), np.random.default_rng(1)
+            for _ in range(steps):
+                yield held[draw.integers(0, n, BATCH)]
+            return
+        rows = ordered.toLocalIterator()  # holds one partition at a time
+        for _ in range(steps):
+            yield unpacked(islice(rows, BATCH))
+
+    return Attention(seen, token_classes(learned, seen), batches() if n else (), steps)
+
+
 def score(docs: DataFrame, tokenizer: str, vocabulary: int, end_id: int) -> DataFrame:
     """``doc_id``, ``held_out``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
 
@@ -160,11 +272,7 @@ def score(docs: DataFrame, tokenizer: str, vocabulary: int, end_id: int) -> Data
         (F.col("logs") + math.log10(ends + SMOOTHING) - (F.col("n_tokens") + 1) * each).alias("base_score"),
     )
     encoded = stored(packing.encode(rows, tokenizer, end_id), "encoded").select("doc_id", "ids", held_out().alias("held_out"))
-    learned = encoded.where(~F.col("held_out"))
-    seen = token_counts(learned)
-    sample = learned.where(F.length("ids") <= 4 * LONGEST_SAMPLE).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
-    texts = [np.frombuffer(r.ids, "<u4") for r in sample.select("ids").collect()]
-    model = Attention(np.pad(seen, (0, vocabulary - len(seen))), texts)
+    model = fit(encoded.where(~F.col("held_out")), vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -225,3 +225,10 @@ def test_scores(docs, none):
         assert (got[k].n_tokens, got[k].n_known, got[k].train_tokens) == (len(ws), sum(w in count for w in ws), total)
         assert got[k].score < 0
     assert scoring.score(none, TOKENIZER, 49_408, 2).count() == 0
+
+
+def test_scores_learn_context_from_long_documents(spark):
+    docs = spark.createDataFrame([(i, "a b " * 12_000) for i in (1, 2, 3)], "doc_id bigint, text string")
+    for r in scoring.score(docs, TOKENIZER, 49_408, 2).collect():
+        # By frequency alone, each word would cost log10(2) = 0.3.
+        assert r.score > -0.1 * r.n_tokens
