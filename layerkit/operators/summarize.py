@@ -31,31 +31,22 @@ def count_order(count_col: str, keys: Sequence[str]) -> list[Column]:
 def rank_rows(df: DataFrame, order: Sequence[Column], out: str = "position") -> DataFrame:
     """Number rows 1..n in ``order`` without moving them into one partition.
 
-    The rows are range-partitioned and sorted, numbered within their own
-    partition, and checkpointed, so partition ids are fixed once and both the
-    numbering and the partition sizes come from the same stored rows. Each
+    The rows are range-partitioned and sorted, and each is given an id that
+    holds its partition and its place in it. They are checkpointed, so ids are
+    fixed once and partition sizes come from the same stored rows. Each
     partition's size gives the offset of its first row; only one row per
     partition reaches the join that adds the offsets.
     """
-    local = (
-        df.sort(*order)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
-        .checkpoint()
-    )
-    sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    ).select("_part", "_offset")
+    placed = df.sort(*order).withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    part = F.shiftright("_row", 33)
+    sizes = placed.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     # ``offsets`` has one row per partition of the sort.
     return (
-        local.join(F.broadcast(offsets), "_part")
-        .withColumn(out, (F.col("_offset") + F.col("_local")).cast("long"))
-        .drop("_part", "_local", "_offset")
+        placed.join(F.broadcast(offsets), part == F.col("_part"))
+        .withColumn(out, F.col("_offset") + F.col("_row").bitwiseAND((1 << 33) - 1) + 1)
+        .drop("_row", "_part", "_offset")
     )
 
 
