@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layerkit.llm import decontaminate, language, lines, packing, scoring, sharding, simhash, substrings, suffixes, tokens, vectors
+from layerkit.llm import decontaminate, language, lines, merkle, packing, scoring, sharding, simhash, substrings, suffixes, tokens, vectors
 from layerkit.llm.store import documents
 from layerkit.sources.tables import read_table
 
@@ -67,3 +67,10 @@ def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely each document is under word counts and under the attention model."""
     path = tokens.tokenizer_path(TOKENIZER)
     return scoring.score(documents(spark, tables_dir), path, VOCABULARY, packing.END_ID)
+
+
+def tampering_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A Merkle proof for each document, checked against texts a third of which are put in lower case."""
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    chosen = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    return merkle.audit(documents(spark, tables_dir), F.when(chosen, F.translate("text", upper, upper.lower())).otherwise(F.col("text")))
