@@ -33,22 +33,22 @@ ROW_LIMIT = "spark.sql.cteRecursionRowLimit"
 
 CLIMB = """
 WITH RECURSIVE climb AS (
-  SELECT leaves, folded, siblings, subroot, part, tree, level, place, slot FROM {start}
+  SELECT run, folded, siblings, subroot, part, tree, level, place, slot FROM {start}
   UNION ALL
-  SELECT leaves,
+  SELECT run,
          transform(folded, x -> unhex(sha2(cast(lower(hex(concat(before, x, after))) AS binary), 256))),
          concat(siblings, before, after),
          coalesce(subroot, own),
          part, up_tree, up_level, up_place, up_slot
   FROM (
-    SELECT c.leaves, c.folded, c.siblings, c.subroot, c.part, n.up_tree, n.up_level, n.up_place, n.up_slot,
+    SELECT c.run, c.folded, c.siblings, c.subroot, c.part, n.up_tree, n.up_level, n.up_place, n.up_slot,
            substring(n.members, 1, 32 * c.slot) AS before,
            substring(n.members, 32 * c.slot + 33) AS after,
            CASE WHEN n.tree = -1 THEN substring(n.members, 32 * c.slot + 1, 32) END AS own
     FROM climb c JOIN {nodes} n ON c.part = n.part AND c.tree = n.tree AND c.level = n.level AND c.place = n.place
   )
 )
-SELECT leaves, folded, siblings, subroot FROM climb WHERE tree IS NULL
+SELECT run, folded, siblings, subroot FROM climb WHERE tree IS NULL
 """
 
 
@@ -167,9 +167,10 @@ def climb(manifest: Manifest, claimed: str) -> DataFrame:
     after = lambda i: F.substring("members", (i + 1) * BYTES + 1, F.lit(FANOUT * BYTES))
     only = (F.col("size") == 1) & (F.size("leaves") == 1)
     fold = lambda x, i: F.when(only, x[claimed]).otherwise(digest(F.concat(before(i), x[claimed], after(i))))
-    start = manifest.runs.select(
-        "leaves",
-        F.transform("leaves", fold).alias("folded"),
+    runs = manifest.runs.select("*", F.transform("leaves", fold).alias("first_fold"))
+    start = runs.select(
+        F.col("low").alias("run"),
+        F.array_distinct("first_fold").alias("folded"),  # equal digests stay equal on the way up
         F.lit(b"").alias("siblings"),
         F.lit(None).cast("binary").alias("subroot"),
         part("low").alias("part"),
@@ -183,9 +184,10 @@ def climb(manifest: Manifest, claimed: str) -> DataFrame:
         done = stored(spark.sql(CLIMB, start=start, nodes=nodes), "climbed")
     finally:
         spark.conf.set(ROW_LIMIT, limit)
-    done = done.select(
-        F.posexplode(F.arrays_zip("leaves", "folded")).alias("i", "own"),
-        _end_to_end(F.col("leaves")[manifest.leaf]).alias("members"),
+    ends = F.transform("first_fold", lambda x: F.get("folded", F.array_position(F.array_distinct("first_fold"), x) - 1))
+    done = done.join(runs, F.col("run") == F.col("low")).select(
+        F.posexplode(F.arrays_zip("leaves", ends.alias("folded"))).alias("i", "own"),
+        "members",
         "siblings",
         F.coalesce("subroot", F.lit(manifest.root)).alias("subroot"),
     )

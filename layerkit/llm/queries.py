@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layerkit.llm import decontaminate, language, lines, merkle, packing, scoring, sharding, simhash, substrings, suffixes, tokens, vectors
+from layerkit.llm import decontaminate, language, lines, merkle, packing, quality, scoring, sharding, simhash, substrings, suffixes, tokens, vectors
 from layerkit.llm.store import documents
 from layerkit.sources.tables import read_table
 
@@ -74,3 +74,9 @@ def tampering_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
     chosen = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
     return merkle.audit(documents(spark, tables_dir), F.when(chosen, F.translate("text", upper, upper.lower())).otherwise(F.col("text")))
+
+
+def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repetition in each document, and whether it reads like running text of its language."""
+    docs = documents(spark, tables_dir).select("doc_id", "text", "lang")
+    return quality.judge(docs, quality.learn(docs)).drop("text", "lang")
