@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layerkit.llm import decontaminate, language, lines, merkle, packing, quality, scoring, sharding, simhash, substrings, suffixes, tokens, vectors
+from layerkit.llm import decontaminate, language, lines, merkle, packing, quality, scoring, search, sharding, simhash, substrings, suffixes, tokens, vectors
 from layerkit.llm.store import documents
 from layerkit.sources.tables import read_table
 
@@ -80,3 +80,8 @@ def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repetition in each document, and whether it reads like running text of its language."""
     docs = documents(spark, tables_dir).select("doc_id", "text", "lang")
     return quality.judge(docs, quality.learn(docs)).drop("text", "lang")
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty documents nearest to each benchmark text by their common terms."""
+    return search.search(documents(spark, tables_dir), read_table(spark, tables_dir, "benchmark"))

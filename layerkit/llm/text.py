@@ -109,13 +109,14 @@ def blocks(column: pa.Array | pa.ChunkedArray, size: int = BLOCK_BYTES) -> Itera
         at = to
 
 
-def find_words(texts: Texts) -> Words:
+def find_words(texts: Texts, space: np.ndarray = _SPACE) -> Words:
+    """Runs of bytes that ``space`` doesn't mark."""
     data, bounds = texts.data, texts.bounds
     n = len(data)
     if not n:
         none = np.zeros(0, np.int64)
         return Words(none, none, np.zeros(len(bounds), np.int64))
-    space = _SPACE[data]
+    space = space[data]
     edge = np.ones(n + 1, bool)  # a space, or another text, lies before this byte
     edge[1:] = space
     edge[bounds] = True
