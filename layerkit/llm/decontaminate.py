@@ -21,24 +21,23 @@ from pyspark.sql import functions as F
 
 from layerkit.llm.text import blocks, find_words
 
+#: Texts too short for a mask are looked for whole, from so many words on; fewer occur by chance.
+SHORTEST = 3
 #: Word positions that count; the first mask is the shortest.
 MASKS = ((0, 1, 2, 3, 4, 5), (0, 1, 3, 4, 7, 8), (0, 2, 3, 6, 7, 9), (0, 1, 5, 6, 8, 11))
 BITMAP_BITS = 26
 #: Words read on from a hit to either side.
 CONTEXT = 32
-#: Of hits in a row, every so many are checked.
-STRIDE = 4
 LEAST_WORDS = 12
 #: A word that differs costs as much as so many that agree gain.
 MISS = 2
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 
 
-def seeds(words: np.ndarray, left: np.ndarray, number: int) -> tuple[np.ndarray, np.ndarray]:
+def seeds(words: np.ndarray, left: np.ndarray, mask: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
     """Positions where the mask lies in one text, and its hash there. ``left``: words from here to the text's end."""
-    mask = MASKS[number]
     at = np.flatnonzero(left > mask[-1])
-    h = np.full(len(at), number + 1, np.uint64)
+    h = np.full(len(at), sum(1 << k for k in mask), np.uint64)
     for k in mask:
         h = (h ^ words[at + k]) * _PRIME
         h ^= h >> np.uint64(29)
@@ -56,12 +55,14 @@ def _held(bitmap: np.ndarray, h: np.ndarray) -> np.ndarray:
     return found
 
 
-def seed_rows(texts: DataFrame, bitmap: np.ndarray | None = None) -> DataFrame:
+def seed_rows(texts: DataFrame, short: list[int], bitmap: np.ndarray | None = None) -> DataFrame:
     """``id``, word position ``at``, ``seed``, and hashes of the words ``before`` (nearest first) and ``after`` it.
 
-    ``texts`` has an id and a text column. With ``bitmap`` only seeds it may
-    hold are returned, and of several in a row every ``STRIDE``-th.
+    ``texts`` has an id and a text column. ``short`` are the lengths of the short texts to
+    look for. With ``bitmap`` only seeds it may hold are returned. Without it, ``texts``
+    are those looked for, and short ones have one seed, of all their words.
     """
+    masks = [*MASKS, *(tuple(range(n)) for n in short)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -72,15 +73,13 @@ def seed_rows(texts: DataFrame, bitmap: np.ndarray | None = None) -> DataFrame:
                 text = np.repeat(np.arange(len(found.first) - 1), np.diff(found.first))
                 begin, end = found.first[:-1][text], found.first[1:][text]
                 signed = words.view(np.int64)
-                for number in range(len(MASKS)):
-                    at, h = seeds(words, end - np.arange(len(words)), number)
+                for mask in masks:
+                    at, h = seeds(words, end - np.arange(len(words)), mask)
                     if bitmap is not None:
-                        held = _held(bitmap, h)
-                        at, h = at[held], h[held]
-                        new = np.r_[True, np.diff(at) != 1][: len(at)]
-                        order = np.arange(len(at))
-                        kept = (order - np.maximum.accumulate(np.where(new, order, 0))) % STRIDE == 0
-                        at, h = at[kept], h[kept]
+                        kept = _held(bitmap, h)
+                    else:
+                        kept = (len(mask) == len(MASKS[0])) | (end[at] - begin[at] == len(mask))
+                    at, h = at[kept], h[kept]
                     for a in range(0, len(at), 10_000):
                         p, s = at[a : a + 10_000], h[a : a + 10_000]
                         before = [signed[max(b, i - CONTEXT) : i][::-1] for i, b in zip(p, begin[p])]
@@ -136,17 +135,21 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least_words: int = LEAST
 
     ``n_words`` counts the agreeing words around the best hit (up to ``CONTEXT``
     either side) and ``at`` is that hit's word position. A text counts as found
-    with ``least_words`` of them, or four fifths of its words if it is shorter.
-    Letters A-Z match in either case. Texts of fewer words than the first mask,
-    null and empty ones match nothing. Repeated rows give one row per pair of ids.
+    with ``least_words`` of them, or four fifths of its words if it is shorter. One
+    too short for a mask must be there whole, and one of fewer than ``SHORTEST``
+    words is never found, like null and empty ones. Letters A-Z match in either
+    case. Repeated rows give one row per pair of ids.
     """
     items = benchmark.select(F.col("item_id").cast("bigint"), F.col("text").cast("string"))
-    rows = seed_rows(items)
-    sizes = items.groupBy("item_id").agg(F.min(F.size(F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0)))).alias("size"))
+    words = F.size(F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0)))
+    sizes = items.groupBy("item_id").agg(F.min(words).alias("size"))
+    few = items.select(words.alias("size")).where(F.col("size").between(SHORTEST, len(MASKS[0]) - 1)).distinct()
+    short = sorted(r["size"] for r in few.collect())
+    rows = seed_rows(items, short)
     known = rows.join(sizes, rows["id"] == sizes["item_id"]).select(
         "item_id", "seed", "size", F.col("before").alias("item_before"), F.col("after").alias("item_after")
     )
-    hits = seed_rows(docs.select("doc_id", "text"), seed_bitmap(rows)).join(known, "seed")
+    hits = seed_rows(docs.select("doc_id", "text"), short, seed_bitmap(rows)).join(known, "seed")
     hits = hits.select("id", "item_id", "at", "size", (agreeing("before", "item_before") + agreeing("after", "item_after")).alias("n_words"))
     hits = hits.where(F.col("n_words") >= F.least(F.lit(least_words), F.ceil(F.col("size") * 0.8)))
     best = hits.groupBy(F.col("id").alias("doc_id"), "item_id").agg(F.max(F.struct("n_words", -F.col("at"))).alias("best"))

@@ -142,10 +142,12 @@ def test_tree_loses_no_pair():
 
 
 def test_decontamination_tolerates_changed_words(spark, none):
-    words = prose(40).split()
-    changed = [w if i % 9 else "changed" for i, w in enumerate(words)]
-    rows = [(1, prose(50) + " " + " ".join(words)), (2, " ".join(changed).upper().lower()), (3, prose(300)), (4, None), (5, " ".join(words[:8]))]
-    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    draw = random.Random(8)
+    some = lambda n: " ".join(draw.choices(VOCABULARY, k=n))
+    words = some(40).split()
+    changed = " ".join(w if i % 9 else "changed" for i, w in enumerate(words))
+    rows = [(1, some(50) + " " + " ".join(words)), (2, re.sub("[a-z]", lambda m: m[0].upper(), changed)), (3, some(300)), (4, None), (5, " ".join(words[:8]))]
+    docs = spark.createDataFrame(rows * 2, "doc_id bigint, text string")
     items = spark.createDataFrame([(7, " ".join(words)), (8, None), (9, "")], "item_id bigint, text string")
     assert {(r.doc_id, r.item_id) for r in decontaminate.contaminated(docs, items).collect()} == {(1, 7), (2, 7)}
     assert {r.doc_id for r in decontaminate.remove_contaminated(docs, items).collect()} == {3, 4, 5}
@@ -153,6 +155,21 @@ def test_decontamination_tolerates_changed_words(spark, none):
     assert decontaminate.contaminated(docs, items.where("false")).count() == 0
 
 
+def test_decontamination_finds_items_of_any_length_side_by_side(spark):
+    draw = random.Random(9)
+    words = iter(f"w{i}" for i in range(10_000))
+    items = [[next(words) for _ in range(n)] for n in (3, 4, 5, 6, 6, 7, 8, 8, 10, 12, 20, 2, 1)]
+    rows = []
+    for i in range(150):
+        held = draw.sample(items, draw.randint(1, 6))
+        rows.append((i, " ".join(w for item in held for w in [*item, *["other"] * draw.randint(0, 1)])))
+    got = decontaminate.contaminated(
+        spark.createDataFrame(rows, "doc_id bigint, text string"), spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(items)], "item_id bigint, text string")
+    )
+    want = {(i, k) for i, text in rows for k, t in enumerate(items) if len(t) > 2 and f" {' '.join(t)} " in f" {text} "}
+    assert {(r.doc_id, r.item_id) for r in got.collect()} == want
+
+
 def test_shards_are_even_and_gapless(spark, docs, none):
     many = docs.crossJoin(spark.range(40).withColumnRenamed("id", "k")).withColumn("doc_id", F.col("doc_id") * 40 + F.col("k"))
     got = sharding.shard(many, shards=4).toPandas()
