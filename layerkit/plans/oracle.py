@@ -24,6 +24,7 @@ _FRAGMENTS = (
     "run_progress",
     "raw_records",
     "load_values",
+    "golden_rows",
 )
 
 

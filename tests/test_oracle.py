@@ -13,6 +13,7 @@ PLAN_MODULES = (
     "layerkit.plans.api_reports",
     "layerkit.plans.layers",
     "layerkit.plans.history_reports",
+    "layerkit.plans.directory_reports",
     "layerkit.streaming.jobs",
 )
 
