@@ -69,6 +69,34 @@ def kth_smallest_by_group(
     )
 
 
+def percentiles_by_group(df: DataFrame, group: Sequence[str], value: str, shares: Sequence[float], bucket_width: int) -> DataFrame:
+    """Exact percentiles of whole numbers per group, interpolated linearly: ``n`` and ``percentiles``, an array.
+
+    Share ``p`` of ``n`` values in order lies at position ``1 + (n - 1) * p``. As in
+    :func:`kth_smallest_by_group`, only values in the buckets that hold such a
+    position are put in order.
+    """
+    group = list(group)
+    vals = df.where(F.col(value).isNotNull()).select(*group, F.col(value).alias("_v"), F.expr(f"{value} div {bucket_width}").alias("_bucket"))
+    buckets = vals.groupBy(*group, "_bucket").agg(F.count(F.lit(1)).alias("_c"))
+    up_to = Window.partitionBy(*group).orderBy("_bucket")
+    buckets = buckets.select(*group, "_bucket", F.sum("_c").over(up_to).alias("_end"), "_c", F.sum("_c").over(Window.partitionBy(*group)).alias("n"))
+    at = lambda i: (F.col("n") - 1) * F.element_at(F.array(*map(F.lit, shares)), i + 1)
+    wanted = [F.struct(F.lit(i).alias("_i"), (f(at(F.lit(i))) + 1).alias("_k")) for i in range(len(shares)) for f in (F.floor, F.ceil)]
+    held = buckets.select(*group, "_bucket", "n", (F.col("_end") - F.col("_c")).alias("_before"), "_end", F.inline(F.array(*wanted)))
+    held = held.where((F.col("_k") > F.col("_before")) & (F.col("_k") <= F.col("_end")))
+    inside = null_safe_join(vals, held.select(*group, "_bucket", "_before").distinct(), group + ["_bucket"])
+    inside = inside.groupBy(*group, "_bucket", "_before", "_v").agg(F.count(F.lit(1)).alias("_c"))
+    end = F.col("_before") + F.sum("_c").over(Window.partitionBy(*group, "_bucket").orderBy("_v"))
+    inside = inside.select(*group, "_bucket", "_v", (end - F.col("_c")).alias("_from"), end.alias("_to"))
+    found = null_safe_join(held.drop("_before", "_end"), inside, group + ["_bucket"]).where((F.col("_k") > F.col("_from")) & (F.col("_k") <= F.col("_to")))
+    part = at(F.col("_i")) - F.floor(at(F.col("_i")))
+    low, high = F.min("_v"), F.max("_v")
+    each = found.groupBy(*group, "n", "_i").agg(low.alias("_low"), high.alias("_high"))
+    each = each.withColumn("p", F.col("_low") + (F.col("_high") - F.col("_low")) * part)
+    return each.groupBy(*group, "n").agg(F.sort_array(F.collect_list(F.struct("_i", "p")))["p"].alias("percentiles"))
+
+
 def lower_median_by_group(df: DataFrame, group: Sequence[str], value: str, out: str, bucket_width: float = 0.01) -> DataFrame:
     """The value at position ``floor((n + 1) / 2)`` of each group."""
     return kth_smallest_by_group(df, group, value, F.floor((F.col("n") + 1) / 2), bucket_width, out)

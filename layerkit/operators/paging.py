@@ -171,3 +171,57 @@ def run_progress(responses: DataFrame, runs: DataFrame, default_cap: int = DEFAU
             | (F.col("available") >= F.col("cap"))
         ).alias("complete"),
     )
+
+
+def resumed_pages(usable: DataFrame, stopped: DataFrame) -> DataFrame:
+    """The pages that restarts of stopped runs read: ``run_id``, ``page``, ``response_id`` and ``n``.
+
+    ``usable`` has all usable responses, of any run. ``stopped`` has ``run_id``,
+    ``next_page`` and ``after``, the instant from which the run is restarted. Each page is answered by the
+    first response later than that. A restart ends before a page that has no
+    answer and after a short one.
+
+    Responses and requests of a page are put in order of time, latest first, so
+    the last response seen before a request is its answer. Only page numbers,
+    instants and ids are moved for this.
+    """
+    most = usable.agg(F.coalesce(F.max("page"), F.lit(0))).first()[0]
+    asked = stopped.where(F.col("next_page") <= most).select(
+        "run_id", "next_page", F.explode(F.sequence("next_page", F.lit(most))).alias("page"), F.col("after").alias("t"), F.lit(None).alias("answer")
+    )
+    answers = usable.select(
+        F.lit(None).cast("long").alias("run_id"),
+        F.lit(None).cast("int").alias("next_page"),
+        "page",
+        F.col("requested_at").alias("t"),
+        F.struct("response_id", F.col("doc.n").alias("n")).alias("answer"),
+    )
+    both = answers.unionByName(asked.withColumn("answer", F.col("answer").cast(answers.schema["answer"].dataType)))
+    latest_first = Window.partitionBy("page").orderBy(F.col("t").desc(), F.col("answer").isNull().desc(), F.col("answer.response_id").desc())
+    so_far = latest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = both.withColumn("answer", F.last("answer", ignorenulls=True).over(so_far)).where(F.col("run_id").isNotNull())
+    earlier = Window.partitionBy("run_id").orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
+    ended = F.max(F.coalesce(F.col("answer.n") < PAGE_SIZE, F.lit(True))).over(earlier)
+    walked = found.withColumn("ended", F.coalesce(ended, F.lit(False))).where(~F.col("ended") & F.col("answer").isNotNull())
+    return walked.select("run_id", "page", "answer.response_id", "answer.n")
+
+
+def missing_records(records: DataFrame, landed: DataFrame, room: DataFrame) -> DataFrame:
+    """``records`` of restarts that their run lacks, up to its cap.
+
+    ``records`` has ``run_id``, ``page``, ``position`` and ``id``, ``landed`` the ids each run
+    has, and ``room`` how many records it may still land (``left``). A record whose id the
+    run has, or met earlier in the restart, is skipped; a missing or blank id never is.
+    Counts per page place a record in its run, so no run's records gather in one task.
+    """
+    named = F.coalesce(F.trim("id") != "", F.lit(False))
+    order = F.struct("page", "position")
+    first = records.where(named).groupBy("run_id", "id").agg(F.min(order).alias("_first"))
+    first = first.join(landed.where(named).select("run_id", "id").distinct(), ["run_id", "id"], "left_anti")
+    fresh = records.join(first, ["run_id", "id"], "left").where(~named | (F.col("_first") == order)).drop("_first")
+    pages = fresh.groupBy("run_id", "page").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("run_id").orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
+    pages = pages.select("run_id", "page", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    at = F.row_number().over(Window.partitionBy("run_id", "page").orderBy("position")) + F.col("_before")
+    placed = fresh.join(pages, ["run_id", "page"]).withColumn("_at", at).join(room.select("run_id", "left"), "run_id")
+    return placed.where(F.col("_at") <= F.col("left")).drop("_at", "_before", "left")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from layerkit.schemas import REPORT_SCHEMA
@@ -176,3 +176,47 @@ def fill_missing_groups(
             F.coalesce("pct_invalid", F.lit(0.0)).alias("pct_invalid"),
         )
     )
+
+
+def profile(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """One row per text column: NULLs, blanks, padded and distinct values, lengths and the commonest value.
+
+    Values are counted once for all columns and pre-aggregated in their tasks, so a
+    value that most rows share costs a row per task. Of equally frequent
+    values the least is named.
+    """
+    entries = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in cols])
+    counts = df.select(F.inline(entries)).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    value, there = F.col("value"), F.col("value").isNotNull()
+    blank = F.trim(value) == ""
+    rows = lambda test: F.coalesce(F.sum(F.when(test, F.col("n"))), F.lit(0))
+    top = F.min(F.when(there, F.struct((-F.col("n")).alias("n"), "value")))
+    found = counts.groupBy("column_name").agg(
+        rows(~there).alias("nulls"),
+        rows(blank).alias("blanks"),
+        rows(~blank & (value.startswith(" ") | value.endswith(" "))).alias("padded"),
+        F.count("value").alias("distinct_values"),
+        F.min(F.char_length("value")).alias("min_length"),
+        F.max(F.char_length("value")).alias("max_length"),
+        top.alias("top"),
+    )
+    return found.select(
+        *found.columns[:-1], F.col("top.value").alias("top_value"), F.coalesce(-F.col("top.n"), F.lit(0)).alias("top_count")
+    )
+
+
+def drift(series: DataFrame, names: Sequence[str], date: str, value: str, before: int = 7, deviations: float = 3.0) -> DataFrame:
+    """Each value beside the mean and standard deviation of the ``before`` dates before it, with an ``alert``.
+
+    ``series`` has one row per series (``names``) and date, so a window over a
+    series is small. Without that many earlier dates there is no baseline and no alert.
+    """
+    earlier = Window.partitionBy(*names).orderBy(date).rowsBetween(-before, -1)
+    full = F.count(F.lit(1)).over(earlier) == before
+    out = series.select(
+        "*",
+        F.when(full, F.avg(value).over(earlier)).alias("baseline_mean"),
+        F.when(full, F.stddev_samp(value).over(earlier)).alias("baseline_std"),
+    )
+    far = F.abs(F.col(value) - F.col("baseline_mean")) > deviations * F.col("baseline_std") + 1e-9
+    return out.withColumn("alert", F.coalesce(far, F.lit(False)))

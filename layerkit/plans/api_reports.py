@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layerkit.functions.columns import timestamp_lit, utc_date
-from layerkit.operators import paging
+from layerkit.operators import approx, paging
 from layerkit.plans import presets
 from layerkit.schemas import SOURCE_FIELDS
 from layerkit.sources.tables import workspace
@@ -181,6 +181,54 @@ def api_fetch_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def page_latency_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per fetch run: median and 95th percentile latency of its usable attempts."""
+    usable = paging.annotate(presets.responses(spark, tables_dir)).where("usable")
+    usable = usable.select("run_id", (F.unix_micros("received_at") - F.unix_micros("requested_at")).alias("micros")).checkpoint()
+    found = approx.percentiles_by_group(usable, ["run_id"], "micros", [0.5, 0.95], 10_000)
+    return presets.runs(spark, tables_dir).select("run_id", "status").join(found, "run_id", "left").select(
+        "run_id",
+        "status",
+        F.coalesce("n", F.lit(0)).alias("usable_attempts"),
+        *[(F.get("percentiles", F.lit(i)) / 1000).alias(name) for i, name in enumerate(("p50_latency_ms", "p95_latency_ms"))],
+    )
+
+
+def reconcile_runs_with_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per fetch run, how many of the breweries it served landed that day: as served, with other values, or not at all.
+
+    The served rows of those that never landed are stored in a table of their own.
+    """
+    runs = presets.runs(spark, tables_dir)
+    good = F.coalesce(F.col("id") != "", F.lit(False))
+    # A struct equals another if all fields do, and NULL equals NULL in it.
+    row = F.struct(*SOURCE_FIELDS)
+    folder = workspace(spark, "reconcile_runs")
+    served = paging.run_records(presets.responses(spark, tables_dir), runs).where(good)
+    served.select("run_id", "ingestion_date", row.alias("row")).distinct().write.parquet(f"{folder}/served")
+    served = spark.read.parquet(f"{folder}/served")
+    landed = presets.landing(spark, tables_dir).where(good).select("ingestion_date", row.alias("row")).distinct()
+    landed = landed.join(runs.select(utc_date("started_at").alias("ingestion_date")).distinct(), "ingestion_date", "left_semi")
+    same = served.join(landed.withColumn("same", F.lit(1)), ["ingestion_date", "row"], "left")
+    ids = same.groupBy("run_id", "ingestion_date", F.col("row.id").alias("id")).agg(F.max("same").alias("same"))
+    known = landed.select("ingestion_date", F.col("row.id").alias("id"), F.lit(1).alias("known")).distinct()
+    ids = ids.join(known, ["ingestion_date", "id"], "left")
+    ids.write.parquet(f"{folder}/ids")
+    ids = spark.read.parquet(f"{folder}/ids")
+    lost = ids.where("known is null").select("run_id", F.col("id").alias("_id"))
+    served.join(lost, (served["run_id"] == lost["run_id"]) & (F.col("row.id") == F.col("_id")), "left_semi").select(
+        "run_id", "ingestion_date", "row.*"
+    ).write.parquet(f"{folder}/lost")
+    counts = ids.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("served_ids"),
+        F.count_if(F.col("known").isNull()).alias("lost_ids"),
+        F.count_if(F.col("known").isNotNull() & F.col("same").isNull()).alias("altered_ids"),
+        F.count_if(F.col("same").isNotNull()).alias("matched_ids"),
+    )
+    numbers = [F.coalesce(c, F.lit(0)).alias(c) for c in ("served_ids", "lost_ids", "altered_ids", "matched_ids")]
+    return runs.select("run_id", utc_date("started_at").alias("run_date")).join(counts, "run_id", "left").select("run_id", "run_date", *numbers)
+
+
 def raw_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw-layer rows of every fetch run, not yet written."""
     return paging.raw_records(presets.responses(spark, tables_dir), presets.runs(spark, tables_dir))

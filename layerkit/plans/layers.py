@@ -33,6 +33,7 @@ from layerkit.schemas import (
 )
 from layerkit.sources.paged_api import read_pages
 from layerkit.sources.tables import (
+    APPEND,
     PARTITIONS_IN_BATCH,
     WHOLE_TABLE,
     Layer,
@@ -87,13 +88,11 @@ class Layers:
 
 
 def _count(obs: Observation, fallback) -> int:
-    """The observed row count; if the observation is unavailable, counts the
-    DataFrame that ``fallback()`` returns (built only then, since reading a
-    partitioned layer lists its directories)."""
-    try:
-        return int(obs.get["rows"])
-    except Exception:
-        return fallback().count()
+    """The observed row count. A write of no rows may leave nothing observed;
+    then the rows of the DataFrame that ``fallback()`` returns are counted (it is built only then,
+    since reading a partitioned layer lists its directories)."""
+    rows = obs.get.get("rows")
+    return fallback().count() if rows is None else int(rows)
 
 
 def _as_date(value) -> _dt.date:
@@ -354,11 +353,7 @@ def aggregate_history_by_date(spark: SparkSession, tables_dir: str, date=None, u
     partition overwrite. Given a ``date`` and the ``uri`` of a history, only that
     date's snapshot is replaced.
     """
-    raw = _loaded_on(spark, tables_dir, date)
-    rows = _clean_all_dates(raw)
-    snapshots = rows.groupBy("ingestion_date", "brewery_type", "country", "state", "city").agg(
-        F.count(F.lit(1)).alias("breweries_qty")
-    )
+    snapshots = _snapshots(_clean_all_dates(_loaded_on(spark, tables_dir, date)))
     layer = gold(uri or workspace(spark, "aggregate_history_by_date"))
     write_layer(snapshots, layer, PARTITIONS_IN_BATCH)
     return read_layer(spark, layer).select(
@@ -366,6 +361,11 @@ def aggregate_history_by_date(spark: SparkSession, tables_dir: str, date=None, u
     )
 
 
+def _snapshots(rows: DataFrame) -> DataFrame:
+    """Clean records per load date, type and location."""
+    return summarize.count_by(rows, ("ingestion_date", "brewery_type", "country", "state", "city"))
+
+
 def _clean_all_dates(raw: DataFrame) -> DataFrame:
     """Clean-layer rules for every load date at once (each row against its own date)."""
     return clean.clean_records(raw)
@@ -380,18 +380,124 @@ def quality_history_by_date(spark: SparkSession, tables_dir: str, date=None, uri
     ``uri`` of a history, only that date's report is replaced.
     """
     raw = _loaded_on(spark, tables_dir, date)
-    rows = _clean_all_dates(raw)
     dates = raw.select(F.col("ingestion_date").alias("created_at")).distinct()
-    report = quality.report_by(rows, "ingestion_date", presets.QUALITY_KEYS, presets.QUALITY_NOT_NULL)
-    report = report.withColumnRenamed("ingestion_date", "created_at")
-    full = quality.fill_missing_groups(report, dates, "created_at", presets.QUALITY_KEYS, presets.QUALITY_NOT_NULL)
     layer = metrics(uri or workspace(spark, "quality_history_by_date"))
-    write_layer(full.withColumn("datalake_layer", F.lit(presets.CHECKED_LAYER)), layer, PARTITIONS_IN_BATCH)
+    write_layer(_reports(_clean_all_dates(raw), dates), layer, PARTITIONS_IN_BATCH)
     return read_layer(spark, layer).select(
         "created_at", "metric", "column_or_keys", "invalid_count", "total_count", "pct_invalid", "datalake_layer"
     )
 
 
+def _reports(rows: DataFrame, dates: DataFrame) -> DataFrame:
+    """The six-row quality report for each of ``dates`` (``created_at``) over the clean rows of that date."""
+    report = quality.report_by(rows, "ingestion_date", presets.QUALITY_KEYS, presets.QUALITY_NOT_NULL)
+    report = report.withColumnRenamed("ingestion_date", "created_at")
+    full = quality.fill_missing_groups(report, dates, "created_at", presets.QUALITY_KEYS, presets.QUALITY_NOT_NULL)
+    return full.withColumn("datalake_layer", F.lit(presets.CHECKED_LAYER))
+
+
+def quality_drift_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load dates whose volume or quality breaks away from the seven load dates before.
+
+    It reports and never fails a run; see :func:`publish_sound_loads` for acting on it.
+    """
+    history = quality_history_by_date(spark, tables_dir)
+    volume = history.where(F.col("metric") == quality.DUPLICATES)
+    series = history.select("created_at", "metric", "column_or_keys", F.col("pct_invalid").alias("value")).unionByName(
+        volume.select("created_at", F.lit("rows").alias("metric"), F.lit("").alias("column_or_keys"), F.col("total_count").cast("double").alias("value"))
+    )
+    return quality.drift(series, ["metric", "column_or_keys"], "created_at", "value")
+
+
+def publish_sound_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean rows of the load dates without a quality alert; those of other dates are held back in a table of their own."""
+    root = workspace(spark, "publish_sound_loads")
+    alerts = quality_drift_alerts(spark, tables_dir).where("alert").select(F.col("created_at").alias("ingestion_date")).distinct()
+    alerts.write.parquet(f"{root}/held-dates")
+    alerts = spark.read.parquet(f"{root}/held-dates")
+    rows = _clean_all_dates(read_layer(spark, landing_layer(tables_dir)))
+    published, held = (Layer(f"{root}/{name}", CLEAN_SCHEMA, ("ingestion_date",)) for name in ("published", "held"))
+    write_layer(rows.join(alerts, "ingestion_date", "left_semi"), held)
+    write_layer(rows.join(alerts, "ingestion_date", "left_anti"), published)
+    return read_layer(spark, published)
+
+
+def backfill_layer_history(spark: SparkSession, tables_dir: str, date=None, uri: str | None = None) -> DataFrame:
+    """Raw, aggregate and quality history of all fetch runs; reports what each date holds.
+
+    Applied one after another, runs would replace their date's rows each time they
+    bring any. So a date ends up with what its last such run brought, and all dates are
+    written in one pass. The clean layer holds the date of the very last run.
+    Given a ``date`` and the ``uri`` of a history, only that date is written again.
+    """
+    runs = presets.runs(spark, tables_dir).withColumn("run_date", utc_date("started_at"))
+    if date is not None:
+        runs = runs.where(F.col("run_date") == date_lit(date))
+    root = uri or workspace(spark, "backfill")
+    batches = f"{workspace(spark, 'backfill-runs')}/batches"
+    paging.run_records(presets.responses(spark, tables_dir), runs).write.parquet(batches)
+    batches = spark.read.parquet(batches)
+    order = F.struct("ingestion_timestamp", "run_id")
+
+    def last(rows: DataFrame) -> DataFrame:
+        """Of all raw rows, those of the last run of each date that has any in ``rows``."""
+        chosen = rows.groupBy("ingestion_date").agg(F.max(order)["run_id"].alias("run_id"))
+        return batches.join(chosen, ["ingestion_date", "run_id"], "left_semi").select(*RAW_COLUMNS)
+
+    layers = Layers.under(root)
+    landed = _clean_all_dates(last(batches))
+    write_layer(last(batches), layers.bronze, PARTITIONS_IN_BATCH)
+    # A run whose rows are all rejected brings none to the aggregate layer.
+    write_layer(_snapshots(_clean_all_dates(last(clean.require(batches)))), layers.gold, PARTITIONS_IN_BATCH)
+    write_layer(_reports(landed, runs.select(F.col("run_date").alias("created_at")).distinct()), layers.quality, PARTITIONS_IN_BATCH)
+    newest = runs.agg(F.max(F.struct("started_at", "run_id", "run_date"))["run_date"]).first()[0]
+    write_layer(landed.where(F.col("ingestion_date") == F.lit(newest).cast("date")), layers.silver, WHOLE_TABLE)
+    count = F.count(F.lit(1)).alias("row_count")
+    parts = [
+        read_layer(spark, layers.bronze).groupBy(F.col("ingestion_date").alias("layer_date")).agg(count, F.count(F.lit(1)).alias("records")),
+        read_layer(spark, layers.gold).groupBy(F.col("ingestion_date").alias("layer_date")).agg(count, F.sum("breweries_qty").alias("records")),
+        read_layer(spark, layers.quality).groupBy(F.col("created_at").alias("layer_date")).agg(count, F.max("total_count").alias("records")),
+    ]
+    bronze_part, gold_part, quality_part = (p.select(F.lit(n).alias("layer"), "*") for n, p in zip(("bronze", "gold", "quality"), parts))
+    return bronze_part.unionByName(gold_part).unionByName(quality_part)
+
+
+def finish_stopped_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Restart every run that stopped early at its first missing page and append the records it lacks.
+
+    Captured responses stand in for the API. What the runs had landed is stored first and
+    stays as it is. Returns the newly landed records.
+    """
+    responses, runs = presets.responses(spark, tables_dir), presets.runs(spark, tables_dir)
+    root = workspace(spark, "finish_stopped_runs")
+    paging.run_records(responses, runs).write.parquet(f"{root}/landed")
+    landed = spark.read.parquet(f"{root}/landed")
+    raw = bronze(f"{root}/bronze")
+    write_layer(landed, raw)
+    last = responses.groupBy("run_id").agg(F.max("requested_at").alias("last"))
+    stopped = paging.run_progress(responses, runs).where(~F.col("complete")).join(runs.select("run_id", "started_at"), "run_id")
+    stopped = stopped.join(last, "run_id", "left").select(
+        "run_id", "next_page", "started_at", F.coalesce("last", "started_at").alias("after"), (F.col("cap") - F.col("kept")).alias("left")
+    )
+    stopped = stopped.checkpoint()
+    usable = paging.annotate(responses).where("usable").drop("body").checkpoint()
+    pages = paging.resumed_pages(usable, stopped)
+    records = paging.elements(usable).join(pages, "response_id")
+    fresh = paging.missing_records(records, landed, stopped).join(stopped.select("run_id", "started_at"), "run_id")
+    fresh = fresh.select(
+        "run_id",
+        F.col("page").cast("int"),
+        F.col("position").cast("int"),
+        *RAW_COLUMNS[:-2],
+        F.col("started_at").alias("ingestion_timestamp"),
+        utc_date("started_at").alias("ingestion_date"),
+    )
+    fresh.write.parquet(f"{root}/new")
+    fresh = spark.read.parquet(f"{root}/new")
+    write_layer(fresh, raw, APPEND)
+    return fresh
+
+
 def rerun_keep_history(spark: SparkSession, tables_dir: str, run_id: int | None = None) -> DataFrame:
     """Merge one run's landed batch into the stored raw history, replacing only
     the load dates the batch holds. Defaults to the lowest run id."""
@@ -492,8 +598,17 @@ def quality_report_from_catalog(spark: SparkSession, tables_dir: str, run_date=p
     rows = {name: read_layer(spark, layer) for name, layer in checked.items()}
     report = catalog_report(spark, presets.checks(spark, tables_dir), rows, run_date)
     layer = Layer(f"{root}/report", CATALOG_REPORT_SCHEMA, ("datalake_layer", "created_at"))
-    write_layer(report, layer, PARTITIONS_IN_BATCH)
-    return read_layer(spark, layer)
+    return store_report(report, layer)
+
+
+def store_report(report: DataFrame, layer: Layer) -> DataFrame:
+    """The report as stored in ``layer``; if it can't be stored, that is logged and the report itself returned."""
+    try:
+        write_layer(report, layer, PARTITIONS_IN_BATCH)
+        return read_layer(report.sparkSession, layer)
+    except Exception:
+        log.exception("the report could not be stored in %s", layer.uri)
+        return report
 
 
 def live_ingest(

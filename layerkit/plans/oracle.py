@@ -25,6 +25,8 @@ _FRAGMENTS = (
     "raw_records",
     "load_values",
     "golden_rows",
+    "quality_history_rows",
+    "drift_rows",
 )
 
 

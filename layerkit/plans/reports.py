@@ -264,6 +264,11 @@ def check_not_null(spark, tables_dir, cols=RAW_COLUMNS) -> DataFrame:
     return quality.nulls(presets.landing(spark, tables_dir), list(cols))
 
 
+def profile_raw_columns(spark, tables_dir, cols=SOURCE_FIELDS) -> DataFrame:
+    """Missing, blank, padded and distinct values, lengths and commonest value of every raw text column."""
+    return quality.profile(presets.landing(spark, tables_dir), list(cols))
+
+
 def quality_report(
     spark,
     tables_dir,
@@ -484,6 +489,11 @@ def listing_clusters(spark, tables_dir) -> DataFrame:
 HELD_OUT_ID_ENDINGS = ("0", "1", "2")
 
 
+def held_out():
+    """Whether a row only measures the model, by the last character of its id."""
+    return F.substring("id", -1, 1).isin(*HELD_OUT_ID_ENDINGS)
+
+
 def type_model(spark, tables_dir, run_date=presets.PRESET_RUN_DATE):
     """Train the name-to-type model on clean rows.
 
@@ -494,7 +504,7 @@ def type_model(spark, tables_dir, run_date=presets.PRESET_RUN_DATE):
     """
     df = clean_rows(spark, tables_dir, run_date)
     labelled = df.where(present("brewery_type"))
-    held = F.substring("id", -1, 1).isin(*HELD_OUT_ID_ENDINGS)
+    held = held_out()
     model = classify.train(labelled.where(~held), "name", "brewery_type")
     labels = sorted(r[0] for r in model[1].select("label").collect())
     test_rows = labelled.where(held)
@@ -565,3 +575,25 @@ def fuzzy_listing_matches(spark, tables_dir, threshold: float = 0.7) -> DataFram
     return pairs.select(
         "country", "state", "city", F.col("key_a").alias("id_a"), F.col("key_b").alias("id_b"), "similarity"
     )
+
+
+def type_prediction_accuracy(spark, tables_dir, run_date=presets.PRESET_RUN_DATE) -> DataFrame:
+    """How often the type predicted from the name is right, per type, on rows the model never saw."""
+    df = clean_rows(spark, tables_dir, run_date).where(present("brewery_type"))
+    held = df.where(held_out())
+    model, labels, _, _ = type_model(spark, tables_dir, run_date)
+    preds = classify.predict(held.select("name").distinct(), "name", "name", model, labels)
+    scored = held.groupBy("name", "brewery_type").agg(F.count(F.lit(1)).alias("n")).join(preds, "name")
+    same = F.col("brewery_type") == F.col("predicted")
+    counts = F.array(
+        F.struct(F.col("brewery_type").alias("brewery_type"), F.col("n").alias("held"), F.lit(0).alias("told"), F.lit(0).alias("ok")),
+        F.struct(F.col("predicted").alias("brewery_type"), F.lit(0).alias("held"), F.col("n").alias("told"), F.when(same, F.col("n")).otherwise(0).alias("ok")),
+    )
+    every = df.select("brewery_type", *[F.lit(0).cast("long").alias(c) for c in ("held", "told", "ok")]).distinct()
+    sums = scored.select(F.inline(counts)).unionByName(every).groupBy("brewery_type")
+    sums = sums.agg(F.sum("held").alias("held_out_rows"), F.sum("told").alias("predicted_rows"), F.sum("ok").alias("correct_rows"))
+    return sums.select(
+        "*",
+        F.try_divide("correct_rows", "predicted_rows").alias("precision"),
+        F.try_divide("correct_rows", "held_out_rows").alias("recall"),
+    )
