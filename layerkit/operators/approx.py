@@ -3,21 +3,17 @@
 * :func:`kth_smallest_by_group` finds an exact order statistic per group in
   two passes over bounded histograms, so a group holding a third of all rows
   never has to be sorted or held in one task.
-* :func:`heavy_hitters` is a mergeable Misra-Gries summary: each task keeps
-  at most ``k`` counters, and the merged counts undercount any item by at
-  most ``n / (k + 1)``.
+* :func:`heavy_hitters` uses Spark's frequent-items sketch, whose size is bounded.
 * Distinct counts and percentiles use Spark's HyperLogLog++ and
   Greenwald-Khanna sketches (``approx_count_distinct``, ``percentile_approx``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -102,32 +98,14 @@ def lower_median_by_group(df: DataFrame, group: Sequence[str], value: str, out:
     return kth_smallest_by_group(df, group, value, F.floor((F.col("n") + 1) / 2), bucket_width, out)
 
 
-def heavy_hitters(df: DataFrame, items: Sequence[str], k: int = 2000) -> DataFrame:
-    """Approximate counts of frequent item tuples, from a Misra-Gries summary.
+def heavy_hitters(df: DataFrame, items: Sequence[str], k: int, counters: int = 4096) -> DataFrame:
+    """The ``k`` most frequent item tuples with approximate counts ``est_rows``.
 
-    Each task folds its rows into at most ``k`` counters, Arrow batch by
-    batch; summaries are merged by summing counts per item. Any item with
-    more than ``n / (k + 1)`` rows is present, and each ``est_rows`` is at most
-    ``n / (k + 1)`` below the true count. NULL is an item value of its own.
+    Spark's frequent-items sketch holds at most ``counters`` items. A tuple is written
+    as JSON for it, so NULL is an item value of its own.
     """
     items = list(items)
-    schema = StructType(
-        [df.schema[c] for c in items] + [StructField("_count", LongType(), False)]
-    )
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict[tuple, int] = {}
-        for batch in batches:
-            counts = batch.groupby(items, dropna=False, sort=False).size()
-            for key, c in counts.items():
-                key = key if isinstance(key, tuple) else (key,)
-                key = tuple(None if pd.isna(v) else v for v in key)
-                counters[key] = counters.get(key, 0) + int(c)
-            if len(counters) > k:
-                cut = sorted(counters.values(), reverse=True)[k]
-                counters = {key: c - cut for key, c in counters.items() if c > cut}
-        rows = [list(key) + [c] for key, c in counters.items()]
-        yield pd.DataFrame(rows, columns=items + ["_count"])
-
-    summaries = df.select(*items).mapInPandas(summarise, schema)
-    return summaries.groupBy(*items).agg(F.sum("_count").alias("est_rows"))
+    schema = ", ".join(f"`{c}` {df.schema[c].dataType.simpleString()}" for c in items)
+    found = df.agg(F.expr(f"approx_top_k(to_json(struct({', '.join(f'`{c}`' for c in items)})), {k}, {counters})").alias("top"))
+    rows = found.select(F.inline("top")).select(F.from_json("item", schema).alias("item"), F.col("count").alias("est_rows"))
+    return rows.select("item.*", "est_rows")

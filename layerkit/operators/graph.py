@@ -38,6 +38,9 @@ def link_components(links: DataFrame, max_rounds: int = 100) -> DataFrame:
     links = links.where(first.isNotNull() & second.isNotNull())
     links = links.select(F.greatest(first, second).alias("a"), F.least(first, second).alias("b"))
     links = links.where(F.col("a") != F.col("b")).distinct()
+    # Each round reads the links several times; what they come from runs once.
+    links.write.parquet(f"{folder}/links")
+    links = spark.read.parquet(f"{folder}/links")
     before = None
     for i in range(max_rounds):
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))

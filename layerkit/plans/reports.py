@@ -424,10 +424,10 @@ def approx_null_rates_sampled(spark, tables_dir, fraction: float = 0.01, seed: i
     )
 
 
-def approx_top_cities(spark, tables_dir, run_date=presets.PRESET_RUN_DATE, k: int = 10, counters: int = 2000) -> DataFrame:
-    """The ``k`` busiest (country, state, city) items from a Misra-Gries summary."""
+def approx_top_cities(spark, tables_dir, run_date=presets.PRESET_RUN_DATE, k: int = 10, counters: int = 4096) -> DataFrame:
+    """The ``k`` busiest (country, state, city) items, with approximate counts from a bounded summary."""
     df = clean_rows(spark, tables_dir, run_date)
-    hitters = approx.heavy_hitters(df, ["country", "state", "city"], counters)
+    hitters = approx.heavy_hitters(df, ["country", "state", "city"], k, counters)
     order = [F.col("est_rows").desc()] + [F.col(c).asc_nulls_first() for c in ("country", "state", "city")]
     top = hitters.orderBy(*order).limit(k)
     return top.select(
