@@ -21,7 +21,9 @@ COMMON = 150
 STEPS = 1500
 BATCH = 48
 RATE = 0.01
-WINDOWS_AT_ONCE = 2048
+WINDOWS_AT_ONCE = 256
+#: Exponents of single precision stay finite up to here.
+MOST = np.float32(80)
 
 
 def centroids(sample: np.ndarray, k: int, rounds: int = 5) -> np.ndarray:
@@ -90,6 +92,24 @@ class Attention:
         a /= a.sum(2, keepdims=True)
         return x, q, k, v, a, x + a @ v
 
+    def _hidden(self, ids: np.ndarray, projection: np.ndarray, room: np.ndarray) -> np.ndarray:
+        """The last of ``_forward``'s results, without what only fitting needs.
+
+        ``projection``: weights of queries (scaled), keys and values side by side. ``room``: memory for the attention.
+        """
+        n, t = ids.shape
+        x = self.weights["token"][ids]
+        x += self.weights["place"]
+        q, k, v = np.split((x.reshape(-1, WIDTH) @ projection).reshape(n, t, 3 * WIDTH), 3, axis=2)
+        a = np.matmul(q, k.transpose(0, 2, 1), out=room[:n])
+        a += self.mask
+        np.minimum(a, MOST, out=a)
+        np.exp(a, out=a)
+        mixed = a @ v
+        mixed /= a.sum(2, keepdims=True)
+        x += mixed
+        return x
+
     def _logits(self, h: np.ndarray) -> np.ndarray:
         z = h @ self.weights["out"] + self.weights["bias"]
         return z - z.max(-1, keepdims=True)
@@ -140,6 +160,12 @@ class Attention:
         starts = np.concatenate([s for s, _ in per]) if per else np.zeros(0, np.int64)
         first = np.concatenate([f for _, f in per]) if per else starts
         total = np.zeros(len(size))
+        # The large arrays are reused: fresh memory for each step would take longer than the sums.
+        w = self.weights
+        projection = np.concatenate([w["query"] / np.float32(math.sqrt(WIDTH)), w["key"], w["value"]], 1)
+        room = np.empty((WINDOWS_AT_ONCE, WINDOW, WINDOW), np.float32)
+        logits = np.empty((WINDOWS_AT_ONCE * WINDOW, CLASSES), np.float32)
+        ones = np.ones(CLASSES, np.float32)
         for a in range(0, len(starts), WINDOWS_AT_ONCE):
             own, begin = text[a : a + WINDOWS_AT_ONCE], starts[a : a + WINDOWS_AT_ONCE]
             place = begin[:, None] + np.arange(WINDOW)
@@ -148,10 +174,12 @@ class Attention:
             seen = np.empty_like(to)
             seen[:, 1:] = to[:, :-1]
             seen[:, 0] = np.where(begin > 0, ids[np.maximum(bounds[own] + begin - 1, 0)], self.start)
-            h = self._forward(seen)[-1]
-            b, t = np.nonzero(there & (np.arange(WINDOW) >= first[a : a + WINDOWS_AT_ONCE][:, None]))
-            z = self._logits(h[b, t])
-            told = to[b, t]
-            p = z[np.arange(len(b)), self.own[told]] - np.log(np.exp(z).sum(1)) + self.share[told]
+            scored = there & (np.arange(WINDOW) >= first[a : a + WINDOWS_AT_ONCE][:, None])
+            b, told = np.nonzero(scored)[0], to[scored]
+            z = np.matmul(self._hidden(seen, projection, room)[scored], w["out"], out=logits[: len(b)])
+            z += w["bias"]
+            np.clip(z, -MOST, MOST, out=z)
+            p = z[np.arange(len(b)), self.own[told]].astype(float) + self.share[told]
+            p -= np.log(np.exp(z, out=z) @ ones)
             total += np.bincount(own[b], p, len(size))
         return total / math.log(10)
