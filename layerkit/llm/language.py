@@ -24,6 +24,8 @@ from layerkit.llm.text import Texts, blocks
 UNKNOWN = "und"
 PER_LANGUAGE = 400
 LONGEST_SAMPLE = 200_000
+#: Tasks among which a language is dealt to choose its sample.
+PARTS = 16
 LANDMARKS = 64
 RIDGE = 1e-2
 SHARPNESS = 6.0
@@ -122,8 +124,11 @@ def train(labelled: DataFrame, per_language: int = PER_LANGUAGE) -> Model | None
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     usable = usable.where(F.octet_length("text") <= LONGEST_SAMPLE)
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    ids = usable.select("doc_id", "lang").withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language)
+    # A language may have most of all rows, so parts of it are cut down first.
+    ids = usable.select("doc_id", "lang", F.pmod(F.hash("doc_id"), F.lit(PARTS)).alias("part"))
+    for group in (["lang", "part"], ["lang"]):
+        order = Window.partitionBy(*group).orderBy(F.xxhash64("doc_id"), "doc_id")
+        ids = ids.withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language)
     chosen = [r.doc_id for r in ids.select("doc_id").collect()]
     if not chosen:
         return None
@@ -139,6 +144,7 @@ def predict(docs: DataFrame, model: Model | None, text: str = "text") -> DataFra
     text is looked at. All other columns and rows stay as they are.
     """
     docs = docs.drop("lang_pred", "score")
+    flag = "_" * (1 + max(map(len, docs.columns)))  # longer than any other name
     if model is None:
         return docs.withColumn("lang_pred", F.lit(UNKNOWN)).withColumn("score", F.lit(0.0))
     lettered = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
@@ -162,4 +168,4 @@ def predict(docs: DataFrame, model: Model | None, text: str = "text") -> DataFra
                 [*batch.columns[:-1], pa.array(names[best], pa.string()), pa.array(score, pa.float64())], names=schema.names
             )
 
-    return docs.withColumn("_lettered", lettered).mapInArrow(run, schema)
+    return docs.withColumn(flag, lettered).mapInArrow(run, schema)

@@ -82,13 +82,14 @@ def remove_boilerplate(docs: DataFrame, sites: int = SITES) -> DataFrame:
     lines = stored(split_lines(docs), "lines")
     spread = spread_lines(lines, sites)
     gone = occurrences(lines, spread).where(F.struct("doc_id", "body", "at") != F.col("first"))
-    gone = gone.groupBy(F.col("doc_id").alias("_id"), F.col("body").alias("_body")).agg(F.collect_set("at").alias("_gone"))
-    marked = docs.join(gone, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_body")), "left")
+    gone = gone.groupBy("doc_id", "body").agg(F.collect_set("at").alias("gone"))
+    # The join's own columns are kept apart from those of ``docs``, whatever their names.
+    marked = docs.select(F.struct("*").alias("doc")).join(
+        gone, F.col("doc.doc_id").eqNullSafe(F.col("doc_id")) & (F.xxhash64("doc.text") == F.col("body")), "left"
+    )
+    text, found = F.col("doc.text"), F.col("gone").isNotNull()
     return marked.select(
-        *[
-            F.when(F.col("_gone").isNull(), F.col(c)).otherwise(without(F.col(c), F.col("_gone"))).alias(c) if c == "text" else F.col(c)
-            for c in docs.columns
-        ],
-        F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).alias("n_lines"),
-        F.when(F.col("_gone").isNull(), 0).otherwise(F.size("_gone")).alias("n_removed"),
+        *[F.when(found, without(text, F.col("gone"))).otherwise(text).alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns],
+        F.coalesce(F.size(F.split(text, "\n")), F.lit(0)).alias("n_lines"),
+        F.when(found, F.size("gone")).otherwise(0).alias("n_removed"),
     )

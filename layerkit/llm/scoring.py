@@ -144,13 +144,13 @@ def neighbour_counts(encoded: DataFrame, slots: np.ndarray) -> DataFrame:
     width = 2 * (COMMON + 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(slots) * width, np.int32)
+        total, one = np.zeros(len(slots) * width, np.int32), np.int32(1)  # of another type, adding would be far slower
         for batch in batches:
             # Every text ends with the end id, so that is what comes before each first token.
             ids = np.frombuffer(b"".join(batch.column(0).to_pylist()), "<u4").astype(np.int64)
             slot = slots[ids]
-            np.add.at(total, ids * width + np.roll(slot, 1), 1)
-            np.add.at(total, ids * width + COMMON + 1 + np.roll(slot, -1), 1)
+            np.add.at(total, ids * width + np.roll(slot, 1), one)
+            np.add.at(total, ids * width + COMMON + 1 + np.roll(slot, -1), one)
         held = np.flatnonzero(total)
         for a in range(0, len(held), ROWS_AT_ONCE):
             token, slot = np.divmod(held[a : a + ROWS_AT_ONCE], width)

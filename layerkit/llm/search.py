@@ -160,7 +160,7 @@ class Segment:
         length = np.diff(self.starts)
         self.long = length > block
         self.block = np.r_[0, np.cumsum(np.where(self.long, -(-length // block), 0))]
-        self.top = np.zeros(size, np.int64)
+        self.top = np.zeros(size, self.values.dtype)
         np.maximum.at(self.top, self.terms, self.values)
 
     def scores(self, docs: np.ndarray, weights: np.ndarray) -> np.ndarray:

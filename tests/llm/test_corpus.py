@@ -182,7 +182,8 @@ def test_shards_are_even_and_gapless(spark, docs, none):
 
 def test_boilerplate_lines(spark, none):
     rows = [(i, f"own {i}\n  Subscribe now \n\nlast {i}", f"s{i}") for i in range(9)] + [(20, None, "s1"), (21, "few\nfew", None)]
-    df = spark.createDataFrame(rows, "doc_id bigint, text string, source string").withColumn("n_lines", F.lit("x"))
+    df = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    df = df.withColumns({c: F.lit("x") for c in ("n_lines", "_id", "_body", "_gone", "gone", "doc", "body", "at")})
     got = by_id(lines.remove_boilerplate(df, sites=8))
     assert got[0].text == rows[0][1]
     assert all(got[i].text == f"own {i}\n\nlast {i}" and got[i].n_removed == 1 for i in range(1, 9))
