@@ -5,11 +5,13 @@ are neighbours. A sample, drawn with a chance in proportion to size, gives the
 quantiles that cut this order into many ranges of similar size. A range that
 still holds too many rows is cut again at quantiles of its own rows. Running totals
 over the ranges and inside each one place every document on one line, which is
-cut into shards. Only built-in functions run.
+cut into shards. A cut inside a group of equal texts moves to the group's edge,
+unless the group is large beside a shard. Only built-in functions run.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,6 +23,9 @@ SHARDS = 16
 RANGE_ROWS = 20_000
 MOST_RANGES = 4096
 SAMPLES = 32
+#: Equal texts stay in one shard up to this part of a shard's bytes.
+TOGETHER = 0.01
+LEAST_ID = -(1 << 63)
 
 Key = tuple[int, int]
 
@@ -60,8 +65,11 @@ def _sample(rows: DataFrame, chance: Column) -> list:
 
 
 def _quantiles(keys: list[Key], parts: int) -> list[Key]:
+    """Keys that cut ``keys`` into ``parts``, at the edge of a group of equal texts unless it fills half a part."""
     keys = sorted(keys)
-    return [keys[len(keys) * i // parts] for i in range(1, parts)] if keys else []
+    held = Counter(body for body, _ in keys)
+    found = [keys[len(keys) * i // parts] for i in range(1, parts)] if keys else []
+    return [(body, doc_id if 2 * held[body] * parts > len(keys) else LEAST_ID) for body, doc_id in found]
 
 
 def splitters(rows: DataFrame, n: int, total: int) -> list[Key]:
@@ -90,8 +98,8 @@ def shard(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """``doc_id``, ``size``, ``text_crc32``, ``shard`` and ``slot`` (gapless from 0 in each shard) of every row.
 
     Shards differ in bytes by no more than the largest documents on their
-    borders. A null text has size 1. Equal texts share a shard unless a border
-    falls among them. Only ``doc_id`` and ``text`` are read. Rows that repeat
+    borders and a hundredth. A null text has size 1. Equal texts share a shard, but for groups
+    that take over a hundredth of one. Only ``doc_id`` and ``text`` are read. Rows that repeat
     both take slots of their own; an empty table gives no rows.
     """
     rows = stored(measured(docs), "measured")
@@ -103,13 +111,18 @@ def shard(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     each = [sums.get(k, (0, 0)) for k in range(len(cut) + 1)]
     before = [F.get(F.lit([0, *accumulate(x[:-1])]), F.col("range")).cast("bigint") for x in zip(*each)]
     order = Window.partitionBy("range").orderBy("body", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
+    same = Window.partitionBy("range", "body").orderBy("doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
     placed = rows.select(
         "doc_id",
         "size",
         "text_crc32",
         (before[0] + F.sum("size").over(order) - F.col("size")).alias("start"),
+        (F.sum("size").over(same) - F.col("size")).alias("into"),
         (before[1] + F.count(F.lit(1)).over(order) - 1).alias("row"),
     )
+    # ``into`` counts the bytes of equal texts before the row.
+    start = F.when(F.col("into") < int(TOGETHER * total / shards), F.col("start") - F.col("into")).otherwise(F.col("start"))
+    placed = placed.withColumn("start", start)
     placed = stored(placed.withColumn("shard", F.expr(f"cast(start * {shards} div {max(total, 1)} as int)")), "placed")
     first = placed.groupBy("shard").agg(F.min("row").alias("first"))
     return placed.join(F.broadcast(first), "shard").select(
