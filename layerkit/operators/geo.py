@@ -35,13 +35,13 @@ def distance_km(lon_a: str | Column, lat_a: str | Column, lon_b: str | Column, l
     return F.lit(2 * RADIUS_KM) * F.asin(F.sqrt(F.least(h, F.lit(1.0))))
 
 
-def _cell(lon: str, lat: str, width: float) -> list[Column]:
+def cell(lon: str, lat: str, width: float) -> list[Column]:
     lon, lat = F.radians(lon), F.radians(lat)
     place = (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))
     return [F.floor(c / width).alias(name) for c, name in zip(place, "xyz")]
 
 
-def _store(df: DataFrame, folder: str) -> DataFrame:
+def store(df: DataFrame, folder: str) -> DataFrame:
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
@@ -55,10 +55,10 @@ def nearest(points: DataFrame) -> DataFrame:
     """
     spark = points.sparkSession
     folder = workspace(spark, "nearest")
-    points = _store(points.select("id", "lon", "lat"), f"{folder}/points")
+    points = store(points.select("id", "lon", "lat"), f"{folder}/points")
     # Points at one place are one entry of the search, under their least id.
     places = points.groupBy("lon", "lat").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n"))
-    places = _store(places, f"{folder}/places")
+    places = store(places, f"{folder}/places")
     shared = places.where("n > 1").select("first", F.col("lon").alias("_lon"), F.col("lat").alias("_lat"))
     others = points.join(shared, (F.col("lon") == F.col("_lon")) & (F.col("lat") == F.col("_lat"))).where("id != first")
     second = others.groupBy("first").agg(F.min("id").alias("nearest_id"))
@@ -70,14 +70,14 @@ def nearest(points: DataFrame) -> DataFrame:
     width, level = FIRST_WIDTH, 0
     while True:
         last = width > 2
-        cells = places.select("first", "lon", "lat", *_cell("lon", "lat", width))
-        asked = open_.select("*", *_cell("own_lon", "own_lat", width), F.explode(around).alias("d"))
+        cells = places.select("first", "lon", "lat", *cell("lon", "lat", width))
+        asked = open_.select("*", *cell("own_lon", "own_lat", width), F.explode(around).alias("d"))
         asked = asked.select("id", "own_lon", "own_lat", *[(F.col(a) + F.col(f"d.d{a}")).alias(a) for a in "xyz"])
         km = distance_km("own_lon", "own_lat", "lon", "lat")
         pairs = asked.join(cells, ["x", "y", "z"]).where("id != first").withColumn("km", km)
         best = pairs.groupBy(F.col("id").alias("_id")).agg(F.min(F.struct(F.round("km", SAME_KM_DIGITS).alias("r"), "first", "km")).alias("best"))
         result = open_.join(best, F.col("id") == F.col("_id"), "left").select("id", "own_lon", "own_lat", "best")
-        result = _store(result, f"{folder}/level-{level}")
+        result = store(result, f"{folder}/level-{level}")
         # A little less than the cells reach, for rounding.
         reach = math.inf if last else 2 * RADIUS_KM * math.asin(width / 2) * (1 - 1e-9)
         done = F.coalesce(F.col("best.km") < reach, F.lit(False)) if not last else F.lit(True)

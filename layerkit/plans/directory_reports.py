@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from layerkit.functions.columns import host_key, phone_key, trim_spaces
-from layerkit.operators import clean, geo, graph, summarize, survivorship
+from layerkit.operators import clean, districts, geo, graph, summarize, survivorship
 from layerkit.plans import presets
 from layerkit.plans.reports import clean_rows
 from layerkit.sources.tables import workspace
@@ -50,6 +50,11 @@ def nearest_breweries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return geo.nearest(_positions(spark, tables_dir))
 
 
+def brewery_districts(spark: SparkSession, tables_dir: str, radius_km: float = 10.0, least: int = 5) -> DataFrame:
+    """Districts where many breweries stand close together, for tours and to spot crowded markets."""
+    return districts.districts(_positions(spark, tables_dir), radius_km, least)
+
+
 def brewery_map_tiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Breweries per web-map tile at zoom 0 to 12, with the place of the marker."""
     tiles = geo.tile_counts(_positions(spark, tables_dir))
