@@ -28,7 +28,7 @@ WORDS = 3
 BITS = 2
 SEED = 42
 SHARD = 8192
-MOST_SHARDS = 4096
+MOST_SHARDS = 32_768
 SAMPLES = 16
 LEAF = 512
 SHINGLES_AT_ONCE = 50_000
@@ -159,8 +159,10 @@ def print_links(prints: DataFrame, bits: int = BITS) -> DataFrame:
     """
     n = prints.count()
     shards = min(MOST_SHARDS, -(-n // SHARD))
-    sample = prints.orderBy(F.xxhash64("print"), "print").limit(SAMPLES * shards).collect() if shards > 1 else []
-    branches = tree(np.array([r[0] for r in sample], np.int64).view(np.uint64), shards, bits)
+    # Drawn by hash, so a task that runs again draws the same.
+    draw = F.pmod(F.xxhash64("print"), F.lit(1 << 40)) / float(1 << 40)
+    sample = prints.where(draw < SAMPLES * shards / n).collect() if shards > 1 else []
+    branches = tree(np.sort(np.array([r[0] for r in sample], np.int64).view(np.uint64)), shards, bits)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
