@@ -28,7 +28,7 @@ from pyspark.sql.types import (
 )
 
 from layerkit.functions.columns import standardise, utc_date, utc_hour_start
-from layerkit.functions.pages import decode_page
+from layerkit.functions.pages import decode_page, page_outline
 from layerkit.plans import presets
 from layerkit.schemas import RAW_SCHEMA, SOURCE_FIELDS
 from layerkit.sources.tables import workspace
@@ -81,7 +81,7 @@ def first_usable_per_page(responses: DataFrame) -> DataFrame:
     checkpointed state remembers landed pages, so a page is landed once
     across batches and restarts; later usable answers are dropped.
     """
-    usable = responses.where(F.col("status_code") == 200).withColumn("_doc", decode_page("body")).where(
+    usable = responses.where(F.col("status_code") == 200).withColumn("_doc", page_outline("body")).where(
         F.col("_doc.kind") == "array"
     )
     rows = usable.select("run_id", "page", "response_id", "received_at", "body")
@@ -125,7 +125,7 @@ def stream_raw_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     quarantine = (
         source.where(F.col("status_code") == 200)
-        .withColumn("reason", decode_page("body").getField("kind"))
+        .withColumn("reason", page_outline("body").getField("kind"))
         .where(F.col("reason") != "array")
     )
     q1 = land_stream(records, f"{out}/records", f"{checkpoint}/records")

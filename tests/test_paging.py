@@ -96,3 +96,20 @@ def test_walk_matches_brute_force(spark, seed):
         for r in paging.run_progress(resp, run_df).collect()
     }
     assert progress == want_progress
+
+
+def test_pages_are_decoded_in_small_batches(spark, capsys):
+    """Spark hands Arrow-batched functions up to 64 MB of bodies at once, and others 100 rows."""
+    resp = spark.createDataFrame([(1, 200, "[{}]")], "response_id long, status_code int, body string")
+    paging.elements(resp).explain()
+    plan = capsys.readouterr().out
+    assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
+
+
+def test_the_walk_keeps_lengths_and_no_records(spark):
+    responses, _ = make_case(1)
+    resp = spark.createDataFrame(responses, "response_id long, run_id long, page int, attempt int, status_code int, body string")
+    stored = paging.usable_attempts(resp)
+    assert "body" not in stored.columns and stored.schema["doc"].dataType.names == ["kind", "n"]
+    lengths = {r.response_id: r.doc.n for r in stored.collect()}
+    assert lengths and lengths == {rid: len(json.loads(body)) for rid, *_, status, body in responses if status == 200 and body.endswith("]")}
