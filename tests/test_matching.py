@@ -3,6 +3,8 @@ duplicates are found. Listings are made up for the test."""
 
 import itertools
 
+from pyspark.sql import functions as F
+
 from fixture_tables import data_dir
 
 from layerkit.operators import matching
@@ -107,3 +109,16 @@ def test_query_recall_against_all_pairs(spark):
     reported = {(r.id_a, r.id_b) for r in got}
     assert reported <= truth
     assert all(r.similarity >= 0.7 for r in got)
+
+
+def test_common_trigrams_bring_few_comparisons(spark):
+    """Listings of one city that share most words are told apart by what is rare in it, without losing a match."""
+    rows = [(i, "Bend", f"Alder Creek Brewing Company | {i * 7919 % 90000 + 10000} Old Mill Road") for i in range(400)]
+    rows += [(1000 + i, f"City {i}", f"{i * 7919 % 90000 + 10000}") for i in range(400)]
+    df = spark.createDataFrame(rows, "id long, city string, listing string")
+    got = {(r.key_a, r.key_b) for r in matching.near_duplicates(df, "id", ["city"], "listing", threshold=0.9).collect()}
+    assert got == {(a[0], b[0]) for a, b in itertools.combinations(rows, 2) if a[1] == b[1] and jaccard(a[2], b[2]) >= 0.9}
+    docs = df.where("city = 'Bend'").select(F.lit(1).alias("_place"), F.col("id").alias("_doc"), matching.normalise("listing").alias("n")).localCheckpoint()
+    rare = matching.rare_grams(docs.select("_place", "_doc", matching.trigrams("n").alias("grams")), 0.9)
+    pairs = rare.groupBy("gram").count().agg(F.sum(F.col("count") * (F.col("count") - 1) / 2)).first()[0]
+    assert pairs < 400 * 399 / 2 / 10
