@@ -17,19 +17,32 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from layerkit.operators.geo import RADIUS_KM, SAME_KM_DIGITS, cell, distance_km, store
+from layerkit.operators.geo import RADIUS_KM, SAME_KM_DIGITS, cell, distance_km, place, store
 from layerkit.operators.graph import link_components
 from layerkit.sources.tables import workspace
 
 AXES = ("x", "y", "z")
 
 
-def _around(rows: DataFrame) -> DataFrame:
-    """Each row once for every cell that may hold a point close to one of its own cell."""
+def _around(rows: DataFrame, width: float, lon: str = "", lat: str = "") -> DataFrame:
+    """Each row once for every cell that may hold a point close to one of its own cell.
+
+    Cells that the sphere doesn't pass through are left out. Given the columns of the
+    row's own point, so are those with no place close enough to it.
+    """
     steps = range(-2, 3)
     offsets = F.array(*[F.array(F.lit(i), F.lit(j), F.lit(k)) for i in steps for j in steps for k in steps])
+    middle = [(F.col(a) + 0.5) * width for a in AXES]
+    length = lambda parts: F.sqrt(sum((F.pow(p, F.lit(2)) for p in parts), F.lit(0.0)))
+    # The small addends are for rounding.
+    half = width * math.sqrt(3) / 2 * (1 + 1e-6) + 1e-12
+    there = F.abs(length(middle) - 1) <= half
+    at = [f"_at_{a}" for a in AXES]
+    if lon:
+        rows = rows.withColumns(dict(zip(at, place(lon, lat))))
+        there = there & (length(F.greatest(F.abs(m - F.col(p)) - width / 2, F.lit(0.0)) for m, p in zip(middle, at)) <= 2 * half)
     rows = rows.withColumn("_step", F.explode(offsets))
-    return rows.withColumns({a: F.col(a) + F.col("_step")[i] for i, a in enumerate(AXES)}).drop("_step")
+    return rows.withColumns({a: F.col(a) + F.col("_step")[i] for i, a in enumerate(AXES)}).where(there).drop("_step", *at)
 
 
 def _apart(a: str, b: str) -> Column:
@@ -40,15 +53,14 @@ def _touching(central: DataFrame, width: float, radius_km: float, folder: str) -
     """Pairs of ``root``, one for each two cells that hold central points close to each other."""
 
     def parts(level: int) -> DataFrame:
-        place = F.struct("lon", "lat")
-        rows = central.select("root", place.alias("place"), *cell("lon", "lat", width / 2**level))
+        rows = central.select("root", F.struct("lon", "lat").alias("place"), *cell("lon", "lat", width / 2**level))
         return rows.groupBy("root", *AXES).agg(F.min("place").alias("low"), F.max("place").alias("high"))
 
     def side(rows: DataFrame, name: str) -> DataFrame:
         return rows.select(*[F.col(c).alias(f"{name}_{c}") for c in ("root", *AXES, "low", "high")])
 
     cells = parts(0)
-    asked = _around(cells.select("root", "low", "high", *AXES, F.struct(*AXES).alias("own")))
+    asked = _around(cells.select("root", "low", "high", *AXES, F.struct(*AXES).alias("own")), width)
     other = cells.select("root", "low", "high", *AXES).withColumnsRenamed({"root": "b_root", "low": "b_low", "high": "b_high"})
     pairs = asked.join(other, list(AXES)).where(F.col("root") < F.col("b_root"))
     pairs = pairs.select(
@@ -93,7 +105,7 @@ def districts(points: DataFrame, radius_km: float, least: int) -> DataFrame:
     points = store(points.select("id", "lon", "lat", *cell("lon", "lat", width)), f"{folder}/points")
     filled = points.groupBy(*AXES).agg((F.count(F.lit(1)) >= least).alias("filled"))
     points = store(points.join(filled, list(AXES)), f"{folder}/marked")
-    asked = _around(points.where(~F.col("filled")).select("id", F.struct("lon", "lat").alias("own"), *AXES))
+    asked = _around(points.where(~F.col("filled")).select("id", F.struct("lon", "lat").alias("own"), *AXES), width, "own.lon", "own.lat")
     km = distance_km("own.lon", "own.lat", "lon", "lat")
     near = asked.join(points.select("lon", "lat", *AXES), list(AXES)).where(km <= radius_km)
     more = near.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least).select("id")

@@ -5,7 +5,8 @@ import random
 import pytest
 
 from compare import duckdb_rows
-from layerkit.operators.districts import districts
+from layerkit.operators.districts import _around, districts
+from layerkit.operators.geo import cell
 from layerkit.plans import directory_reports, oracle
 from test_directory import km
 
@@ -53,3 +54,11 @@ def test_brewery_districts(spark, request, tables):
     points = {g["id"]: (g["valid_longitude"], g["valid_latitude"]) for g in golden if g["valid_longitude"] is not None}
     got = {r.id: (r.district_id, r.district_size) for r in directory_reports.brewery_districts(spark, tables).collect()}
     assert got == plain(points, 10.0, 5)
+
+
+def test_a_point_looks_into_few_cells(spark):
+    """Of the 125 cells around, only those with a place on the sphere close enough are searched."""
+    width = 1e-3
+    df = spark.createDataFrame([(i, i * 36.0 - 180, i * 17.0 - 80) for i in range(10)], "id int, lon double, lat double")
+    asked = _around(df.select("id", "lon", "lat", *cell("lon", "lat", width)), width, "lon", "lat").groupBy("id").count().collect()
+    assert len(asked) == 10 and all(r["count"] < 50 for r in asked)
