@@ -8,10 +8,14 @@ usable attempts and record caps.
 import datetime as dt
 import json
 import random
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from layerkit.operators import paging
+from layerkit.plans import api_reports
+from layerkit.schemas import SOURCE_FIELDS
 
 PAGE = 200
 
@@ -113,3 +117,30 @@ def test_the_walk_keeps_lengths_and_no_records(spark):
     assert "body" not in stored.columns and stored.schema["doc"].dataType.names == ["kind", "n"]
     lengths = {r.response_id: r.doc.n for r in stored.collect()}
     assert lengths and lengths == {rid: len(json.loads(body)) for rid, *_, status, body in responses if status == 200 and body.endswith("]")}
+
+
+def test_served_rows_are_compared_with_landed_ones_by_digest(spark, capsys):
+    """Landed rows are wide and many: rows are moved once, and landed ones without their values."""
+    names = ["id", "name", "city"]
+    day, other = dt.date(2025, 3, 1), dt.date(2025, 3, 2)
+    wide = lambda df: df.select("*", *[F.lit(None).cast("string").alias(f) for f in SOURCE_FIELDS if f not in names])
+    served = [
+        (1, day, "same", "A", None), (1, day, "same", "A", None), (1, day, "same", "B", None),
+        (1, day, "altered", "A", ""), (1, day, "shifted", "ab", "c"), (1, day, "lost", "A", None), (2, other, "same", "A", None), (2, day, "same", "A", None),
+    ]
+    landed = [(day, "same", "A", None), (day, "same", "A", None), (day, "altered", "A", None), (day, "shifted", "a", "bc"), (other, "lost", "A", None)]
+    served = wide(spark.createDataFrame(served, "run_id long, ingestion_date date, id string, name string, city string"))
+    landed = wide(spark.createDataFrame(landed, "ingestion_date date, id string, name string, city string"))
+    found = api_reports.compare_with_landed(served, landed)
+    found.explain("formatted")
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert len(moved) == 1 and "digest" in moved[0] and "name#" not in moved[0]
+    assert sorted((r.run_id, r.ingestion_date.day, r.id, r.known, r.same, r.row and r.row.name) for r in found.collect()) == [
+        (1, 1, "altered", True, False, None),
+        (1, 1, "lost", False, False, "A"),
+        (1, 1, "same", True, False, None),
+        (1, 1, "same", True, True, None),
+        (1, 1, "shifted", True, False, None),
+        (2, 1, "same", True, True, None),
+        (2, 2, "same", False, False, "A"),
+    ]
