@@ -76,7 +76,7 @@ def fetch_page(
             kind, _, elements = _decode_one(body)
             if kind != ARRAY:
                 raise _Retryable(f"body is {kind}")
-            return elements
+            return [dict(zip(SOURCE_FIELDS, values)) for _, *values in elements]
         except urllib.error.HTTPError as e:
             if e.code not in RETRYABLE_STATUS:
                 raise PageFetchError(f"{url}: HTTP {e.code}") from e
